@@ -1,0 +1,80 @@
+"""Index of the named jobs and of the reference SQL that cross-checks them.
+
+``queries()`` maps a job name to its function of (spark, folder);
+``reference_sql()`` maps a job name to DuckDB SQL over views named after the
+stored tables, for the jobs whose result SQL can state exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplens.operators import conversion, funnel, kpis, retention, sessions
+from shoplens.plans import analytics
+
+
+def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    jobs = {}
+    for name in [
+        "daily_active_users",
+        "user_funnel",
+        "revenue_by_channel",
+        "daily_kpis",
+        "daily_funnel",
+        "retention_summary",
+        "retention_d1",
+        "retention_d7",
+        "retention_range",
+        "mature_cohorts",
+        "retention_null_cohorts",
+        "retention_exceeds_cohort",
+        "retention_by_channel",
+        "cohort_activity_matrix",
+        "sessionize",
+        "sessions",
+        "session_conversion",
+        "user_session_stats",
+        "session_length_histogram",
+        "channel_conversion",
+        "conversion_by_country",
+        "daily_conversion",
+        "rolling_conversion",
+        "rolling_conversion_extremes",
+        "funnel_by_channel",
+        "daily_revenue_by_channel",
+    ]:
+        jobs[name] = getattr(analytics, name)
+    return jobs
+
+
+def reference_sql() -> dict[str, str]:
+    return {
+        "daily_active_users": kpis.DAILY_ACTIVE_USERS_SQL,
+        "daily_kpis": kpis.DAILY_KPIS_SQL,
+        "revenue_by_channel": kpis.REVENUE_BY_CHANNEL_SQL,
+        "daily_revenue_by_channel": kpis.DAILY_REVENUE_BY_CHANNEL_SQL,
+        "user_funnel": funnel.USER_FUNNEL_SQL,
+        "daily_funnel": funnel.DAILY_FUNNEL_SQL,
+        "funnel_by_channel": funnel.FUNNEL_BY_CHANNEL_SQL,
+        "retention_summary": retention.RETENTION_SUMMARY_SQL,
+        "retention_d1": retention.RETENTION_D1_SQL,
+        "retention_d7": retention.RETENTION_D7_SQL,
+        "retention_range": retention.RETENTION_RANGE_SQL,
+        "mature_cohorts": retention.MATURE_COHORTS_SQL,
+        "retention_null_cohorts": retention.RETENTION_NULL_COHORTS_SQL,
+        "retention_exceeds_cohort": retention.RETENTION_EXCEEDS_COHORT_SQL,
+        "retention_by_channel": retention.RETENTION_BY_CHANNEL_SQL,
+        "cohort_activity_matrix": retention.COHORT_ACTIVITY_MATRIX_SQL,
+        "sessionize": sessions.SESSIONIZE_SQL,
+        "sessions": sessions.SESSIONS_SQL,
+        "session_conversion": sessions.SESSION_CONVERSION_SQL,
+        "user_session_stats": sessions.USER_SESSION_STATS_SQL,
+        "session_length_histogram": sessions.SESSION_LENGTH_HISTOGRAM_SQL,
+        "channel_conversion": conversion.CHANNEL_CONVERSION_SQL,
+        "conversion_by_country": conversion.CONVERSION_BY_COUNTRY_SQL,
+        "daily_conversion": conversion.DAILY_CONVERSION_SQL,
+        "rolling_conversion": conversion.ROLLING_CONVERSION_SQL,
+        "rolling_conversion_extremes": conversion.ROLLING_CONVERSION_EXTREMES_SQL,
+    }
