@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import AS_OF_DEFAULT
-from shoplens.operators import conversion, funnel, kpis, retention
+from shoplens.operators import activity, conversion, funnel, kpis, pages, profiles, quality, retention, revenue
 from shoplens.operators import sessions as sess
 from shoplens.sources.tables import Tables, read_table
 
@@ -158,3 +158,142 @@ def daily_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_revenue_by_channel(t.orders, t.users).orderBy(
         "day", kpis.F.asc_nulls_last("acquisition_channel")
     )
+
+
+def users_missing_created_at(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.users_missing_created_at(_users(spark, folder))
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return quality.orphan_events(t.events, t.users)
+
+
+def negative_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_orders(_orders(spark, folder))
+
+
+def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_events(_events(spark, folder))
+
+
+def future_events(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return quality.future_events(_events(spark, folder), as_of)
+
+
+def future_orders(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return quality.future_orders(_orders(spark, folder), as_of)
+
+
+def events_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.time_range(_events(spark, folder))
+
+
+def orders_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.time_range(_orders(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return quality.table_row_counts(t.users, t.events, t.orders)
+
+
+def next_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return quality.next_ids(t.users, t.events, t.orders)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return quality.constraint_violations(t.users, t.events, t.orders)
+
+
+def quality_check_report(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return quality.quality_check_report(t.users, t.events, t.orders, as_of)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return profiles.column_profile({"app_users": t.users, "app_events": t.events, "app_orders": t.orders})
+
+
+def event_name_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.event_name_profile(_events(spark, folder)).orderBy(kpis.F.desc("events"), "event_name")
+
+
+def late_event_report(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return profiles.late_event_report(_events(spark, folder), as_of).orderBy("day")
+
+
+def hourly_activity(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return profiles.hourly_activity(_events(spark, folder), as_of).orderBy("day_of_week", "hour")
+
+
+def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.top_pages(_events(spark, folder)).orderBy("day", "rank", "page")
+
+
+def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.sources.tables import distinct_events
+
+    return distinct_events(_events(spark, folder))
+
+
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.cohort_revenue(t.users, t.orders).orderBy("signup_day")
+
+
+def first_purchase_latency(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.first_purchase_latency(t.users, t.orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.repeat_purchase_rate(t.users, t.orders).orderBy(kpis.F.asc_nulls_last("acquisition_channel"))
+
+
+def order_purchase_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.order_purchase_reconciliation(t.orders, t.events).orderBy("day")
+
+
+def user_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.user_lifetime_summary(t.users, t.events, t.orders)
+
+
+def rolling_active_users(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return activity.rolling_active_users(_events(spark, folder), as_of).orderBy("day")
+
+
+def dau_anomaly_days(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return activity.dau_anomaly_days(activity.rolling_active_users(_events(spark, folder), as_of)).orderBy("day")
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_daily_active_users(_events(spark, folder)).orderBy("day")
+
+
+def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = sess.sessions(_events(spark, folder))
+    return activity.approx_session_duration_quantiles(s, _users(spark, folder))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return activity.approx_order_amount_quantiles(t.orders, t.users)
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_transitions(_events(spark, folder))
+
+
+def page_rank_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_rank_of_pages(_events(spark, folder))
+
+
+def checkout_reach_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.checkout_reach_probability(_events(spark, folder))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import conversion, funnel, kpis, retention, sessions
+from shoplens.operators import activity, conversion, funnel, kpis, pages, profiles, quality, retention, revenue, sessions
 from shoplens.plans import analytics
 
 
@@ -44,6 +44,37 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "rolling_conversion_extremes",
         "funnel_by_channel",
         "daily_revenue_by_channel",
+        "users_missing_created_at",
+        "orphan_events",
+        "negative_orders",
+        "duplicate_events",
+        "future_events",
+        "future_orders",
+        "events_time_range",
+        "orders_time_range",
+        "table_row_counts",
+        "next_ids",
+        "constraint_violations",
+        "quality_check_report",
+        "column_profile",
+        "event_name_profile",
+        "late_event_report",
+        "hourly_activity",
+        "top_pages",
+        "dedupe_events",
+        "cohort_revenue",
+        "first_purchase_latency",
+        "repeat_purchase_rate",
+        "order_purchase_reconciliation",
+        "user_lifetime_summary",
+        "rolling_active_users",
+        "dau_anomaly_days",
+        "approx_daily_active_users",
+        "approx_session_duration_quantiles",
+        "approx_order_amount_quantiles",
+        "page_transitions",
+        "page_rank_of_pages",
+        "checkout_reach_probability",
     ]:
         jobs[name] = getattr(analytics, name)
     return jobs
@@ -77,4 +108,30 @@ def reference_sql() -> dict[str, str]:
         "daily_conversion": conversion.DAILY_CONVERSION_SQL,
         "rolling_conversion": conversion.ROLLING_CONVERSION_SQL,
         "rolling_conversion_extremes": conversion.ROLLING_CONVERSION_EXTREMES_SQL,
+        "users_missing_created_at": quality.USERS_MISSING_CREATED_AT_SQL,
+        "orphan_events": quality.ORPHAN_EVENTS_SQL,
+        "negative_orders": quality.NEGATIVE_ORDERS_SQL,
+        "duplicate_events": quality.DUPLICATE_EVENTS_SQL,
+        "future_events": quality.FUTURE_EVENTS_SQL,
+        "future_orders": quality.FUTURE_ORDERS_SQL,
+        "events_time_range": quality.EVENTS_TIME_RANGE_SQL,
+        "orders_time_range": quality.ORDERS_TIME_RANGE_SQL,
+        "table_row_counts": quality.TABLE_ROW_COUNTS_SQL,
+        "next_ids": quality.NEXT_IDS_SQL,
+        "constraint_violations": quality.CONSTRAINT_VIOLATIONS_SQL,
+        "quality_check_report": quality.QUALITY_CHECK_REPORT_SQL,
+        "column_profile": profiles.COLUMN_PROFILE_SQL,
+        "event_name_profile": profiles.EVENT_NAME_PROFILE_SQL,
+        "late_event_report": profiles.LATE_EVENT_REPORT_SQL,
+        "hourly_activity": profiles.HOURLY_ACTIVITY_SQL,
+        "top_pages": profiles.TOP_PAGES_SQL,
+        "dedupe_events": profiles.DEDUPE_EVENTS_SQL,
+        "cohort_revenue": revenue.COHORT_REVENUE_SQL,
+        "first_purchase_latency": revenue.FIRST_PURCHASE_LATENCY_SQL,
+        "repeat_purchase_rate": revenue.REPEAT_PURCHASE_RATE_SQL,
+        "order_purchase_reconciliation": revenue.ORDER_PURCHASE_RECONCILIATION_SQL,
+        "user_lifetime_summary": revenue.USER_LIFETIME_SUMMARY_SQL,
+        "rolling_active_users": activity.ROLLING_ACTIVE_USERS_SQL,
+        "dau_anomaly_days": activity.DAU_ANOMALY_DAYS_SQL,
+        "page_transitions": pages.PAGE_TRANSITIONS_SQL,
     }
