@@ -97,72 +97,94 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _by_key(df: DataFrame, key: str = "k") -> DataFrame:
-    return df.withColumn(key, F.lit(0))
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 400,
-    steps_per_job: int = 8,
+def _fixed_point(
+    links: DataFrame,
+    constant: DataFrame,
+    rel_tol: float,
+    max_iter: int,
+    steps_per_job: int,
 ) -> DataFrame:
-    """Stationary scores of a random surfer over weighted edges (src, dst, w).
+    """Solves x = c + M x for a non-negative sparse M by distributed iteration.
 
-    Pages without outgoing edges spread their score evenly over all pages.
-    Scores sum to 1. Iterates until the largest change of a score falls
-    below ``tol`` times the smallest possible score.
+    ``links`` holds (src, dst, m): x(dst) receives m * x(src). ``constant``
+    holds (node, c) for every node. The state is one row per node with its
+    constant, its outgoing links as an array, and its current value, hash
+    partitioned by node. A step explodes the contributions, sums them per
+    destination (the only shuffle) and joins them back onto the state, whose
+    partitioning already matches. Starting from x = c the iterates rise
+    monotonically. Every ``steps_per_job`` steps the state is checkpointed,
+    and iteration stops when the largest relative change, scaled by the
+    observed contraction, is below ``rel_tol``.
     """
-    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("W"))
-    links = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
-    nodes = e.select(F.col("src").alias("page")).union(e.select(F.col("dst").alias("page"))).distinct()
-    nodes = _checkpointed(nodes.join(out_w.select(F.col("src").alias("page"), F.lit(True).alias("has_out")), "page", "left"))
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return nodes.select("page", F.lit(None).cast("double").alias("rank")).limit(0)
-    links = _checkpointed(links)
-    base = (1.0 - damping) / n_nodes
-    rank = _checkpointed(nodes.select("page", "has_out", F.lit(1.0 / n_nodes).alias("rank")))
+    adjacency = links.groupBy(F.col("src").alias("node")).agg(
+        F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out")
+    )
+    state = (
+        constant.join(adjacency, "node", "left")
+        .select("node", "c", "out", F.col("c").alias("x"), F.lit(0.0).alias("x_prev"))
+        .repartition("node")
+    )
+    state = _checkpointed(state)
 
-    def step(r: DataFrame) -> DataFrame:
-        dangling = r.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        inflow = (
-            links.join(r.select(F.col("page").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+    def step(cur: DataFrame) -> DataFrame:
+        flow = (
+            cur.select(F.explode("out").alias("e"), "x")
+            .select(F.col("e.dst").alias("node"), (F.col("e.m") * F.col("x")).alias("v"))
+            .groupBy("node")
+            .agg(F.sum("v").alias("flow"))
         )
-        # The dangling mass is one row; it is attached through a constant key.
-        return (
-            _by_key(nodes)
-            .join(inflow.withColumnRenamed("dst", "page"), "page", "left")
-            .join(F.broadcast(_by_key(dangling)), "k")
-            .select(
-                "page",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / F.lit(n_nodes))).alias(
-                    "rank"
-                ),
-            )
+        return cur.join(flow, "node", "left").select(
+            "node", "c", "out", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x"), F.col("x").alias("x_prev")
         )
 
-    done = 0
+    done, prev_change = 0, None
     while done < max_iter:
-        nxt = rank
+        # Plans are kept a few steps deep: deeper chains cost more to plan than
+        # to run. Each checkpoint is reliable, so a lost executor recomputes at
+        # most ``steps_per_job`` steps.
         for _ in range(steps_per_job):
-            nxt = step(nxt)
-        nxt = _checkpointed(nxt)
+            state = step(state)
+        state = _checkpointed(state)
         done += steps_per_job
-        change = (
-            nxt.join(rank.select("page", F.col("rank").alias("_old")), "page")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
-        )
-        rank = nxt
-        if change is None or change < tol * base:
+        rel = F.abs(F.col("x") - F.col("x_prev")) / F.col("x")
+        change = state.where(F.col("x") > 0).agg(F.max(rel)).first()[0]
+        if not change:
             break
-    return rank.select("page", "rank")
+        ratio_ = min((change / prev_change) ** (1.0 / steps_per_job), 0.999) if prev_change else 0.95
+        prev_change = change
+        # change_k ~ rho^k: the remaining error is about change * rho / (1 - rho).
+        if change * ratio_ / (1.0 - ratio_) < rel_tol:
+            break
+    return state.select("node", "x")
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    rel_tol: float = 1e-5,
+    max_iter: int = 2000,
+    steps_per_job: int = 2,
+) -> DataFrame:
+    """Stationary scores of a random surfer over weighted edges (src, dst, w).
+
+    With uniform teleportation and pages without outgoing edges spreading
+    their score evenly, the scores are the normalized solution of
+    x = 1 + damping * P^T x (P row-stochastic over out-weights). That form
+    needs no per-step global sum, so each step is a single join and aggregate.
+    """
+    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    links = e.join(out_w, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
+    )
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job)
+    total = x.agg(F.sum("x").alias("total"))
+    return (
+        x.withColumn("k", F.lit(0))
+        .join(F.broadcast(total.withColumn("k", F.lit(0))), "k")
+        .select(F.col("node").alias("page"), (F.col("x") / F.col("total")).alias("rank"))
+    )
 
 
 def page_rank_of_pages(events: DataFrame, **kwargs) -> DataFrame:
@@ -178,53 +200,32 @@ def reach_probability(
     moves: DataFrame,
     visits: DataFrame,
     target: str,
-    tol: float = 1e-13,
-    max_iter: int = 2000,
-    steps_per_job: int = 8,
+    rel_tol: float = 1e-8,
+    max_iter: int = 5000,
+    steps_per_job: int = 2,
 ) -> DataFrame:
     """Least non-negative h with h(target) = 1 and h(a) = sum_b P(a, b) h(b).
 
     ``moves`` holds (from_page, to_page, moves); ``visits`` holds (page,
     out) with ``out`` the events on the page, so the rest of ``out`` is the
-    chance to leave. Value iteration from h = 0 rises monotonically to the
-    least solution.
+    chance to leave. With r(a) = P(a, target) and Q the moves among the other
+    pages, h = r + Q h; iterating from h = r rises to the least solution.
     """
-    p = (
-        moves.join(visits.withColumnRenamed("page", "from_page"), "from_page")
-        .where(F.col("from_page") != F.lit(target))
-        .select("from_page", "to_page", (F.col("moves") / F.col("out")).alias("p"))
+    p = moves.join(visits.withColumnRenamed("page", "from_page"), "from_page").where(
+        F.col("from_page") != F.lit(target)
+    ).select("from_page", "to_page", (F.col("moves") / F.col("out")).alias("p"))
+    to_target = p.where(F.col("to_page") == F.lit(target)).groupBy("from_page").agg(F.sum("p").alias("r"))
+    links = p.where(F.col("to_page") != F.lit(target)).select(
+        F.col("to_page").alias("src"), F.col("from_page").alias("dst"), F.col("p").alias("m")
     )
-    p = _checkpointed(p)
-    pages = visits.select("page")
-    is_target = F.col("page") == F.lit(target)
-    h = _checkpointed(pages.select("page", F.when(is_target, 1.0).otherwise(0.0).alias("h")))
-
-    def step(cur: DataFrame) -> DataFrame:
-        flow = (
-            p.join(cur.select(F.col("page").alias("to_page"), "h"), "to_page")
-            .groupBy("from_page")
-            .agg(F.sum(F.col("p") * F.col("h")).alias("nh"))
-        )
-        return pages.join(flow.withColumnRenamed("from_page", "page"), "page", "left").select(
-            "page", F.when(is_target, 1.0).otherwise(F.coalesce("nh", F.lit(0.0))).alias("h")
-        )
-
-    done = 0
-    while done < max_iter:
-        nxt = h
-        for _ in range(steps_per_job):
-            nxt = step(nxt)
-        nxt = _checkpointed(nxt)
-        done += steps_per_job
-        change = (
-            nxt.join(h.select("page", F.col("h").alias("_old")), "page")
-            .agg(F.max(F.abs(F.col("h") - F.col("_old"))))
-            .first()[0]
-        )
-        h = nxt
-        if change is None or change < tol:
-            break
-    return h
+    constant = (
+        visits.where(F.col("page") != F.lit(target))
+        .join(to_target.withColumnRenamed("from_page", "page"), "page", "left")
+        .select(F.col("page").alias("node"), F.coalesce("r", F.lit(0.0)).alias("c"))
+    )
+    h = _fixed_point(links, constant, rel_tol, max_iter, steps_per_job)
+    target_row = visits.where(F.col("page") == F.lit(target)).select(F.col("page").alias("node"), F.lit(1.0).alias("x"))
+    return h.unionByName(target_row).select(F.col("node").alias("page"), F.col("x").alias("h"))
 
 
 def checkout_reach_probability(events: DataFrame, target: str = "/checkout", **kwargs) -> DataFrame:

@@ -270,3 +270,37 @@ SELECT bucket, n AS sessions,
                   // (2 * NULLIF(SUM(n) OVER (), 0))) AS DOUBLE) / 10000 AS DECIMAL(25,4)) AS share
 FROM c
 """
+
+
+def merge_sessions(stored: DataFrame, new_events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+    """Sessions of the users in ``new_events`` after adding those events.
+
+    Sessions are intervals of events separated by more than ``gap``, so the
+    sessions of a user's old and new events together are found from the old
+    session intervals and the new events' own session intervals: ordered by
+    start, an interval opens a new session when it starts more than ``gap``
+    after the latest end so far. A new event may extend a session, join two
+    into one, or start one; later session ids of the user shift. Stored
+    events are never re-read, and one user's intervals are bounded by the
+    time span, not by the number of events.
+    """
+    added = sessions(new_events, gap)
+    changed = added.select("user_id").distinct()
+    old = stored.join(changed, "user_id", "left_semi")
+    intervals = old.select("user_id", "session_start", "session_end", "events_in_session").unionByName(
+        added.select("user_id", "session_start", "session_end", "events_in_session")
+    )
+    w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    latest_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (latest_end.isNull() | ((F.col("session_start") - latest_end) > F.lit(gap))).cast("int")
+    numbered = intervals.withColumn("_open", opens).withColumn(
+        "session_id", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
+    )
+    merged = numbered.groupBy("user_id", "session_id").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events_in_session").cast("bigint").alias("events_in_session"),
+    )
+    return merged.select(
+        *SESSION_COLUMNS[:5], seconds_between("session_end", "session_start").alias("session_duration_seconds")
+    )

@@ -81,3 +81,21 @@ NOT_NULL = {
     "app_orders": ("order_id", "user_id", "ts", "amount"),
 }
 FOREIGN_KEYS = {"app_events": "user_id", "app_orders": "user_id"}
+
+# Quarantine tables: rows a load set aside, with why.
+QUARANTINE_EVENTS = T.StructType(list(EVENTS.fields) + [T.StructField("reason", T.StringType())])
+QUARANTINE_SIGNUPS = T.StructType(list(SIGNUP_BATCH.fields) + [T.StructField("reason", T.StringType())])
+QUARANTINE_ORDER_LINES = T.StructType(
+    [
+        T.StructField("line_no", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+    ]
+)
+TABLES.update(
+    {
+        "quarantine_event_batch": QUARANTINE_EVENTS,
+        "quarantine_signup_batch": QUARANTINE_SIGNUPS,
+        "quarantine_order_feed": QUARANTINE_ORDER_LINES,
+    }
+)
