@@ -82,9 +82,10 @@ SELECT users_viewed, users_added, users_purchased,
 FROM s
 """
 
-DAILY_FUNNEL_SQL = f"""
+def daily_funnel_sql(events: str = "app_events") -> str:
+    return f"""
 WITH f AS (SELECT CAST(ts AS DATE) AS day, user_id, {_FLAGS}
-           FROM app_events WHERE user_id IS NOT NULL GROUP BY 1, 2),
+           FROM {events} WHERE user_id IS NOT NULL GROUP BY 1, 2),
 s AS (SELECT day, CAST(SUM(v) AS BIGINT) AS users_viewed, CAST(SUM(a) AS BIGINT) AS users_added,
              CAST(SUM(p) AS BIGINT) AS users_purchased FROM f GROUP BY 1)
 SELECT day, users_viewed, users_added, users_purchased,
@@ -93,6 +94,9 @@ SELECT day, users_viewed, users_added, users_purchased,
 FROM s
 """
 
+
+DAILY_FUNNEL_SQL = daily_funnel_sql()
+
 FUNNEL_BY_CHANNEL_SQL = f"""
 WITH f AS (SELECT e.user_id, u.acquisition_channel, {_FLAGS}
            FROM app_events e JOIN app_users u ON e.user_id = u.user_id GROUP BY 1, 2),

@@ -218,8 +218,9 @@ def session_length_histogram(sessions_df: DataFrame) -> DataFrame:
 
 
 # Reference SQL: the classic one-pass formulation over the whole user history.
-SESSIONIZE_SQL = """
-WITH e AS (SELECT DISTINCT * FROM app_events WHERE user_id IS NOT NULL),
+def sessionize_sql(source: str = "app_events") -> str:
+    return f"""
+WITH e AS (SELECT DISTINCT * FROM {source} WHERE user_id IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
                      THEN 1 ELSE 0 END AS s
       FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
@@ -228,8 +229,10 @@ g AS (SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY ts
 SELECT event_id, user_id, ts, event_name, device, page, received_at, CAST(sid AS BIGINT) AS session_id FROM g
 """
 
-SESSION_CONVERSION_SQL = f"""
-WITH z AS ({SESSIONIZE_SQL}),
+
+def session_conversion_sql(source: str = "app_events") -> str:
+    return f"""
+WITH z AS ({sessionize_sql(source)}),
 s AS (SELECT user_id, session_id, MIN(ts) AS session_start, MAX(ts) AS session_end,
              COUNT(*) AS events_in_session,
              MAX(CASE WHEN event_name = 'view_product' THEN 1 ELSE 0 END) AS v,
@@ -243,11 +246,18 @@ SELECT user_id, session_id, session_start, session_end, events_in_session,
 FROM s
 """
 
-SESSIONS_SQL = f"""
+
+def sessions_sql(source: str = "app_events") -> str:
+    return f"""
 SELECT user_id, session_id, session_start, session_end, events_in_session, session_duration_seconds
-FROM ({SESSION_CONVERSION_SQL}) c
+FROM ({session_conversion_sql(source)}) c
 """
 
+
+SESSIONIZE_SQL = sessionize_sql()
+SESSION_CONVERSION_SQL = session_conversion_sql()
+SESSIONS_SQL = sessions_sql()
+
 USER_SESSION_STATS_SQL = f"""
 WITH s AS (SELECT user_id, session_id, date_diff('microsecond', session_start, session_end) AS us
            FROM ({SESSIONS_SQL}) x)

@@ -346,3 +346,85 @@ def write_events_partitioned_job(spark: SparkSession, folder: str, target: str |
 
 def conform_order_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     return conform_order_feed(read_table(spark, folder, "order_feed"))
+
+
+# --- reference SQL --------------------------------------------------------------
+
+_EVENT_COLS = "event_id, user_id, ts, event_name, device, page, received_at"
+
+INGEST_EVENT_BATCH_SQL = f"""
+WITH c AS (SELECT * FROM event_batch WHERE event_id NOT IN (SELECT event_id FROM app_events)),
+f AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, user_id, ts, event_name, device, page)
+             AS rn FROM c)
+SELECT {_EVENT_COLS} FROM f
+WHERE rn = 1 AND user_id IS NOT NULL AND event_name IS NOT NULL AND user_id IN (SELECT user_id FROM app_users)
+"""
+
+INGEST_SIGNUPS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY signup_key
+                                        ORDER BY received_at, created_at, country, acquisition_channel) AS rn
+           FROM signup_batch),
+ok AS (SELECT * FROM f WHERE rn = 1 AND created_at IS NOT NULL)
+SELECT CAST((SELECT COALESCE(MAX(user_id), 0) FROM app_users) + row_number() OVER (ORDER BY received_at, signup_key)
+            AS BIGINT) AS user_id,
+       signup_key, created_at, country, acquisition_channel
+FROM ok
+"""
+
+
+def _feed_sql() -> str:
+    from shoplens.sources.conform import CONFORM_ORDER_FEED_SQL
+
+    return f"""
+WITH c AS ({CONFORM_ORDER_FEED_SQL}),
+ok AS (SELECT * FROM c WHERE len(bad_fields) = 0 AND amount >= 0 AND user_id IN (SELECT user_id FROM app_users)
+       AND order_id NOT IN (SELECT order_id FROM app_orders)),
+f AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY line_no) AS rn FROM ok)
+SELECT order_id, user_id, ts, amount FROM f WHERE rn = 1
+"""
+
+
+INGEST_ORDER_FEED_SQL = _feed_sql()
+
+
+def _violations_sql() -> str:
+    from shoplens.sources.conform import CONFORM_ORDER_FEED_SQL
+
+    return f"""
+WITH o AS ({CONFORM_ORDER_FEED_SQL})
+SELECT 'app_events' AS table_name, 'nn_user_id' AS constraint_name, COUNT(*) - COUNT(user_id) AS violations
+FROM event_batch
+UNION ALL SELECT 'app_events', 'nn_event_name', COUNT(*) - COUNT(event_name) FROM event_batch
+UNION ALL SELECT 'app_events', 'nn_ts', COUNT(*) - COUNT(ts) FROM event_batch
+UNION ALL SELECT 'app_events', 'fk_user_id', COUNT(*) FROM event_batch
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users)
+UNION ALL SELECT 'app_orders', 'nn_order_id', COUNT(*) - COUNT(order_id) FROM o
+UNION ALL SELECT 'app_orders', 'nn_user_id', COUNT(*) - COUNT(user_id) FROM o
+UNION ALL SELECT 'app_orders', 'nn_ts', COUNT(*) - COUNT(ts) FROM o
+UNION ALL SELECT 'app_orders', 'nn_amount', COUNT(*) - COUNT(amount) FROM o
+UNION ALL SELECT 'app_orders', 'ck_amount_nonnegative', COUNT(*) FILTER (WHERE amount < 0) FROM o
+UNION ALL SELECT 'app_orders', 'fk_user_id', COUNT(*) FROM o
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users)
+UNION ALL SELECT 'app_users', 'nn_created_at', COUNT(*) - COUNT(created_at) FROM signup_batch
+"""
+
+
+LOAD_BATCHES_ALL_OR_NOTHING_SQL = _violations_sql()
+
+WRITE_EVENTS_PARTITIONED_SQL = """
+SELECT CAST(ts AS DATE) AS day, COUNT(DISTINCT event_id) AS events FROM app_events GROUP BY 1
+"""
+
+
+def _seed_sql() -> str:
+    rows = [("app_users", "user_id", u[0]) for u in SEED_USERS]
+    rows += [("app_events", "event_id", e[0]) for e in SEED_EVENTS]
+    rows += [("app_orders", "order_id", o[0]) for o in SEED_ORDERS]
+    parts = [
+        f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS id, {k} NOT IN (SELECT {c} FROM {t}) AS appended"
+        for t, c, k in rows
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+LOAD_SEED_FIXTURE_SQL = _seed_sql()

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.expressions import AS_OF_DEFAULT
 from shoplens.operators import conversion, funnel, kpis, quality, retention
@@ -23,6 +24,21 @@ from shoplens.sources.warehouse import Warehouse, new_run_folder
 
 USER_BUCKETS = 64
 
+# The stored sessions table: session columns, the loads merged into each
+# user's rows, and the user bucket it is partitioned by.
+SESSIONS_TABLE = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("session_start", T.TimestampNTZType()),
+        T.StructField("session_end", T.TimestampNTZType()),
+        T.StructField("events_in_session", T.LongType()),
+        T.StructField("session_duration_seconds", T.DecimalType(18, 6)),
+        T.StructField("applied_loads", T.ArrayType(T.StringType())),
+        T.StructField("user_bucket", T.IntegerType()),
+    ]
+)
+
 MODEL_VIEWS = (
     "v_daily_kpis",
     "v_daily_funnel",
@@ -119,7 +135,7 @@ def upsert_sessions(
     applying the same batch again changes nothing, and since a user's rows
     live in one bucket directory they are replaced all at once.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(SESSIONS_TABLE).parquet(path)
     done = stored.where(F.array_contains("applied_loads", load_id)).select("user_id").distinct()
     todo = new_events.where(F.col("user_id").isNotNull()).join(done, "user_id", "left_anti")
     merged = sess.merge_sessions(stored.select(*sess.SESSION_COLUMNS), todo)
@@ -174,7 +190,7 @@ def upsert_sessions_job(spark: SparkSession, folder: str, warehouse_root: str |
     write_sessions_table(path, sess.sessions(events))
     new = new_batch_events(events, read_table(spark, folder, "event_batch"))
     upsert_sessions(spark, path, new, load_id="event_batch")
-    return spark.read.parquet(path).select(*sess.SESSION_COLUMNS)
+    return spark.read.schema(SESSIONS_TABLE).parquet(path).select(*sess.SESSION_COLUMNS)
 
 
 NIGHTLY_MODELS = (
@@ -235,3 +251,40 @@ def nightly_refresh_job(spark: SparkSession, folder: str, warehouse_root: str |
         read_table(spark, folder, "event_batch"),
         read_table(spark, folder, "order_feed"),
     )
+
+
+# --- reference SQL --------------------------------------------------------------
+
+_NEW_EVENTS = """(SELECT event_id, user_id, ts, event_name, device, page, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, user_id, ts, event_name, device, page)
+           AS rn FROM event_batch WHERE event_id NOT IN (SELECT event_id FROM app_events)) b WHERE rn = 1)"""
+
+_WITH_NEW_EVENTS = f"(SELECT * FROM app_events UNION ALL SELECT * FROM {_NEW_EVENTS})"
+
+
+def _refresh_sql():
+    from shoplens.operators.kpis import daily_kpis_sql
+    from shoplens.operators.sessions import sessions_sql
+
+    return daily_kpis_sql(_WITH_NEW_EVENTS), sessions_sql(_WITH_NEW_EVENTS)
+
+
+INCREMENTAL_DAILY_KPIS_SQL, UPSERT_SESSIONS_SQL = _refresh_sql()
+
+
+def _views_sql() -> str:
+    from shoplens.operators import funnel, kpis, retention, sessions
+
+    parts = {
+        "v_daily_kpis": kpis.DAILY_KPIS_SQL,
+        "v_daily_funnel": funnel.DAILY_FUNNEL_SQL,
+        "v_retention_d1": retention.RETENTION_D1_SQL,
+        "v_retention_d7": retention.RETENTION_D7_SQL,
+        "v_retention_summary": retention.RETENTION_SUMMARY_SQL,
+        "v_sessions": sessions.SESSIONS_SQL,
+        "v_session_conversion": sessions.SESSION_CONVERSION_SQL,
+    }
+    return "\nUNION ALL ".join(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM ({q}) x" for n, q in parts.items())
+
+
+REGISTER_MODEL_VIEWS_SQL = _views_sql()

@@ -12,7 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import activity, conversion, funnel, kpis, pages, profiles, quality, retention, revenue, sessions
-from shoplens.plans import analytics
+from shoplens.plans import analytics, load, refresh
+from shoplens.sources import conform
+from shoplens.streaming import jobs as stream
+
+# Jobs that write tables or run streams, by name.
+WRITING_JOBS = {
+    "conform_order_feed": load.conform_order_feed_job,
+    "ingest_signups": load.ingest_signups_job,
+    "ingest_event_batch": load.ingest_event_batch_job,
+    "ingest_order_feed": load.ingest_order_feed_job,
+    "load_batches_all_or_nothing": load.load_batches_all_or_nothing_job,
+    "load_seed_fixture": load.load_seed_fixture_job,
+    "write_events_partitioned": load.write_events_partitioned_job,
+    "register_model_views": refresh.register_model_views_job,
+    "incremental_daily_kpis": refresh.incremental_daily_kpis_job,
+    "upsert_sessions": refresh.upsert_sessions_job,
+    "nightly_refresh": refresh.nightly_refresh_job,
+    "stream_ingest_events": stream.stream_ingest_events_job,
+    "stream_daily_active_users": stream.stream_daily_active_users_job,
+    "stream_sessions": stream.stream_sessions_job,
+    "stream_clock_skew_alerts": stream.stream_clock_skew_alerts_job,
+    "stream_daily_revenue": stream.stream_daily_revenue_job,
+    "stream_daily_funnel": stream.stream_daily_funnel_job,
+}
 
 
 def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -77,6 +100,7 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "checkout_reach_probability",
     ]:
         jobs[name] = getattr(analytics, name)
+    jobs.update(WRITING_JOBS)
     return jobs
 
 
@@ -134,4 +158,20 @@ def reference_sql() -> dict[str, str]:
         "rolling_active_users": activity.ROLLING_ACTIVE_USERS_SQL,
         "dau_anomaly_days": activity.DAU_ANOMALY_DAYS_SQL,
         "page_transitions": pages.PAGE_TRANSITIONS_SQL,
+        "conform_order_feed": conform.CONFORM_ORDER_FEED_SQL,
+        "ingest_signups": load.INGEST_SIGNUPS_SQL,
+        "ingest_event_batch": load.INGEST_EVENT_BATCH_SQL,
+        "ingest_order_feed": load.INGEST_ORDER_FEED_SQL,
+        "load_batches_all_or_nothing": load.LOAD_BATCHES_ALL_OR_NOTHING_SQL,
+        "load_seed_fixture": load.LOAD_SEED_FIXTURE_SQL,
+        "write_events_partitioned": load.WRITE_EVENTS_PARTITIONED_SQL,
+        "register_model_views": refresh.REGISTER_MODEL_VIEWS_SQL,
+        "incremental_daily_kpis": refresh.INCREMENTAL_DAILY_KPIS_SQL,
+        "upsert_sessions": refresh.UPSERT_SESSIONS_SQL,
+        "stream_ingest_events": stream.STREAM_INGEST_EVENTS_SQL,
+        "stream_daily_active_users": stream.STREAM_DAILY_ACTIVE_USERS_SQL,
+        "stream_sessions": stream.STREAM_SESSIONS_SQL,
+        "stream_clock_skew_alerts": stream.STREAM_CLOCK_SKEW_ALERTS_SQL,
+        "stream_daily_revenue": stream.STREAM_DAILY_REVENUE_SQL,
+        "stream_daily_funnel": stream.STREAM_DAILY_FUNNEL_SQL,
     }

@@ -82,6 +82,6 @@ r AS (SELECT line_no, source_file,
 SELECT line_no, order_id, user_id, ts, amount, source_file,
        list_filter([CASE WHEN order_id IS NULL THEN 'order_id' END, CASE WHEN user_id IS NULL THEN 'user_id' END,
                     CASE WHEN ts IS NULL THEN 'ts' END, CASE WHEN amount IS NULL THEN 'amount' END],
-                   x -> x IS NOT NULL) AS bad_fields
+                   lambda x: x IS NOT NULL) AS bad_fields
 FROM r
 """
