@@ -77,7 +77,7 @@ class Warehouse:
         """The stored table: snapshot rows plus appended rows (copies kept)."""
         schema = self._schema(name)
         parts = []
-        if self.base is not None:
+        if self.base is not None and _exists(self.spark, table_path(self.base, name)):
             snap = self.spark.read.schema(schemas.TABLES[name]).parquet(table_path(self.base, name))
             for f in schema.fields:
                 if f.name not in snap.columns:
