@@ -80,3 +80,20 @@ def resolve_as_of(as_of: dt.datetime | str | Column | None) -> Column:
 def minutes(n: float) -> Column:
     """A day-time interval literal of n minutes."""
     return F.lit(dt.timedelta(minutes=n))
+
+
+def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
+    """Number of the minute, hour or day of a zone-less timestamp since 1970-01-01.
+
+    Built from the date and clock fields, so no session time zone is involved
+    and the number never decreases as time increases.
+    """
+    ts = _col(ts)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    if unit == "day":
+        return days
+    if unit == "hour":
+        return days * 24 + F.hour(ts)
+    if unit == "minute":
+        return (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    raise ValueError(f"bucket unit must be 'minute', 'hour' or 'day', not {unit!r}")

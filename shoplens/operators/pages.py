@@ -44,9 +44,8 @@ def _moves(build: SessionBuild, skip_null_pages: bool) -> DataFrame:
         .where(F.col("_pf") == F.col("frag"))
         .groupBy("user_id", "bucket", "frag", "from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(build.fragment_sessions(), ["user_id", "bucket", "frag"])
-        .select("user_id", "session_id", "from_page", "to_page", "n")
     )
+    inner = build.with_session_ids(inner).select("user_id", "session_id", "from_page", "to_page", "n")
     if skip_null_pages:
         keep = F.col("page").isNotNull()
         ends = tagged.groupBy("user_id", "bucket", "frag").agg(
@@ -54,7 +53,7 @@ def _moves(build: SessionBuild, skip_null_pages: bool) -> DataFrame:
             F.max_by("page", F.when(keep, order)).alias("last_nn"),
             F.min("ts").alias("_start"),
         )
-        frags = ends.join(build.fragment_sessions(), ["user_id", "bucket", "frag"])
+        frags = build.with_session_ids(ends)
         sw = Window.partitionBy("user_id", "session_id").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
         cross = (
             frags.select(

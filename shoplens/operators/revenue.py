@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import MONEY_TYPE, day_of, money_mean, ratio, seconds_between
 from shoplens.functions.sqltext import money_mean_sql, rate_sql
-from shoplens.operators.sessions import SessionBuild
+from shoplens.operators.sessions import SessionBuild, bucket_day
 from shoplens.sources.tables import distinct_events, distinct_orders
 
 
@@ -127,7 +127,7 @@ def user_lifetime_summary(users: DataFrame, events: DataFrame, orders: DataFrame
     frags = SessionBuild(events).merged
     activity = frags.groupBy("user_id").agg(
         F.sum("frag_events").cast("bigint").alias("events"),
-        F.count_distinct(F.to_date("bucket")).alias("active_days"),
+        F.count_distinct(bucket_day(F.col("bucket"))).alias("active_days"),
         F.max("session_id").cast("bigint").alias("sessions"),
         F.min("frag_start").alias("first_event_ts"),
         F.max("frag_end").alias("last_event_ts"),

@@ -10,7 +10,7 @@ Ordering every event of a user in one task fails when one account holds a
 large share of all rows. Sessions are therefore built in two steps:
 
 1. Events are hash-partitioned by ``(user_id, bucket)``, where ``bucket`` is
-   the event time truncated to ``bucket_unit`` (an hour by default). Within
+   the number of the hour (``bucket_unit``) of the event time. Within
    each bucket a ``lag`` and a running ``sum`` number the local session
    *fragments*, and each fragment is reduced to one row (start, end, count,
    flags, first and last page). Redelivered copies of an ``event_id`` share
@@ -34,7 +34,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import seconds_between
+from shoplens.functions.expressions import seconds_between, time_bucket
 
 GAP = dt.timedelta(minutes=30)
 BUCKET_UNIT = "hour"
@@ -42,14 +42,29 @@ BUCKET_UNIT = "hour"
 EVENT_COLUMNS = ["event_id", "user_id", "ts", "event_name", "device", "page", "received_at"]
 
 
+def bucket_day(bucket, unit: str = BUCKET_UNIT):
+    """The calendar date a bucket number lies in."""
+    days = bucket if unit == "day" else F.floor(bucket / 24)
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def _bucketed_events(events: DataFrame, bucket_unit: str) -> DataFrame:
-    """Events of known users, one row per event_id, partitioned by (user, bucket)."""
-    return (
+    """Events of known users partitioned by (user, bucket), one row per event_id.
+
+    Redelivered copies are equal in every column, so once a bucket is
+    ordered by (ts, event_id) the copies sit next to each other and ``lag``
+    drops them in the same sort that the session windows use.
+    """
+    b = (
         events.where(F.col("user_id").isNotNull())
-        .withColumn("bucket", F.date_trunc(bucket_unit, F.col("ts")))
+        .withColumn("bucket", time_bucket(F.col("ts"), bucket_unit))
         .repartition("user_id", "bucket")
-        .dropDuplicates(["user_id", "bucket", "event_id"])
     )
+    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "event_id")
+    prev_id = F.lag("event_id").over(w)
+    return b.withColumn("_prev_id", prev_id).where(
+        F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id"))
+    ).drop("_prev_id")
 
 
 def _with_fragment(bucketed: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -105,11 +120,26 @@ class SessionBuild:
         """(user_id, bucket, frag) -> session_id."""
         return self.merged.select("user_id", "bucket", "frag", "session_id")
 
+    def bucket_sessions(self) -> DataFrame:
+        """One row per (user_id, bucket) with a map from frag to session_id.
+
+        A bucket holds at most a few fragments, so the map is tiny, and joining
+        it on (user_id, bucket) matches how the events are already partitioned:
+        only this small side moves.
+        """
+        return self.merged.groupBy("user_id", "bucket").agg(
+            F.map_from_entries(F.collect_list(F.struct("frag", "session_id"))).alias("_sessions")
+        )
+
+    def with_session_ids(self, df: DataFrame) -> DataFrame:
+        """Adds session_id to rows keyed by (user_id, bucket, frag)."""
+        return df.join(self.bucket_sessions(), ["user_id", "bucket"]).withColumn(
+            "session_id", F.element_at("_sessions", F.col("frag"))
+        ).drop("_sessions")
+
     def events(self) -> DataFrame:
         """The input events (one per event_id) with their session_id."""
-        return self.tagged.join(self.fragment_sessions(), ["user_id", "bucket", "frag"]).select(
-            *EVENT_COLUMNS, "session_id"
-        )
+        return self.with_session_ids(self.tagged).select(*EVENT_COLUMNS, "session_id")
 
     def session_conversion(self) -> DataFrame:
         s = self.merged.groupBy("user_id", "session_id").agg(

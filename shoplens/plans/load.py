@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import time_bucket
 from shoplens.sources import schemas
 from shoplens.sources.conform import conform_order_feed
 from shoplens.sources.tables import distinct_events, read_table
@@ -82,7 +83,7 @@ def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str = "signup_batch
     rejected = new.where(F.col("created_at").isNull()).withColumn("reason", F.lit("null_created_at"))
     ok = new.where(F.col("created_at").isNotNull())
     users = assign_ids(
-        ok, "user_id", _max_id(stored, "user_id") + 1, ["received_at", "signup_key"], F.date_trunc("minute", "received_at")
+        ok, "user_id", _max_id(stored, "user_id") + 1, ["received_at", "signup_key"], time_bucket("received_at", "minute")
     )
     wh.append("app_users", users, load_id, time_col="created_at")
     wh.append("quarantine_signup_batch", rejected, load_id, time_col="received_at")
