@@ -102,6 +102,7 @@ def _fixed_point(
     rel_tol: float,
     max_iter: int,
     steps_per_job: int,
+    check_every: int = 1,
 ) -> DataFrame:
     """Solves x = c + M x for a non-negative sparse M by distributed iteration.
 
@@ -136,7 +137,7 @@ def _fixed_point(
             "node", "c", "out", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x"), F.col("x").alias("x_prev")
         )
 
-    done, prev_change = 0, None
+    done, jobs, prev_change = 0, 0, None
     while done < max_iter:
         # Plans are kept a few steps deep: deeper chains cost more to plan than
         # to run. Each checkpoint is reliable, so a lost executor recomputes at
@@ -145,11 +146,15 @@ def _fixed_point(
             state = step(state)
         state = _checkpointed(state)
         done += steps_per_job
+        jobs += 1
+        if jobs % check_every:
+            continue
         rel = F.abs(F.col("x") - F.col("x_prev")) / F.col("x")
         change = state.where(F.col("x") > 0).agg(F.max(rel)).first()[0]
         if not change:
             break
-        ratio_ = min((change / prev_change) ** (1.0 / steps_per_job), 0.999) if prev_change else 0.95
+        span = steps_per_job * check_every
+        ratio_ = min((change / prev_change) ** (1.0 / span), 0.999) if prev_change else 0.95
         prev_change = change
         # change_k ~ rho^k: the remaining error is about change * rho / (1 - rho).
         if change * ratio_ / (1.0 - ratio_) < rel_tol:
@@ -163,6 +168,7 @@ def page_rank(
     rel_tol: float = 1e-5,
     max_iter: int = 2000,
     steps_per_job: int = 2,
+    check_every: int = 1,
 ) -> DataFrame:
     """Stationary scores of a random surfer over weighted edges (src, dst, w).
 
@@ -177,7 +183,7 @@ def page_rank(
         "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
     )
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job)
+    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job, check_every)
     total = x.agg(F.sum("x").alias("total"))
     return (
         x.withColumn("k", F.lit(0))

@@ -84,7 +84,9 @@ def _append_new_ids(path: str, key: str, partition_time: str = "ts"):
             days = F.broadcast(batch.select("day").distinct())
             stored = spark.read.parquet(path).join(days, "day", "left_semi").select(key)
             batch = batch.join(stored, key, "left_anti")
-        batch.write.mode("append").partitionBy("day").parquet(path)
+        # Range partitioning on (day, key) writes a few files per date rather
+        # than one per date from every task.
+        batch.repartitionByRange("day", key).write.mode("append").partitionBy("day").parquet(path)
 
     return sink
 
@@ -167,7 +169,9 @@ def stream_sessions(events: DataFrame, table: str, seen: str, checkpoint: str) -
         if not _exists(spark, table):
             write_sessions_table(table, sess.sessions(batch.limit(0)))
         upsert_sessions(spark, table, batch.drop("day"), load_id=f"micro-batch-{batch_id}")
-        batch.select("event_id", "day").write.mode("append").partitionBy("day").parquet(seen)
+        batch.select("event_id", "day").repartitionByRange("day", "event_id").write.mode("append").partitionBy(
+            "day"
+        ).parquet(seen)
 
     _run(events.writeStream.foreachBatch(sink), checkpoint)
 
