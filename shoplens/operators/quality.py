@@ -25,10 +25,18 @@ def users_missing_created_at(users: DataFrame) -> DataFrame:
 
 
 def orphan_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Events whose user_id is NULL or absent from the user table, once per event_id."""
+    """Events whose user_id is NULL or absent from the user table, once per event_id.
+
+    The unknown user ids are found first, from the distinct user ids of the
+    events. That set is small, so the event log is filtered against it
+    without being shuffled by user (a heavy user would otherwise fill one
+    task), and only the orphan rows are deduplicated.
+    """
     known = users.select("user_id").where(F.col("user_id").isNotNull())
-    # An equi-join never matches a NULL key, so NULL-user events stay in an anti join.
-    return distinct_events(events).join(known, "user_id", "left_anti").select(*events.columns)
+    seen = events.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    unknown = seen.join(known, "user_id", "left_anti")
+    orphans = events.join(unknown, "user_id", "left_semi").unionByName(events.where(F.col("user_id").isNull()))
+    return distinct_events(orphans).select(*events.columns)
 
 
 def negative_orders(orders: DataFrame) -> DataFrame:
