@@ -85,6 +85,8 @@ def _fragments(tagged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frag_events"),
         F.max(F.coalesce((F.col("event_name") == "view_product").cast("int"), F.lit(0))).alias("frag_viewed"),
         F.max(F.coalesce((F.col("event_name") == "purchase").cast("int"), F.lit(0))).alias("frag_purchased"),
+        F.max(F.coalesce((F.col("event_name") == "add_to_cart").cast("int"), F.lit(0))).alias("frag_added"),
+        F.min_by("device", order).alias("first_device"),
         F.min_by("page", order).alias("first_page"),
         F.max_by("page", order).alias("last_page"),
     )
@@ -165,6 +167,16 @@ class SessionBuild:
     def sessions(self) -> DataFrame:
         return self.session_conversion().select(*SESSION_COLUMNS)
 
+    def session_steps(self) -> DataFrame:
+        """Per session: start, the device of its first event, and 0/1 funnel steps."""
+        return self.merged.groupBy("user_id", "session_id").agg(
+            F.min("frag_start").alias("session_start"),
+            F.min_by("first_device", "frag_start").alias("device"),
+            F.max("frag_viewed").cast("int").alias("viewed"),
+            F.max("frag_added").cast("int").alias("added"),
+            F.max("frag_purchased").cast("int").alias("purchased"),
+        )
+
 
 SESSION_COLUMNS = [
     "user_id",

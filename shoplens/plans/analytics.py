@@ -297,3 +297,13 @@ def page_rank_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkout_reach_probability(spark: SparkSession, folder: str) -> DataFrame:
     return pages.checkout_reach_probability(_events(spark, folder))
+
+
+def device_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    steps = sess.SessionBuild(_events(spark, folder)).session_steps()
+    return conversion.device_conversion(steps).orderBy(kpis.F.desc("sessions"), kpis.F.asc_nulls_last("device"))
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    steps = sess.SessionBuild(_events(spark, folder)).session_steps()
+    return conversion.session_funnel(steps).orderBy("day")

@@ -98,6 +98,8 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "page_transitions",
         "page_rank_of_pages",
         "checkout_reach_probability",
+        "device_conversion",
+        "session_funnel",
     ]:
         jobs[name] = getattr(analytics, name)
     jobs.update(WRITING_JOBS)
@@ -158,6 +160,8 @@ def reference_sql() -> dict[str, str]:
         "rolling_active_users": activity.ROLLING_ACTIVE_USERS_SQL,
         "dau_anomaly_days": activity.DAU_ANOMALY_DAYS_SQL,
         "page_transitions": pages.PAGE_TRANSITIONS_SQL,
+        "device_conversion": conversion.DEVICE_CONVERSION_SQL,
+        "session_funnel": conversion.SESSION_FUNNEL_SQL,
         "conform_order_feed": conform.CONFORM_ORDER_FEED_SQL,
         "ingest_signups": load.INGEST_SIGNUPS_SQL,
         "ingest_event_batch": load.INGEST_EVENT_BATCH_SQL,
