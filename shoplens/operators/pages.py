@@ -102,62 +102,64 @@ def _fixed_point(
     rel_tol: float,
     max_iter: int,
     steps_per_job: int,
-    check_every: int = 1,
 ) -> DataFrame:
     """Solves x = c + M x for a non-negative sparse M by distributed iteration.
 
     ``links`` holds (src, dst, m): x(dst) receives m * x(src). ``constant``
-    holds (node, c) for every node. The state is one row per node with its
-    constant, its outgoing links as an array, and its current value, hash
-    partitioned by node. A step explodes the contributions, sums them per
-    destination (the only shuffle) and joins them back onto the state, whose
-    partitioning already matches. Starting from x = c the iterates rise
-    monotonically. Every ``steps_per_job`` steps the state is checkpointed,
-    and iteration stops when the largest relative change, scaled by the
-    observed contraction, is below ``rel_tol``.
+    holds (node, c) for every node. The outgoing links are kept as one array
+    per node; links, constants and the iterate are hash-partitioned by node.
+    A step joins the iterate onto the links, explodes the contributions and
+    sums them per destination (the only shuffle), then adds the constants.
+    Starting from x = c the iterates rise monotonically. Every
+    ``steps_per_job`` steps the iterate is checkpointed, and iteration stops
+    when the largest relative change, scaled by the observed contraction, is
+    below ``rel_tol``.
     """
-    adjacency = links.groupBy(F.col("src").alias("node")).agg(
-        F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out")
-    )
-    state = (
-        constant.join(adjacency, "node", "left")
-        .select("node", "c", "out", F.col("c").alias("x"), F.lit(0.0).alias("x_prev"))
+    adjacency = _checkpointed(
+        links.groupBy(F.col("src").alias("node"))
+        .agg(F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out"))
         .repartition("node")
     )
-    state = _checkpointed(state)
+    constant = _checkpointed(constant.repartition("node"))
+    state = _checkpointed(constant.select("node", F.col("c").alias("x")))
 
     def step(cur: DataFrame) -> DataFrame:
+        # The adjacency, the constants and the iterate are all partitioned by
+        # node, so the only exchange of a step is the sum per destination.
         flow = (
-            cur.select(F.explode("out").alias("e"), "x")
-            .select(F.col("e.dst").alias("node"), (F.col("e.m") * F.col("x")).alias("v"))
-            .groupBy("node")
-            .agg(F.sum("v").alias("flow"))
+            adjacency.join(cur.select("node", "x").hint("shuffle_hash"), "node")
+            .select(F.explode("out").alias("e"), "x")
+            .groupBy(F.col("e.dst").alias("node"))
+            .agg(F.sum(F.col("e.m") * F.col("x")).alias("flow"))
         )
-        return cur.join(flow, "node", "left").select(
-            "node", "c", "out", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x"), F.col("x").alias("x_prev")
+        return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
+            "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
         )
 
-    done, jobs, prev_change = 0, 0, None
+    done, prev_change = 0, None
     while done < max_iter:
         # Plans are kept a few steps deep: deeper chains cost more to plan than
         # to run. Each checkpoint is reliable, so a lost executor recomputes at
         # most ``steps_per_job`` steps.
+        previous = state
         for _ in range(steps_per_job):
             state = step(state)
         state = _checkpointed(state)
         done += steps_per_job
-        jobs += 1
-        if jobs % check_every:
-            continue
-        rel = F.abs(F.col("x") - F.col("x_prev")) / F.col("x")
-        change = state.where(F.col("x") > 0).agg(F.max(rel)).first()[0]
+        rel = F.abs(F.col("x") - F.col("_old")) / F.col("x")
+        change = (
+            state.join(previous.withColumnRenamed("x", "_old").hint("shuffle_hash"), "node")
+            .where(F.col("x") > 0)
+            .agg(F.max(rel))
+            .first()[0]
+        )
         if not change:
             break
-        span = steps_per_job * check_every
-        ratio_ = min((change / prev_change) ** (1.0 / span), 0.999) if prev_change else 0.95
+        # Changes shrink by about rho^steps_per_job from one job to the next,
+        # so the remaining error is about change * r / (1 - r).
+        r = min(change / prev_change, 0.999) if prev_change else 0.95
         prev_change = change
-        # change_k ~ rho^k: the remaining error is about change * rho / (1 - rho).
-        if change * ratio_ / (1.0 - ratio_) < rel_tol:
+        if change * r / (1.0 - r) < rel_tol:
             break
     return state.select("node", "x")
 
@@ -167,8 +169,7 @@ def page_rank(
     damping: float = 0.85,
     rel_tol: float = 1e-5,
     max_iter: int = 2000,
-    steps_per_job: int = 2,
-    check_every: int = 1,
+    steps_per_job: int = 4,
 ) -> DataFrame:
     """Stationary scores of a random surfer over weighted edges (src, dst, w).
 
@@ -183,7 +184,7 @@ def page_rank(
         "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
     )
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job, check_every)
+    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job)
     total = x.agg(F.sum("x").alias("total"))
     return (
         x.withColumn("k", F.lit(0))
@@ -205,9 +206,9 @@ def reach_probability(
     moves: DataFrame,
     visits: DataFrame,
     target: str,
-    rel_tol: float = 1e-8,
+    rel_tol: float = 1e-7,
     max_iter: int = 5000,
-    steps_per_job: int = 2,
+    steps_per_job: int = 4,
 ) -> DataFrame:
     """Least non-negative h with h(target) = 1 and h(a) = sum_b P(a, b) h(b).
 
