@@ -77,11 +77,6 @@ def resolve_as_of(as_of: dt.datetime | str | Column | None) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
-def minutes(n: float) -> Column:
-    """A day-time interval literal of n minutes."""
-    return F.lit(dt.timedelta(minutes=n))
-
-
 def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
     """Number of the minute, hour or day of a zone-less timestamp since 1970-01-01.
 

@@ -9,11 +9,6 @@ from shoplens.functions.expressions import day_of, ratio, resolve_as_of
 from shoplens.operators.retention import active_days
 
 
-def _calendar(first_day, last_day, spark) -> DataFrame:
-    """Every date from first_day to last_day (columns), one row each."""
-    return spark.range(1).select(F.explode(F.sequence(first_day, last_day)).alias("day"))
-
-
 def rolling_active_users(events: DataFrame, as_of=None, windows: tuple[int, int] = (7, 28)) -> DataFrame:
     """dau, wau (7 dates) and mau (28 dates) for every date, with dau / mau.
 

@@ -82,6 +82,7 @@ SELECT users_viewed, users_added, users_purchased,
 FROM s
 """
 
+
 def daily_funnel_sql(events: str = "app_events") -> str:
     return f"""
 WITH f AS (SELECT CAST(ts AS DATE) AS day, user_id, {_FLAGS}
