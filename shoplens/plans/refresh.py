@@ -218,20 +218,19 @@ def nightly_refresh(
     ingest_order_feed(wh, feed)
     users, events, orders = wh.table("app_users"), wh.table("app_events"), wh.table("app_orders")
     users = users.select("user_id", "created_at", "country", "acquisition_channel")
-    build = sess.SessionBuild(events)
-    sc = build.session_conversion()
-    daily_conv = conversion.daily_conversion(sc)
+    # Sessions are built once: the session table is written first and the
+    # other session models are derived from the written table.
+    sc = wh.write_result("models/session_conversion", sess.session_conversion(events))
     models = {
         "daily_kpis": kpis.daily_kpis(events, orders),
         "daily_funnel": funnel.daily_funnel(events),
         "retention_summary": retention.retention_summary(users, events),
-        "sessions": build.sessions(),
-        "session_conversion": sc,
+        "sessions": sc.select(*sess.SESSION_COLUMNS),
         "channel_conversion": conversion.channel_conversion(sc, users),
-        "rolling_conversion": conversion.rolling_conversion(daily_conv),
+        "rolling_conversion": conversion.rolling_conversion(conversion.daily_conversion(sc)),
         "quality_check_report": quality.quality_check_report(users, events, orders, as_of),
     }
-    counts = []
+    counts = [sc.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("session_conversion").alias("table_name"), "row_count")]
     for name, df in models.items():
         written = wh.write_result(f"models/{name}", df)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
