@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import time_bucket
+from shoplens.functions.expressions import ratio, time_bucket
 from shoplens.sources import schemas
 from shoplens.sources.conform import conform_order_feed
 from shoplens.sources.tables import distinct_events, read_table
@@ -429,3 +429,73 @@ def _seed_sql() -> str:
 
 
 LOAD_SEED_FIXTURE_SQL = _seed_sql()
+
+
+# --- what the loads set aside -------------------------------------------------
+
+
+def quarantine_report(wh: Warehouse, batches: dict[str, DataFrame]) -> DataFrame:
+    """Rows each batch set aside, per reason, with their share of the batch.
+
+    ``batches`` maps a batch name (event_batch, signup_batch, order_feed) to
+    the batch as received, copies included. An order line with several
+    reasons counts once under each of them.
+    """
+    sizes = reduce(
+        DataFrame.unionByName,
+        [df.agg(F.count(F.lit(1)).alias("batch_rows")).select(F.lit(n).alias("batch_name"), "batch_rows") for n, df in batches.items()],
+    )
+    events = wh.table("quarantine_event_batch").select(F.lit("event_batch").alias("batch_name"), "reason")
+    signups = wh.table("quarantine_signup_batch").select(F.lit("signup_batch").alias("batch_name"), "reason")
+    lines = wh.table("quarantine_order_feed").select(
+        F.lit("order_feed").alias("batch_name"), F.explode("reasons").alias("reason")
+    )
+    counts = events.unionByName(signups).unionByName(lines).groupBy("batch_name", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    # One row per batch: the sizes are three single-row aggregates.
+    return counts.join(F.broadcast(sizes), "batch_name").select(
+        "batch_name", "reason", "rows", ratio("rows", "batch_rows").alias("share")
+    )
+
+
+def quarantine_report_job(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, folder, warehouse_root, "quarantine")
+    batches = {n: read_table(spark, folder, n) for n in ("signup_batch", "event_batch", "order_feed")}
+    ingest_signups(wh, batches["signup_batch"])
+    ingest_event_batch(wh, batches["event_batch"])
+    ingest_order_feed(wh, batches["order_feed"])
+    return quarantine_report(wh, batches)
+
+
+def _quarantine_sql() -> str:
+    from shoplens.functions.sqltext import rate_sql
+    from shoplens.sources.conform import CONFORM_ORDER_FEED_SQL
+
+    return f"""
+WITH c AS (SELECT * FROM event_batch WHERE event_id NOT IN (SELECT event_id FROM app_events)),
+f AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, user_id, ts, event_name, device, page)
+             AS rn FROM c),
+ev AS (SELECT 'event_batch' AS batch_name,
+              CASE WHEN user_id IS NULL THEN 'null_user_id' WHEN event_name IS NULL THEN 'null_event_name'
+                   WHEN user_id NOT IN (SELECT user_id FROM app_users) THEN 'unknown_user' END AS reason
+       FROM f WHERE rn = 1),
+s AS (SELECT *, row_number() OVER (PARTITION BY signup_key ORDER BY received_at, created_at, country, acquisition_channel)
+             AS rn FROM signup_batch),
+su AS (SELECT 'signup_batch' AS batch_name, 'null_created_at' AS reason FROM s WHERE rn = 1 AND created_at IS NULL),
+o AS ({CONFORM_ORDER_FEED_SQL}),
+ol AS (SELECT 'order_feed' AS batch_name, unnest(list_filter([
+          CASE WHEN order_id IS NULL THEN 'null_order_id' END, CASE WHEN user_id IS NULL THEN 'null_user_id' END,
+          CASE WHEN ts IS NULL THEN 'null_ts' END, CASE WHEN amount IS NULL THEN 'null_amount' END,
+          CASE WHEN amount < 0 THEN 'negative_amount' END,
+          CASE WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM app_users) THEN 'unknown_user' END],
+          lambda x: x IS NOT NULL)) AS reason FROM o),
+q AS (SELECT * FROM ev WHERE reason IS NOT NULL UNION ALL SELECT * FROM su UNION ALL SELECT * FROM ol),
+n AS (SELECT 'event_batch' AS batch_name, COUNT(*) AS total FROM event_batch
+      UNION ALL SELECT 'signup_batch', COUNT(*) FROM signup_batch UNION ALL SELECT 'order_feed', COUNT(*) FROM order_feed),
+g AS (SELECT batch_name, reason, COUNT(*) AS rows FROM q GROUP BY 1, 2)
+SELECT g.batch_name, g.reason, g.rows, {rate_sql('g.rows', 'n.total')} AS share FROM g JOIN n ON g.batch_name = n.batch_name
+"""
+
+
+QUARANTINE_REPORT_SQL = _quarantine_sql()

@@ -29,6 +29,7 @@ WRITING_JOBS = {
     "incremental_daily_kpis": refresh.incremental_daily_kpis_job,
     "upsert_sessions": refresh.upsert_sessions_job,
     "nightly_refresh": refresh.nightly_refresh_job,
+    "quarantine_report": load.quarantine_report_job,
     "stream_ingest_events": stream.stream_ingest_events_job,
     "stream_daily_active_users": stream.stream_daily_active_users_job,
     "stream_sessions": stream.stream_sessions_job,
@@ -168,6 +169,7 @@ def reference_sql() -> dict[str, str]:
         "ingest_order_feed": load.INGEST_ORDER_FEED_SQL,
         "load_batches_all_or_nothing": load.LOAD_BATCHES_ALL_OR_NOTHING_SQL,
         "load_seed_fixture": load.LOAD_SEED_FIXTURE_SQL,
+        "quarantine_report": load.QUARANTINE_REPORT_SQL,
         "write_events_partitioned": load.WRITE_EVENTS_PARTITIONED_SQL,
         "register_model_views": refresh.REGISTER_MODEL_VIEWS_SQL,
         "incremental_daily_kpis": refresh.INCREMENTAL_DAILY_KPIS_SQL,
