@@ -13,9 +13,9 @@ large share of all rows. Sessions are therefore built in two steps:
    the number of the hour (``bucket_unit``) of the event time. Within
    each bucket a ``lag`` and a running ``sum`` number the local session
    *fragments*, and each fragment is reduced to one row (start, end, count,
-   flags, first and last page). Redelivered copies of an ``event_id`` share
-   user and time, so they fall in the same bucket and are dropped in the same
-   stage, without a shuffle of their own.
+   flags, first and last page). Redelivered copies of an ``event_id`` are
+   removed first with a ``distinct`` that Spark combines map-side, so a huge
+   group of copies never reaches one task.
 2. Fragments are merged per user: ordered by start, a fragment opens a new
    session when it starts more than ``gap`` after the previous fragment's end.
    Fragments of one user never overlap, so this yields exactly the sessions
@@ -49,22 +49,19 @@ def bucket_day(bucket, unit: str = BUCKET_UNIT):
 
 
 def _bucketed_events(events: DataFrame, bucket_unit: str) -> DataFrame:
-    """Events of known users partitioned by (user, bucket), one row per event_id.
+    """Events of known users, one row per event_id, with their time bucket.
 
-    Redelivered copies are equal in every column, so once a bucket is
-    ordered by (ts, event_id) the copies sit next to each other and ``lag``
-    drops them in the same sort that the session windows use.
+    Redelivered copies are equal in every column, so ``distinct`` removes
+    them. Spark combines equal rows map-side before the shuffle, so even a
+    group of copies holding a large share of all rows reaches the shuffle as
+    at most one row per input task.
     """
-    b = (
+    return (
         events.where(F.col("user_id").isNotNull())
+        .select(*EVENT_COLUMNS)
+        .distinct()
         .withColumn("bucket", time_bucket(F.col("ts"), bucket_unit))
-        .repartition("user_id", "bucket")
     )
-    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "event_id")
-    prev_id = F.lag("event_id").over(w)
-    return b.withColumn("_prev_id", prev_id).where(
-        F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id"))
-    ).drop("_prev_id")
 
 
 def _with_fragment(bucketed: DataFrame, gap: dt.timedelta) -> DataFrame:
