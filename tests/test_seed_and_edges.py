@@ -238,3 +238,19 @@ def test_rolling_active_users_spans(spark):
     assert r[day("2024-01-09")] == (1, 2, 2)
     assert r[day("2024-01-10")] == (0, 1, 2)
     assert len(r) == 10
+
+
+def test_heavy_copies_and_heavy_user(spark):
+    # Made-up load: one event redelivered 3000 times, and a busy user with an
+    # event every 10 minutes for three days next to a quiet user.
+    start = t("2024-01-01 00:00")
+    rows = [(1, 5, start, "view_product")] * 3000
+    rows += [(100 + i, 6, start + dt.timedelta(minutes=10 * i), "x") for i in range(432)]
+    rows += [(10_000, 7, start, "purchase"), (10_001, 7, start + dt.timedelta(hours=2), "purchase")]
+    e = events_df(spark, rows).repartition(16)
+    s = {(r.user_id, r.session_id): r for r in sessions.session_conversion(e).collect()}
+    assert s[(5, 1)].events_in_session == 1
+    assert s[(6, 1)].events_in_session == 432 and len([k for k in s if k[0] == 6]) == 1
+    assert s[(6, 1)].session_duration_seconds == D(431 * 600)
+    assert [s[(7, i)].converted_in_session for i in (1, 2)] == [1, 1]
+    assert sessions.sessionize(e).count() == 1 + 432 + 2
