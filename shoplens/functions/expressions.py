@@ -78,7 +78,7 @@ def resolve_as_of(as_of: dt.datetime | str | Column | None) -> Column:
 
 
 def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
-    """Number of the minute, hour or day of a zone-less timestamp since 1970-01-01.
+    """Number of the second, minute, hour or day of a zone-less timestamp since 1970-01-01.
 
     Built from the date and clock fields, so no session time zone is involved
     and the number never decreases as time increases.
@@ -91,4 +91,6 @@ def time_bucket(ts: Column | str, unit: str = "hour") -> Column:
         return days * 24 + F.hour(ts)
     if unit == "minute":
         return (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
-    raise ValueError(f"bucket unit must be 'minute', 'hour' or 'day', not {unit!r}")
+    if unit == "second":
+        return ((days * 24 + F.hour(ts)) * 60 + F.minute(ts)) * 60 + F.second(ts)
+    raise ValueError(f"bucket unit must be 'second', 'minute', 'hour' or 'day', not {unit!r}")

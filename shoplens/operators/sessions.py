@@ -10,7 +10,9 @@ Ordering every event of a user in one task fails when one account holds a
 large share of all rows. Sessions are therefore built in two steps:
 
 1. Events are hash-partitioned by ``(user_id, bucket)``, where ``bucket`` is
-   the number of the hour (``bucket_unit``) of the event time. Within
+   the hour (``bucket_unit``) of the event time; a (user, hour) holding more
+   than ``heavy_bucket_rows`` events is split into one bucket per second,
+   so even a burst of one account is spread over many tasks. Within
    each bucket a ``lag`` and a running ``sum`` number the local session
    *fragments*, and each fragment is reduced to one row (start, end, count,
    flags, first and last page). Redelivered copies of an ``event_id`` are
@@ -38,30 +40,51 @@ from shoplens.functions.expressions import seconds_between, time_bucket
 
 GAP = dt.timedelta(minutes=30)
 BUCKET_UNIT = "hour"
+# Events in one (user, bucket) above which the bucket is split by second.
+HEAVY_BUCKET_ROWS = 1_000_000
+UNIT_SECONDS = {"hour": 3600, "day": 86400}
 
 EVENT_COLUMNS = ["event_id", "user_id", "ts", "event_name", "device", "page", "received_at"]
 
 
-def bucket_day(bucket, unit: str = BUCKET_UNIT):
-    """The calendar date a bucket number lies in."""
-    days = bucket if unit == "day" else F.floor(bucket / 24)
-    return F.date_from_unix_date(days.cast("int"))
+def bucket_day(bucket):
+    """The calendar date a bucket (numbered in seconds since 1970-01-01) lies in."""
+    return F.date_from_unix_date(F.floor(bucket / 86400).cast("int"))
 
 
-def _bucketed_events(events: DataFrame, bucket_unit: str) -> DataFrame:
+def _bucketed_events(events: DataFrame, bucket_unit: str, heavy_bucket_rows: int) -> DataFrame:
     """Events of known users, one row per event_id, with their time bucket.
 
     Redelivered copies are equal in every column, so ``distinct`` removes
     them. Spark combines equal rows map-side before the shuffle, so even a
     group of copies holding a large share of all rows reaches the shuffle as
     at most one row per input task.
+
+    Buckets are numbered by their first second. The (user, bucket) pairs
+    holding more than ``heavy_bucket_rows`` rows are found with a count over
+    a scan of two columns, which combines map-side to one row per pair and
+    task; there are at most (rows / heavy_bucket_rows) such pairs, so the list
+    is broadcast, and their events are bucketed by second instead. Copies are
+    counted too: splitting a bucket more than needed never changes a result.
     """
-    return (
-        events.where(F.col("user_id").isNotNull())
-        .select(*EVENT_COLUMNS)
-        .distinct()
-        .withColumn("bucket", time_bucket(F.col("ts"), bucket_unit))
+    unit = UNIT_SECONDS[bucket_unit]
+
+    def base(second):
+        return second - F.pmod(second, F.lit(unit))
+
+    known = events.where(F.col("user_id").isNotNull())
+    heavy = (
+        known.select("user_id", base(time_bucket(F.col("ts"), "second")).alias("_base"))
+        .groupBy("user_id", "_base")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > heavy_bucket_rows)
+        .select("user_id", "_base", F.lit(True).alias("_heavy"))
     )
+    once = known.select(*EVENT_COLUMNS).distinct()
+    e = once.withColumn("_second", time_bucket(F.col("ts"), "second")).withColumn("_base", base(F.col("_second")))
+    e = e.join(F.broadcast(heavy), ["user_id", "_base"], "left")
+    bucket = F.when(F.col("_heavy"), F.col("_second")).otherwise(F.col("_base"))
+    return e.withColumn("bucket", bucket).drop("_second", "_base", "_heavy")
 
 
 def _with_fragment(bucketed: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -110,9 +133,15 @@ class SessionBuild:
     exchanges of the shared branches within one plan.
     """
 
-    def __init__(self, events: DataFrame, gap: dt.timedelta = GAP, bucket_unit: str = BUCKET_UNIT):
+    def __init__(
+        self,
+        events: DataFrame,
+        gap: dt.timedelta = GAP,
+        bucket_unit: str = BUCKET_UNIT,
+        heavy_bucket_rows: int = HEAVY_BUCKET_ROWS,
+    ):
         self.gap = gap
-        self.tagged = _with_fragment(_bucketed_events(events, bucket_unit), gap)
+        self.tagged = _with_fragment(_bucketed_events(events, bucket_unit, heavy_bucket_rows), gap)
         self.merged = _merge_fragments(_fragments(self.tagged), gap)
 
     def fragment_sessions(self) -> DataFrame:

@@ -72,7 +72,9 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     sc = sess.session_conversion(events)
     plan = _plan(sc)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("FileScan parquet") == 1
+    # One full scan for the events, and one of two columns that finds heavy buckets.
+    assert plan.count("FileScan parquet") == 2
+    assert "ReadSchema: struct<user_id:bigint,ts:timestamp_ntz>" in plan
     summary = _plan(retention.retention_summary(users, events))
     assert "Expand" not in summary
     future = events.where(F.col("ts") > F.lit("2024-03-31 12:05:00").cast("timestamp_ntz")).select("event_id")

@@ -254,3 +254,16 @@ def test_heavy_copies_and_heavy_user(spark):
     assert s[(6, 1)].session_duration_seconds == D(431 * 600)
     assert [s[(7, i)].converted_in_session for i in (1, 2)] == [1, 1]
     assert sessions.sessionize(e).count() == 1 + 432 + 2
+
+
+def test_split_heavy_buckets_give_the_same_sessions(spark, data_root):
+    import os
+
+    from shoplens.sources.tables import read_table
+
+    events = read_table(spark, os.path.join(data_root, "sf0.001"), "app_events")
+    plain = sessions.SessionBuild(events)
+    split = sessions.SessionBuild(events, heavy_bucket_rows=3)
+    for a, b in ((plain.session_conversion(), split.session_conversion()), (plain.events(), split.events())):
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert split.merged.select("bucket").distinct().count() > plain.merged.select("bucket").distinct().count()
