@@ -96,46 +96,69 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Up to this many nodes the iterate is broadcast into each step; beyond it,
+# steps shuffle contributions by destination instead.
+BROADCAST_NODES = 2_000_000
+
+
 def _fixed_point(
     links: DataFrame,
     constant: DataFrame,
     rel_tol: float,
     max_iter: int,
     steps_per_job: int,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Solves x = c + M x for a non-negative sparse M by distributed iteration.
 
     ``links`` holds (src, dst, m): x(dst) receives m * x(src). ``constant``
-    holds (node, c) for every node. The outgoing links are kept as one array
-    per node; links, constants and the iterate are hash-partitioned by node.
-    A step joins the iterate onto the links, explodes the contributions and
-    sums them per destination (the only shuffle), then adds the constants.
-    Starting from x = c the iterates rise monotonically. Every
-    ``steps_per_job`` steps the iterate is checkpointed, and iteration stops
-    when the largest relative change, scaled by the observed contraction, is
-    below ``rel_tol``.
+    holds (node, c) for every node. Starting from x = c the iterates rise
+    monotonically. Every ``steps_per_job`` steps the iterate is checkpointed,
+    and iteration stops when the largest relative change, scaled by the
+    observed contraction, is below ``rel_tol``.
+
+    Two layouts, chosen by the node count:
+
+    * Up to ``broadcast_nodes`` nodes, the links are kept partitioned by
+      destination and the iterate (one number per node, checked small) is
+      broadcast into each step, so a step sums per destination without any
+      shuffle.
+    * Beyond it, the outgoing links are kept as one array per source node,
+      partitioned like the iterate; a step explodes the contributions and sums
+      them per destination, which is its one shuffle.
     """
-    adjacency = _checkpointed(
-        links.groupBy(F.col("src").alias("node"))
-        .agg(F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out"))
-        .repartition("node")
-    )
+    n_nodes = constant.count()
     constant = _checkpointed(constant.repartition("node"))
     state = _checkpointed(constant.select("node", F.col("c").alias("x")))
 
-    def step(cur: DataFrame) -> DataFrame:
-        # The adjacency, the constants and the iterate are all partitioned by
-        # node, so the only exchange of a step is the sum per destination.
-        flow = (
-            adjacency.join(cur.select("node", "x").hint("shuffle_hash"), "node")
-            .select(F.explode("out").alias("e"), "x")
-            .groupBy(F.col("e.dst").alias("node"))
-            .agg(F.sum(F.col("e.m") * F.col("x")).alias("flow"))
-        )
-        return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
-            "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
+    if n_nodes <= broadcast_nodes:
+        incoming = _checkpointed(links.select(F.col("dst").alias("node"), "src", "m").repartition("node"))
+
+        def step(cur: DataFrame) -> DataFrame:
+            values = F.broadcast(cur.select(F.col("node").alias("src"), "x"))
+            flow = incoming.join(values, "src").groupBy("node").agg(F.sum(F.col("m") * F.col("x")).alias("flow"))
+            return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
+                "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
+            )
+
+    else:
+        adjacency = _checkpointed(
+            links.groupBy(F.col("src").alias("node"))
+            .agg(F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out"))
+            .repartition("node")
         )
 
+        def step(cur: DataFrame) -> DataFrame:
+            flow = (
+                adjacency.join(cur.select("node", "x").hint("shuffle_hash"), "node")
+                .select(F.explode("out").alias("e"), "x")
+                .groupBy(F.col("e.dst").alias("node"))
+                .agg(F.sum(F.col("e.m") * F.col("x")).alias("flow"))
+            )
+            return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
+                "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
+            )
+
     done, prev_change = 0, None
     while done < max_iter:
         # Plans are kept a few steps deep: deeper chains cost more to plan than
@@ -170,6 +193,7 @@ def page_rank(
     rel_tol: float = 1e-5,
     max_iter: int = 2000,
     steps_per_job: int = 4,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Stationary scores of a random surfer over weighted edges (src, dst, w).
 
@@ -184,7 +208,7 @@ def page_rank(
         "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
     )
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job)
+    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job, broadcast_nodes)
     total = x.agg(F.sum("x").alias("total"))
     return (
         x.withColumn("k", F.lit(0))
@@ -209,6 +233,7 @@ def reach_probability(
     rel_tol: float = 1e-7,
     max_iter: int = 5000,
     steps_per_job: int = 4,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Least non-negative h with h(target) = 1 and h(a) = sum_b P(a, b) h(b).
 
@@ -229,7 +254,7 @@ def reach_probability(
         .join(to_target.withColumnRenamed("from_page", "page"), "page", "left")
         .select(F.col("page").alias("node"), F.coalesce("r", F.lit(0.0)).alias("c"))
     )
-    h = _fixed_point(links, constant, rel_tol, max_iter, steps_per_job)
+    h = _fixed_point(links, constant, rel_tol, max_iter, steps_per_job, broadcast_nodes)
     target_row = visits.where(F.col("page") == F.lit(target)).select(F.col("page").alias("node"), F.lit(1.0).alias("x"))
     return h.unionByName(target_row).select(F.col("node").alias("page"), F.col("x").alias("h"))
 

@@ -13,11 +13,12 @@ from shoplens.operators import sessions as sess
 from shoplens.sources.tables import read_table
 
 
-def test_page_rank_matches_dense_solution(spark):
+@pytest.mark.parametrize("broadcast_nodes", [1_000, 0])
+def test_page_rank_matches_dense_solution(spark, broadcast_nodes):
     # A small made-up graph with a page without outgoing edges ("d").
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("c", "d", 3.0), ("b", "a", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, w double")
-    got = {r.page: r.rank for r in pages.page_rank(df).collect()}
+    got = {r.page: r.rank for r in pages.page_rank(df, broadcast_nodes=broadcast_nodes).collect()}
     names = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
     idx = {n: i for i, n in enumerate(names)}
     n = len(names)
@@ -36,13 +37,14 @@ def test_page_rank_matches_dense_solution(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-def test_reach_probability_matches_linear_solve(spark):
+@pytest.mark.parametrize("broadcast_nodes", [1_000, 0])
+def test_reach_probability_matches_linear_solve(spark, broadcast_nodes):
     # Made-up moves: per page, moves to others; the rest of its visits end the session.
     moves = [("a", "b", 3.0), ("b", "a", 2.0), ("b", "/checkout", 1.0), ("a", "c", 1.0), ("c", "c", 1.0), ("/checkout", "a", 1.0)]
     visits = [("a", 6.0), ("b", 4.0), ("c", 3.0), ("/checkout", 2.0), ("e", 1.0)]
     mdf = spark.createDataFrame(moves, "from_page string, to_page string, moves double")
     vdf = spark.createDataFrame(visits, "page string, out double")
-    got = {r.page: r.h for r in pages.reach_probability(mdf, vdf, "/checkout").collect()}
+    got = {r.page: r.h for r in pages.reach_probability(mdf, vdf, "/checkout", broadcast_nodes=broadcast_nodes).collect()}
     names = ["a", "b", "c", "e"]
     idx = {n: i for i, n in enumerate(names)}
     out = dict(visits)
