@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import AS_OF_DEFAULT
-from shoplens.operators import activity, conversion, funnel, kpis, pages, profiles, quality, retention, revenue
+from shoplens.operators import activity, conversion, funnel, kpis, pages, prediction, profiles, quality, retention, revenue
 from shoplens.operators import sessions as sess
 from shoplens.sources.tables import Tables, read_table
 
@@ -307,3 +307,22 @@ def device_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     steps = sess.SessionBuild(_events(spark, folder)).session_steps()
     return conversion.session_funnel(steps).orderBy("day")
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return prediction.user_segments(t.users, t.events, t.orders)
+
+
+def purchase_propensity(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return prediction.purchase_propensity(t.users, t.events, t.orders, as_of)
+
+
+def churn_prediction_d7(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return prediction.churn_prediction_d7(t.users, t.events, as_of)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return prediction.daily_revenue_forecast(_orders(spark, folder), as_of).orderBy("day")
