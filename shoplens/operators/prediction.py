@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import MONEY_TYPE, day_of, resolve_as_of
 from shoplens.operators import sessions as sess
-from shoplens.sources.tables import distinct_events, distinct_orders
+from shoplens.sources.tables import distinct_orders
 
 # Acquisition channels of app_users; anything else (NULL, unknown) is 'other'.
 CHANNELS = ("paid_social", "search_ads", "affiliate", "referral", "organic", "email")
@@ -59,11 +59,12 @@ def _channel_indicators() -> list[Column]:
 def user_days(events: DataFrame) -> DataFrame:
     """One row per (user_id, day): events and funnel-step events that day.
 
-    Redelivered copies are removed by event id first (a partial aggregate
-    before the shuffle), then the counts combine map-side per (user, day), so
-    a heavy account reaches the shuffle as one row per active day.
+    Redelivered copies are equal in every column, so a ``distinct`` over the
+    four columns used removes them as a hash aggregate that combines
+    map-side; the counts then combine map-side per (user, day), so a heavy
+    account reaches the shuffle as one row per active day.
     """
-    e = distinct_events(events.select("event_id", "user_id", "ts", "event_name")).where(F.col("user_id").isNotNull())
+    e = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "ts", "event_name").distinct()
 
     def n(name: str) -> Column:
         return F.sum((F.col("event_name") == F.lit(name)).cast("int")).cast("bigint")
