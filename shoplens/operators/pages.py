@@ -97,8 +97,11 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 # Up to this many nodes the iterate is broadcast into each step; beyond it,
-# steps shuffle contributions by destination instead.
-BROADCAST_NODES = 2_000_000
+# steps shuffle contributions by destination instead. Broadcasting was faster
+# on a graph of about 5,000 pages and slower on one of about 36,000, where the
+# per-step broadcast and the join against every link outweigh a shuffle of
+# contributions that are already combined per destination.
+BROADCAST_NODES = 20_000
 
 
 def _fixed_point(
