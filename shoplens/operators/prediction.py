@@ -75,22 +75,27 @@ def user_days(events: DataFrame) -> DataFrame:
 
 
 def _signups(users: DataFrame) -> DataFrame:
-    return users.where(F.col("created_at").isNotNull()).select(
-        "user_id", day_of("created_at").alias("signup_day"), clean_channel().alias("channel")
+    # Distinct, so a repeated user row neither repeats the user nor doubles
+    # the counts joined to it.
+    return (
+        users.where(F.col("created_at").isNotNull())
+        .select("user_id", day_of("created_at").alias("signup_day"), clean_channel().alias("channel"))
+        .distinct()
     )
 
 
 def _by_offset(users: DataFrame, events: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
     """Per signed-up user: each (user, day) count at each day offset, 0 when absent."""
     s = _signups(users)
-    ud = user_days(events).join(s.select("user_id", "signup_day"), "user_id")
+    keys = ["user_id", "signup_day"]
+    ud = user_days(events).join(s.select(*keys).distinct(), "user_id")
     ud = ud.withColumn("offset", F.date_diff("day", "signup_day")).where(F.col("offset").isin(list(offsets)))
     aggs = []
     for k in offsets:
         for m in ("events", "views", "carts", "purchases"):
             aggs.append(F.sum(F.when(F.col("offset") == k, F.col(m))).alias(f"{m}_d{k}"))
-    per_user = ud.groupBy("user_id").agg(*aggs)
-    out = s.join(per_user, "user_id", "left")
+    per_user = ud.groupBy(*keys).agg(*aggs)
+    out = s.join(per_user, keys, "left")
     return out.fillna(0, subset=[f"{m}_d{k}" for k in offsets for m in ("events", "views", "carts", "purchases")])
 
 
@@ -187,7 +192,7 @@ def propensity_features(
     """
     as_of_day = F.to_date(resolve_as_of(as_of))
     f = _by_offset(users, events, (0,))
-    s = _signups(users).select("user_id", "signup_day")
+    s = _signups(users).select("user_id", "signup_day").distinct()
     o = (
         distinct_orders(orders)
         .where(F.col("user_id").isNotNull() & (F.col("amount") > 0))
@@ -195,10 +200,10 @@ def propensity_features(
         .distinct()
         .join(s, "user_id")
         .where(F.date_diff("day", "signup_day").between(0, PURCHASE_WINDOW_DAYS - 1))
-        .select("user_id", F.lit(1).alias("_bought"))
+        .select("user_id", "signup_day", F.lit(1).alias("_bought"))
         .distinct()
     )
-    f = f.join(o, "user_id", "left")
+    f = f.join(o, ["user_id", "signup_day"], "left")
     known = F.date_add("signup_day", PURCHASE_WINDOW_DAYS - 1) < as_of_day
     bought = F.when(known, F.coalesce(F.col("_bought"), F.lit(0)))
     return f.select(
@@ -390,3 +395,26 @@ def daily_revenue_forecast(
         F.round(F.greatest(F.col("p_revenue") - 1.96 * sd, F.lit(0.0)), 2).cast(MONEY_TYPE).alias("revenue_low"),
         F.round(F.greatest(F.col("p_revenue") + 1.96 * sd, F.lit(0.0)), 2).cast(MONEY_TYPE).alias("revenue_high"),
     )
+
+
+# Day-0, day-1 and day-7 event counts and the two 7-day outcomes per distinct
+# signup, written directly over the tables (cut date 2024-03-31) to check the
+# feature tables above.
+EARLY_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, ts, event_name FROM app_events WHERE user_id IS NOT NULL),
+ud AS (SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS events FROM e GROUP BY 1, 2),
+s AS (SELECT DISTINCT user_id, CAST(created_at AS DATE) AS signup_day FROM app_users WHERE created_at IS NOT NULL),
+o AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM (SELECT DISTINCT * FROM app_orders)
+      WHERE user_id IS NOT NULL AND amount > 0),
+a AS (SELECT s.user_id, s.signup_day,
+             coalesce(sum(CASE WHEN ud.day = s.signup_day THEN ud.events END), 0) AS events_d0,
+             coalesce(sum(CASE WHEN ud.day = s.signup_day + 1 THEN ud.events END), 0) AS events_d1,
+             coalesce(sum(CASE WHEN ud.day = s.signup_day + 7 THEN ud.events END), 0) AS events_d7
+      FROM s LEFT JOIN ud ON ud.user_id = s.user_id GROUP BY 1, 2)
+SELECT a.user_id, a.signup_day, a.events_d0, a.events_d1,
+       CASE WHEN a.signup_day + 7 < DATE '2024-03-31' THEN CAST(a.events_d7 > 0 AS INT) END AS active_d7,
+       CASE WHEN a.signup_day + 6 < DATE '2024-03-31' THEN
+            CAST(EXISTS (SELECT 1 FROM o WHERE o.user_id = a.user_id
+                         AND o.day BETWEEN a.signup_day AND a.signup_day + 6) AS INT) END AS purchased_7d
+FROM a
+"""

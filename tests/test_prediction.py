@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.operators import prediction as P
 from shoplens.sources.tables import Tables
 
+from tests.helpers import duck, same_rows
+
 AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0)
 
 
@@ -146,10 +148,22 @@ def test_history_fills_days_without_orders(spark):
     assert h == [(1, 1, 5.0), (2, 0, 0.0), (3, 0, 0.0), (4, 1, 7.0)]
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_features_and_outcomes_match_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    t = Tables.load(spark, path)
+    c = P.churn_features(t.users, t.events, AS_OF).select("user_id", "signup_day", "events_d0", "events_d1", "active_d7")
+    p = P.propensity_features(t.users, t.events, t.orders, AS_OF).select("user_id", "signup_day", "purchased_7d")
+    got = [tuple(r) for r in c.join(p, ["user_id", "signup_day"]).collect()]
+    want = duck(path).execute(P.EARLY_ACTIVITY_SQL).fetchall()
+    ok, why = same_rows(got, want)
+    assert ok, why
+
+
 def test_predictions_cover_every_user_on_odd_data(spark, data_root):
     t = Tables.load(spark, os.path.join(data_root, "odd"))
     signed = t.users.where(F.col("created_at").isNotNull()).select("user_id").distinct().count()
-    assert P.churn_prediction_d7(t.users, t.events, AS_OF).count() == t.users.where(F.col("created_at").isNotNull()).count()
+    assert P.churn_prediction_d7(t.users, t.events, AS_OF).select("user_id").distinct().count() == signed
     assert P.purchase_propensity(t.users, t.events, t.orders, AS_OF).select("user_id").distinct().count() == signed
     assert P.user_segments(t.users, t.events, t.orders).count() == t.users.count()
     assert P.daily_revenue_forecast(t.orders, AS_OF).count() == 14
