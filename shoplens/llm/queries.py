@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, near_duplicates, quality_rules
+from shoplens.llm import decontamination, mixing, near_duplicates, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The similarity fingerprint of each document and the group of near copies it belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter a mix of the sources by weight."""
+    return mixing.mixed(_table(spark, folder, "documents")).drop("text_key")
