@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import SPACE, saved
+from shoplens.llm.common import SPACE, saved, words
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -117,9 +117,9 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
     ahead = W.partitionBy("source", "shard").orderBy("order", "doc_id", "text_key").rowsBetween(W.unboundedPreceding, -1)
     begins = placed.withColumn("begin", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
-    words = F.least(F.col("quota") * BLOCK, F.col("length") * MOST_REPEATS)
-    rounds = F.floor(words / F.nullif(F.col("length"), F.lit(0)))
-    rest = words - rounds * F.col("length")
+    given = F.least(F.col("quota") * BLOCK, F.col("length") * MOST_REPEATS)
+    rounds = F.floor(given / F.nullif(F.col("length"), F.lit(0)))
+    rest = given - rounds * F.col("length")
     last = F.least(F.greatest(rest - F.col("begin"), F.lit(0)), F.col("size"))
     return begins.withColumn("at", F.struct("source", "shard")).join(shards, "at").select(
         "doc_id",
@@ -129,3 +129,26 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
         F.col("s.target").alias("target"),
         F.coalesce(rounds * F.col("size") + last, F.lit(0)).cast("long").alias("taken"),
     )
+
+
+def mixture(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """The mix itself: one row per document and copy, with the document's columns and ``copy`` from 1.
+
+    Documents that the mix leaves out have no row. The last copy of a document
+    that a block ends in holds only the words taken, joined by spaces. Rows equal
+    in id and text share their words evenly.
+    """
+    key = F.struct("doc_id", "text_key").alias("key")
+    shares = mixed(docs, seed).groupBy(key).agg(
+        F.max("size").alias("size"), F.floor(F.avg("taken")).cast("long").alias("taken")
+    )
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
+    )
+    copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
+    rows = keyed.join(shares.filter("taken > 0"), "key").select("doc", "size", "taken", F.explode(copies).alias("copy"))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(
+        F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), left.cast("int")), " ")
+    )
+    return rows.select(*(text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns), "copy")

@@ -130,7 +130,8 @@ def _fences() -> list[Column]:
     fences = []
     for name in FENCE_NAMES:
         measure, side = name[:-4], name[-3:]
-        low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
+        filled = F.when(F.kll_sketch_get_n_double(measure) > 0, F.col(measure))
+        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(FENCE * (high - low), F.lit(MARGINS[measure]))
         fences.append((high + reach if side == "max" else low - reach).alias(name))
     return fences

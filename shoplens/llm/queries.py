@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, mixing, near_duplicates, quality_rules
+from shoplens.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter a mix of the sources by weight."""
     return mixing.mixed(_table(spark, folder, "documents")).drop("text_key")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, per kind."""
+    found = personal_data.personal_spans(_table(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    base = F.sha2(personal_data.listed(F.col("certain")).cast("binary"), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
