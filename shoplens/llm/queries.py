@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, mixing, near_duplicates, personal_data, quality_rules
+from shoplens.llm import (
+    chat,
+    decontamination,
+    length_histogram,
+    licenses,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +69,32 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     ]
     base = F.sha2(personal_data.listed(F.col("certain")).cast("binary"), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents and tokens there are at each document length, and what every limit keeps."""
+    return length_histogram.length_histogram(length_histogram.token_lengths(_table(spark, folder, "documents")))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that no longer one repeats, as chat text."""
+    return chat.chat_texts(_table(spark, folder, "conversations"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learnt without a held-out quarter of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_classifier.scored(_table(spark, folder, "documents"), labels)
+    good = (F.col("score") >= quality_classifier.GOOD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", good.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page urls are allowed, and by which rule."""
+    return url_filter.judged(_table(spark, folder, "pages"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, with the family they belong to."""
+    return licenses.license_notices(_table(spark, folder, "documents"))
