@@ -95,6 +95,10 @@ def _exact(ws: Column, length: int) -> Column:
     return F.when(F.size(ws) >= length, runs)
 
 
+def _cut(length: int) -> Callable[[Column], Column]:
+    return _stretches if length == WINDOW else (lambda ws: _exact(ws, length))
+
+
 def _windows(stretches: DataFrame, length: int, keys: list[str]) -> DataFrame:
     """The stretches cut into windows of ``length`` words: ``keys``, ``at``, ``length`` and ``window``."""
     cut = let(
@@ -161,16 +165,12 @@ def occurrences(docs: DataFrame, suspects: DataFrame, windows: DataFrame) -> Dat
     found = []
     # At most WINDOW lengths exist, whatever the size of the benchmark.
     for (length,) in windows.select("length").distinct().collect() or [(WINDOW,)]:
-        cut = _stretches if length == WINDOW else (lambda ws, n=length: _exact(ws, n))
-        stretches = exploded(texts, _KEYS, let(F.col("ws"), cut))
-        prints = windows.filter(F.col("length") == length).select("fingerprint").distinct()
-        hits = stretches.join(mark(prints), "fingerprint", "left_semi")
-        found.append(_windows(hits, length, _KEYS))
-    return (
-        reduce(DataFrame.unionByName, found)
-        .join(mark(windows.select("item_id", "length", "window").distinct()), ["length", "window"])
-        .select(*_KEYS, "at", "length", "item_id")
-    )
+        stretches = exploded(texts, _KEYS, let(F.col("ws"), _cut(length)))
+        own = windows.filter(F.col("length") == length)
+        hits = stretches.join(mark(own.select("fingerprint").distinct()), "fingerprint", "left_semi")
+        exact = _windows(hits, length, _KEYS).join(mark(own.select("item_id", "window").distinct()), "window")
+        found.append(exact.select(*_KEYS, "at", "length", "item_id"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _covered(spans: Column) -> Column:

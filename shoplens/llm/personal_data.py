@@ -188,6 +188,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))

@@ -64,8 +64,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, per kind."""
     found = personal_data.personal_spans(_table(spark, folder, "documents"))
     counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(personal_data.KINDS)
+        personal_data.count_of(F.col("spans"), kind).alias(f"n_{name}")
+        for kind, name in enumerate(personal_data.KINDS)
     ]
     base = F.sha2(personal_data.listed(F.col("certain")).cast("binary"), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
