@@ -72,14 +72,16 @@ def dau_anomaly_days(rolling: DataFrame, lookback: int = 28, threshold: float =
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily distinct users; sketches merge map-side.
+def approx_daily_active_users(events: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimate of daily distinct users from sketches that merge map-side.
 
-    With a 1% relative standard deviation the estimate stays within 5% of the
-    exact count by a wide margin; small days are counted almost exactly.
+    Small days are counted almost exactly. With 2^14 cells the standard
+    error of large days is under 1%.
     """
     return events.groupBy(day_of("ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_size))), F.lit(0))
+        .cast("double")
+        .alias("dau_estimate")
     )
 
 

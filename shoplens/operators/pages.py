@@ -3,9 +3,8 @@
 Within a session, events are ordered by ``ts`` then ``event_id``, and each
 pair of consecutive events is one move from the first page to the second.
 Moves are found with the same bucketed layout the sessions use: inside a
-(user, hour) bucket by ``lag``, and across buckets by linking the last page
-of one session fragment to the first page of the next fragment of the same
-session. No task ever orders a whole user or a whole session.
+(user, half hour) bucket by ``lag``, and across buckets by linking the last
+page of one bucket to the first page of the next one of the same session. No task ever orders a whole user or a whole session.
 
 ``page_rank`` and ``reach_probability`` solve fixed points over the move
 graph by distributed iteration: each step is a join of the edge list with
@@ -21,68 +20,36 @@ from pyspark.sql import functions as F
 from shoplens.operators.sessions import SessionBuild
 
 
-def _moves(build: SessionBuild, skip_null_pages: bool) -> DataFrame:
-    """(user_id, session_id, from_page, to_page, n) for consecutive events.
-
-    With ``skip_null_pages`` events without a page are removed after
-    sessionization, so a move may jump over them.
-    """
-    order = F.struct("ts", "event_id")
-    tagged = build.tagged
-    if skip_null_pages:
-        tagged = tagged.where(F.col("page").isNotNull())
+def _moves(build: SessionBuild) -> DataFrame:
+    """(user_id, session_id, from_page, to_page, n) for consecutive events."""
     w = Window.partitionBy("user_id", "bucket").orderBy("ts", "event_id")
     inner = (
-        tagged.select(
+        build.tagged.select(
             "user_id",
             "bucket",
-            "frag",
-            F.lag("frag").over(w).alias("_pf"),
+            F.row_number().over(w).alias("_place"),
             F.lag("page").over(w).alias("from_page"),
             F.col("page").alias("to_page"),
         )
-        .where(F.col("_pf") == F.col("frag"))
-        .groupBy("user_id", "bucket", "frag", "from_page", "to_page")
+        .where(F.col("_place") > 1)
+        .groupBy("user_id", "bucket", "from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     inner = build.with_session_ids(inner).select("user_id", "session_id", "from_page", "to_page", "n")
-    if skip_null_pages:
-        keep = F.col("page").isNotNull()
-        ends = tagged.groupBy("user_id", "bucket", "frag").agg(
-            F.min_by("page", F.when(keep, order)).alias("first_nn"),
-            F.max_by("page", F.when(keep, order)).alias("last_nn"),
-            F.min("ts").alias("_start"),
-        )
-        frags = build.with_session_ids(ends)
-        sw = Window.partitionBy("user_id", "session_id").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-        cross = (
-            frags.select(
-                "user_id",
-                "session_id",
-                F.last("last_nn", ignorenulls=True).over(sw).alias("from_page"),
-                F.col("first_nn").alias("to_page"),
-            )
-            .where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
-            .withColumn("n", F.lit(1).cast("bigint"))
-        )
-    else:
-        cross = (
-            build.merged.where(F.col("continues"))
-            .select(
-                "user_id",
-                "session_id",
-                F.col("prev_last_page").alias("from_page"),
-                F.col("first_page").alias("to_page"),
-            )
-            .withColumn("n", F.lit(1).cast("bigint"))
-        )
+    cross = build.merged.where(F.col("continues")).select(
+        "user_id",
+        "session_id",
+        F.col("prev_last_page").alias("from_page"),
+        F.col("first_page").alias("to_page"),
+        F.lit(1).cast("bigint").alias("n"),
+    )
     return inner.unionByName(cross)
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """Moves per (from_page, to_page) and the number of sessions holding one."""
     per_session = (
-        _moves(SessionBuild(events), skip_null_pages=False)
+        _moves(SessionBuild(events))
         .groupBy("from_page", "to_page", "user_id", "session_id")
         .agg(F.sum("n").alias("n"))
     )
@@ -96,21 +63,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Up to this many nodes the iterate is broadcast into each step; beyond it,
-# steps shuffle contributions by destination instead. Broadcasting was faster
-# on a graph of about 5,000 pages and slower on one of about 36,000, where the
-# per-step broadcast and the join against every link outweigh a shuffle of
-# contributions that are already combined per destination.
-BROADCAST_NODES = 20_000
-
-
 def _fixed_point(
-    links: DataFrame,
-    constant: DataFrame,
-    rel_tol: float,
-    max_iter: int,
-    steps_per_job: int,
-    broadcast_nodes: int = BROADCAST_NODES,
+    links: DataFrame, constant: DataFrame, rel_tol: float, max_iter: int, steps_per_job: int
 ) -> DataFrame:
     """Solves x = c + M x for a non-negative sparse M by distributed iteration.
 
@@ -118,49 +72,25 @@ def _fixed_point(
     holds (node, c) for every node. Starting from x = c the iterates rise
     monotonically. Every ``steps_per_job`` steps the iterate is checkpointed,
     and iteration stops when the largest relative change, scaled by the
-    observed contraction, is below ``rel_tol``.
-
-    Two layouts, chosen by the node count:
+    observed contraction, is below ``rel_tol``. A graph that has not settled
+    after ``max_iter`` steps raises an error.
 
-    * Up to ``broadcast_nodes`` nodes, the links are kept partitioned by
-      destination and the iterate (one number per node, checked small) is
-      broadcast into each step, so a step sums per destination without any
-      shuffle.
-    * Beyond it, the outgoing links are kept as one array per source node,
-      partitioned like the iterate; a step explodes the contributions and sums
-      them per destination, which is its one shuffle.
+    Links stay one row each, partitioned by source like the iterate, so a page
+    that many others link to is summed before the shuffle of each step.
     """
-    n_nodes = constant.count()
     constant = _checkpointed(constant.repartition("node"))
     state = _checkpointed(constant.select("node", F.col("c").alias("x")))
+    outgoing = _checkpointed(links.select(F.col("src").alias("node"), "dst", "m").repartition("node"))
 
-    if n_nodes <= broadcast_nodes:
-        incoming = _checkpointed(links.select(F.col("dst").alias("node"), "src", "m").repartition("node"))
-
-        def step(cur: DataFrame) -> DataFrame:
-            values = F.broadcast(cur.select(F.col("node").alias("src"), "x"))
-            flow = incoming.join(values, "src").groupBy("node").agg(F.sum(F.col("m") * F.col("x")).alias("flow"))
-            return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
-                "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
-            )
-
-    else:
-        adjacency = _checkpointed(
-            links.groupBy(F.col("src").alias("node"))
-            .agg(F.collect_list(F.struct(F.col("dst"), F.col("m"))).alias("out"))
-            .repartition("node")
+    def step(cur: DataFrame) -> DataFrame:
+        flow = (
+            outgoing.join(cur.select("node", "x").hint("shuffle_hash"), "node")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("m") * F.col("x")).alias("flow"))
+        )
+        return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
+            "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
         )
-
-        def step(cur: DataFrame) -> DataFrame:
-            flow = (
-                adjacency.join(cur.select("node", "x").hint("shuffle_hash"), "node")
-                .select(F.explode("out").alias("e"), "x")
-                .groupBy(F.col("e.dst").alias("node"))
-                .agg(F.sum(F.col("e.m") * F.col("x")).alias("flow"))
-            )
-            return constant.join(flow.hint("shuffle_hash"), "node", "left").select(
-                "node", (F.col("c") + F.coalesce("flow", F.lit(0.0))).alias("x")
-            )
 
     done, prev_change = 0, None
     while done < max_iter:
@@ -180,14 +110,14 @@ def _fixed_point(
             .first()[0]
         )
         if not change:
-            break
+            return state.select("node", "x")
         # Changes shrink by about rho^steps_per_job from one job to the next,
         # so the remaining error is about change * r / (1 - r).
-        r = min(change / prev_change, 0.999) if prev_change else 0.95
+        r = change / prev_change if prev_change else 1.0
         prev_change = change
-        if change * r / (1.0 - r) < rel_tol:
-            break
-    return state.select("node", "x")
+        if r < 1.0 and change * r / (1.0 - r) < rel_tol:
+            return state.select("node", "x")
+    raise RuntimeError(f"the scores did not settle within {max_iter} steps")
 
 
 def page_rank(
@@ -196,7 +126,6 @@ def page_rank(
     rel_tol: float = 1e-5,
     max_iter: int = 2000,
     steps_per_job: int = 4,
-    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Stationary scores of a random surfer over weighted edges (src, dst, w).
 
@@ -205,13 +134,13 @@ def page_rank(
     x = 1 + damping * P^T x (P row-stochastic over out-weights). That form
     needs no per-step global sum, so each step is a single join and aggregate.
     """
-    e = edges.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    e = _checkpointed(edges.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = e.join(out_w, "src").select(
         "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_weight")).alias("m")
     )
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job, broadcast_nodes)
+    x = _fixed_point(links, nodes.select("node", F.lit(1.0).alias("c")), rel_tol, max_iter, steps_per_job)
     total = x.agg(F.sum("x").alias("total"))
     return (
         x.withColumn("k", F.lit(0))
@@ -236,7 +165,6 @@ def reach_probability(
     rel_tol: float = 1e-7,
     max_iter: int = 5000,
     steps_per_job: int = 4,
-    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """Least non-negative h with h(target) = 1 and h(a) = sum_b P(a, b) h(b).
 
@@ -257,24 +185,20 @@ def reach_probability(
         .join(to_target.withColumnRenamed("from_page", "page"), "page", "left")
         .select(F.col("page").alias("node"), F.coalesce("r", F.lit(0.0)).alias("c"))
     )
-    h = _fixed_point(links, constant, rel_tol, max_iter, steps_per_job, broadcast_nodes)
+    h = _fixed_point(links, constant, rel_tol, max_iter, steps_per_job)
     target_row = visits.where(F.col("page") == F.lit(target)).select(F.col("page").alias("node"), F.lit(1.0).alias("x"))
     return h.unionByName(target_row).select(F.col("node").alias("page"), F.col("x").alias("h"))
 
 
 def checkout_reach_probability(events: DataFrame, target: str = "/checkout", **kwargs) -> DataFrame:
-    """Chance that a session standing on a page reaches ``target`` before it ends."""
-    build = SessionBuild(events)
-    moves = (
-        _moves(build, skip_null_pages=True)
-        .groupBy("from_page", "to_page")
-        .agg(F.sum("n").cast("double").alias("moves"))
-    )
-    visits = (
-        build.tagged.where(F.col("page").isNotNull())
-        .groupBy("page")
-        .agg(F.count(F.lit(1)).cast("double").alias("out"))
-    )
+    """Chance that a session standing on a page reaches ``target`` before it ends.
+
+    Events without a page are left out before sessions are built.
+    """
+    build = SessionBuild(events.where(F.col("page").isNotNull()))
+    moves = _moves(build).groupBy("from_page", "to_page").agg(F.sum("n").cast("double").alias("moves"))
+    visits = build.tagged.groupBy("page").agg(F.count(F.lit(1)).cast("double").alias("out"))
+    moves, visits = _checkpointed(moves), _checkpointed(visits)
     h = reach_probability(moves, visits, target, **kwargs)
     return h.select("page", F.col("h").alias("p_reach_checkout"))
 

@@ -162,6 +162,12 @@ def churn_prediction_d7(users: DataFrame, events: DataFrame, as_of: dt.datetime
     model = fit_churn_model(f)
     scored = model.transform(f)
     p = F.round(vector_to_array(F.col("probability"))[1], 6)
+    scored = scored.withColumn("_p", p)
+    # Few users return, so hardly any chance exceeds one half. As many past users
+    # are predicted active as were.
+    known = scored.where(F.col("active_d7").isNotNull())
+    share = known.agg(F.avg("active_d7")).first()[0] or 0.0
+    cut = known.agg(F.percentile_approx("_p", F.lit(1.0 - share), F.lit(10_000))).first()[0]
     return scored.select(
         "user_id",
         "signup_day",
@@ -170,8 +176,8 @@ def churn_prediction_d7(users: DataFrame, events: DataFrame, as_of: dt.datetime
         "events_d1",
         "active_d1",
         "active_d7",
-        p.alias("p_active_d7"),
-        (p >= 0.5).cast("int").alias("predicted_active_d7"),
+        F.col("_p").alias("p_active_d7"),
+        (F.col("_p") >= F.lit(cut)).cast("int").alias("predicted_active_d7"),
     )
 
 
@@ -187,8 +193,8 @@ def propensity_features(
 ) -> DataFrame:
     """Signup-day behaviour and channel, and ``purchased_7d`` where the window is over.
 
-    A purchase is an order with a positive amount dated on days 0 to 6 after
-    signup; copies of an order count once.
+    A purchase is an order with a positive amount dated on days 1 to 6 after
+    signup, so the features of day 0 do not contain it; copies of an order count once.
     """
     as_of_day = F.to_date(resolve_as_of(as_of))
     f = _by_offset(users, events, (0,))
@@ -199,7 +205,7 @@ def propensity_features(
         .select("user_id", day_of("ts").alias("day"))
         .distinct()
         .join(s, "user_id")
-        .where(F.date_diff("day", "signup_day").between(0, PURCHASE_WINDOW_DAYS - 1))
+        .where(F.date_diff("day", "signup_day").between(1, PURCHASE_WINDOW_DAYS - 1))
         .select("user_id", "signup_day", F.lit(1).alias("_bought"))
         .distinct()
     )
@@ -415,6 +421,6 @@ SELECT a.user_id, a.signup_day, a.events_d0, a.events_d1,
        CASE WHEN a.signup_day + 7 < DATE '2024-03-31' THEN CAST(a.events_d7 > 0 AS INT) END AS active_d7,
        CASE WHEN a.signup_day + 6 < DATE '2024-03-31' THEN
             CAST(EXISTS (SELECT 1 FROM o WHERE o.user_id = a.user_id
-                         AND o.day BETWEEN a.signup_day AND a.signup_day + 6) AS INT) END AS purchased_7d
+                         AND o.day BETWEEN a.signup_day + 1 AND a.signup_day + 6) AS INT) END AS purchased_7d
 FROM a
 """

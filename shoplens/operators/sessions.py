@@ -9,24 +9,19 @@ How it runs at scale
 Ordering every event of a user in one task fails when one account holds a
 large share of all rows. Sessions are therefore built in two steps:
 
-1. Events are hash-partitioned by ``(user_id, bucket)``, where ``bucket`` is
-   the hour (``bucket_unit``) of the event time; a (user, hour) holding more
-   than ``heavy_bucket_rows`` events is split into one bucket per second,
-   so even a burst of one account is spread over many tasks. Within
-   each bucket a ``lag`` and a running ``sum`` number the local session
-   *fragments*, and each fragment is reduced to one row (start, end, count,
-   flags, first and last page). Redelivered copies of an ``event_id`` are
-   removed first with a ``distinct`` that Spark combines map-side, so a huge
-   group of copies never reaches one task.
-2. Fragments are merged per user: ordered by start, a fragment opens a new
-   session when it starts more than ``gap`` after the previous fragment's end.
-   Fragments of one user never overlap, so this yields exactly the sessions
-   of the whole event sequence. A user has at most one fragment per bucket plus
-   one per session, which is bounded by the time span, not the event count.
+1. Events are grouped by ``(user_id, bucket)``, where buckets are half-open and
+   as long as the gap. Two events of one bucket lie less than the gap apart, so
+   a bucket is never split by it and needs no ordering: minimum, maximum, count
+   and flags describe it, and Spark combines them before the shuffle. However
+   many events one user has, each task sends one row per bucket. Redelivered
+   copies of an ``event_id`` are removed first with a ``distinct``, which also
+   combines before its shuffle.
+2. Buckets are merged per user: in time order, a bucket opens a new session when
+   its first event comes more than ``gap`` after the last one before it. A user has
+   at most one bucket per gap of the time span, whatever the event count.
 
 Session aggregates (``sessions``, ``session_conversion``) need only the
-fragments. ``sessionize`` joins the fragment-to-session map back onto the
-events, on keys the events are already partitioned by.
+buckets. ``sessionize`` joins their session ids back onto the events.
 """
 
 from __future__ import annotations
@@ -39,10 +34,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import seconds_between, time_bucket
 
 GAP = dt.timedelta(minutes=30)
-BUCKET_UNIT = "hour"
-# Events in one (user, bucket) above which the bucket is split by second.
-HEAVY_BUCKET_ROWS = 1_000_000
-UNIT_SECONDS = {"hour": 3600, "day": 86400}
 
 EVENT_COLUMNS = ["event_id", "user_id", "ts", "event_name", "device", "page", "received_at"]
 
@@ -52,54 +43,19 @@ def bucket_day(bucket):
     return F.date_from_unix_date(F.floor(bucket / 86400).cast("int"))
 
 
-def _bucketed_events(events: DataFrame, bucket_unit: str, heavy_bucket_rows: int) -> DataFrame:
-    """Events of known users, one row per event_id, with their time bucket.
-
-    Redelivered copies are equal in every column, so ``distinct`` removes
-    them. Spark combines equal rows map-side before the shuffle, so even a
-    group of copies holding a large share of all rows reaches the shuffle as
-    at most one row per input task.
-
-    Buckets are numbered by their first second. The (user, bucket) pairs
-    holding more than ``heavy_bucket_rows`` rows are found with a count over
-    a scan of two columns, which combines map-side to one row per pair and
-    task; there are at most (rows / heavy_bucket_rows) such pairs, so the list
-    is broadcast, and their events are bucketed by second instead. Copies are
-    counted too: splitting a bucket more than needed never changes a result.
-    """
-    unit = UNIT_SECONDS[bucket_unit]
-
-    def base(second):
-        return second - F.pmod(second, F.lit(unit))
-
-    known = events.where(F.col("user_id").isNotNull())
-    heavy = (
-        known.select("user_id", base(time_bucket(F.col("ts"), "second")).alias("_base"))
-        .groupBy("user_id", "_base")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > heavy_bucket_rows)
-        .select("user_id", "_base", F.lit(True).alias("_heavy"))
-    )
-    once = known.select(*EVENT_COLUMNS).distinct()
-    e = once.withColumn("_second", time_bucket(F.col("ts"), "second")).withColumn("_base", base(F.col("_second")))
-    e = e.join(F.broadcast(heavy), ["user_id", "_base"], "left")
-    bucket = F.when(F.col("_heavy"), F.col("_second")).otherwise(F.col("_base"))
-    return e.withColumn("bucket", bucket).drop("_second", "_base", "_heavy")
-
-
-def _with_fragment(bucketed: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Adds ``frag``: the local session number of each event inside its bucket."""
-    w = Window.partitionBy("user_id", "bucket").orderBy("ts")
-    prev_ts = F.lag("ts").over(w)
-    starts = (prev_ts.isNull() | ((F.col("ts") - prev_ts) > F.lit(gap))).cast("int")
-    # The default frame of an ordered window is RANGE ... CURRENT ROW, so rows
-    # with equal ts receive the same running count and share a fragment.
-    return bucketed.withColumn("_start", starts).withColumn("frag", F.sum("_start").over(w)).drop("_start")
+def _bucketed_events(events: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Events of known users, one row per event_id, with their time bucket, numbered by its first second."""
+    length = int(gap.total_seconds())
+    if length < 1:
+        raise ValueError("the gap must be at least one second")
+    second = time_bucket(F.col("ts"), "second")
+    once = events.where(F.col("user_id").isNotNull()).select(*EVENT_COLUMNS).distinct()
+    return once.withColumn("bucket", second - F.pmod(second, F.lit(length)))
 
 
 def _fragments(tagged: DataFrame) -> DataFrame:
     order = F.struct("ts", "event_id")
-    return tagged.groupBy("user_id", "bucket", "frag").agg(
+    return tagged.groupBy("user_id", "bucket").agg(
         F.min("ts").alias("frag_start"),
         F.max("ts").alias("frag_end"),
         F.count(F.lit(1)).alias("frag_events"),
@@ -133,37 +89,13 @@ class SessionBuild:
     exchanges of the shared branches within one plan.
     """
 
-    def __init__(
-        self,
-        events: DataFrame,
-        gap: dt.timedelta = GAP,
-        bucket_unit: str = BUCKET_UNIT,
-        heavy_bucket_rows: int = HEAVY_BUCKET_ROWS,
-    ):
-        self.gap = gap
-        self.tagged = _with_fragment(_bucketed_events(events, bucket_unit, heavy_bucket_rows), gap)
+    def __init__(self, events: DataFrame, gap: dt.timedelta = GAP):
+        self.tagged = _bucketed_events(events, gap)
         self.merged = _merge_fragments(_fragments(self.tagged), gap)
 
-    def fragment_sessions(self) -> DataFrame:
-        """(user_id, bucket, frag) -> session_id."""
-        return self.merged.select("user_id", "bucket", "frag", "session_id")
-
-    def bucket_sessions(self) -> DataFrame:
-        """One row per (user_id, bucket) with a map from frag to session_id.
-
-        A bucket holds at most a few fragments, so the map is tiny, and joining
-        it on (user_id, bucket) matches how the events are already partitioned:
-        only this small side moves.
-        """
-        return self.merged.groupBy("user_id", "bucket").agg(
-            F.map_from_entries(F.collect_list(F.struct("frag", "session_id"))).alias("_sessions")
-        )
-
     def with_session_ids(self, df: DataFrame) -> DataFrame:
-        """Adds session_id to rows keyed by (user_id, bucket, frag)."""
-        return df.join(self.bucket_sessions(), ["user_id", "bucket"]).withColumn(
-            "session_id", F.element_at("_sessions", F.col("frag"))
-        ).drop("_sessions")
+        """Adds session_id to rows keyed by (user_id, bucket)."""
+        return df.join(self.merged.select("user_id", "bucket", "session_id"), ["user_id", "bucket"])
 
     def events(self) -> DataFrame:
         """The input events (one per event_id) with their session_id."""
@@ -214,22 +146,22 @@ SESSION_COLUMNS = [
 ]
 
 
-def sessionize(events: DataFrame, gap: dt.timedelta = GAP, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
+def sessionize(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """Each event of a non-NULL user, once per event_id, with its ``session_id``.
 
     Session ids count a user's sessions 1, 2, ... in time order.
     """
-    return SessionBuild(events, gap, bucket_unit).events()
+    return SessionBuild(events, gap).events()
 
 
-def sessions(events: DataFrame, gap: dt.timedelta = GAP, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
+def sessions(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """One row per (user_id, session_id): start, end, events and duration in seconds."""
-    return SessionBuild(events, gap, bucket_unit).sessions()
+    return SessionBuild(events, gap).sessions()
 
 
-def session_conversion(events: DataFrame, gap: dt.timedelta = GAP, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
+def session_conversion(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """``sessions`` plus 0/1 view, purchase and conversion flags per session."""
-    return SessionBuild(events, gap, bucket_unit).session_conversion()
+    return SessionBuild(events, gap).session_conversion()
 
 
 def user_session_stats(sessions_df: DataFrame) -> DataFrame:

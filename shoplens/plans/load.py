@@ -1,9 +1,8 @@
 """Loading batches into the stored tables: validate, skip stored keys, append.
 
-Every load is replayable. New rows are found against the stored tables as
-they were before this load (``excluding_load``), keys already stored are
-skipped and never updated, and the rows are written as one load partition
-that a rerun rewrites identically. Rows that break a rule are written to a
+Every load can be repeated. New rows are found against the stored tables with
+all earlier loads; keys already stored are skipped and never updated. The rows
+become visible when the load is confirmed, after its last table is written. Rows that break a rule are written to a
 quarantine table with the reason, instead of being dropped silently.
 """
 
@@ -19,7 +18,7 @@ from shoplens.functions.expressions import ratio, time_bucket
 from shoplens.sources import schemas
 from shoplens.sources.conform import conform_order_feed
 from shoplens.sources.tables import distinct_events, read_table
-from shoplens.sources.warehouse import Warehouse, new_run_folder
+from shoplens.sources.warehouse import Warehouse, new_load_id, new_run_folder
 
 
 def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
@@ -69,15 +68,17 @@ def _max_id(df: DataFrame, col: str) -> int:
 # --- signups ----------------------------------------------------------------
 
 
-def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str = "signup_batch") -> DataFrame:
+def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str | None = None) -> DataFrame:
     """Gives first-arriving new signups consecutive user ids and appends them.
 
     Per signup_key the lowest received_at counts; keys already stored are
     skipped. First arrivals without created_at are quarantined and get no
     id. Ids continue after the highest stored user_id, in order of
     received_at then signup_key. Returns the appended users.
+
+    With a ``load_id``, the rows belong to a larger load that the caller confirms.
     """
-    stored = wh.table("app_users", excluding_load=load_id)
+    load, stored = load_id or new_load_id(), wh.table("app_users")
     first = first_per_key(batch, "signup_key", ["received_at"])
     new = first.join(stored.select("signup_key").where(F.col("signup_key").isNotNull()), "signup_key", "left_anti")
     rejected = new.where(F.col("created_at").isNull()).withColumn("reason", F.lit("null_created_at"))
@@ -85,9 +86,11 @@ def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str = "signup_batch
     users = assign_ids(
         ok, "user_id", _max_id(stored, "user_id") + 1, ["received_at", "signup_key"], time_bucket("received_at", "minute")
     )
-    wh.append("app_users", users, load_id, time_col="created_at")
-    wh.append("quarantine_signup_batch", rejected, load_id, time_col="received_at")
-    return wh.load_rows("app_users", load_id).select(
+    wh.append("app_users", users, load, time_col="created_at")
+    wh.append("quarantine_signup_batch", rejected, load, time_col="received_at")
+    if load_id is None:
+        wh.confirm(load)
+    return wh.load_rows("app_users", load).select(
         "user_id", "signup_key", "created_at", "country", "acquisition_channel"
     )
 
@@ -112,14 +115,17 @@ def screen_event_batch(stored_events: DataFrame, users: DataFrame, batch: DataFr
     return c.where(F.col("reason").isNull()).select(*cols), c.where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def ingest_event_batch(wh: Warehouse, batch: DataFrame, load_id: str = "event_batch") -> DataFrame:
+def ingest_event_batch(wh: Warehouse, batch: DataFrame, load_id: str | None = None) -> DataFrame:
     """Appends the valid first arrivals of new event ids; quarantines the rest."""
+    load = load_id or new_load_id()
     accepted, rejected = screen_event_batch(
-        wh.table("app_events", excluding_load=load_id), wh.table("app_users"), batch
+        wh.table("app_events"), wh.table("app_users"), batch
     )
-    wh.append("app_events", accepted, load_id)
-    wh.append("quarantine_event_batch", rejected, load_id)
-    return wh.load_rows("app_events", load_id)
+    wh.append("app_events", accepted, load)
+    wh.append("quarantine_event_batch", rejected, load)
+    if load_id is None:
+        wh.confirm(load)
+    return wh.load_rows("app_events", load)
 
 
 # --- orders -----------------------------------------------------------------
@@ -146,12 +152,15 @@ def screen_order_feed(stored_orders: DataFrame, users: DataFrame, feed: DataFram
     return new.select("order_id", "user_id", "ts", "amount"), rejected
 
 
-def ingest_order_feed(wh: Warehouse, feed: DataFrame, load_id: str = "order_feed") -> DataFrame:
+def ingest_order_feed(wh: Warehouse, feed: DataFrame, load_id: str | None = None) -> DataFrame:
     """Types raw order lines, quarantines invalid ones, appends new valid orders."""
-    new, rejected = screen_order_feed(wh.table("app_orders", excluding_load=load_id), wh.table("app_users"), feed)
-    wh.append("app_orders", new, load_id)
-    wh.append("quarantine_order_feed", rejected, load_id, time_col=None)
-    return wh.load_rows("app_orders", load_id)
+    load = load_id or new_load_id()
+    new, rejected = screen_order_feed(wh.table("app_orders"), wh.table("app_users"), feed)
+    wh.append("app_orders", new, load)
+    wh.append("quarantine_order_feed", rejected, load, time_col=None)
+    if load_id is None:
+        wh.confirm(load)
+    return wh.load_rows("app_orders", load)
 
 
 # --- all or nothing ---------------------------------------------------------
@@ -200,9 +209,11 @@ def load_batches_all_or_nothing(
     report = _checkpoint(batch_violations(wh.table("app_users"), event_batch, signup_batch, order_feed))
     total = report.agg(F.sum("violations")).first()[0] or 0
     if total == 0:
-        ingest_signups(wh, signup_batch)
-        ingest_event_batch(wh, event_batch)
-        ingest_order_feed(wh, order_feed)
+        load = new_load_id()
+        ingest_signups(wh, signup_batch, load)
+        ingest_event_batch(wh, event_batch, load)
+        ingest_order_feed(wh, order_feed, load)
+        wh.confirm(load)
     return report
 
 
@@ -257,7 +268,7 @@ def seed_tables(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def load_seed_fixture(wh: Warehouse, load_id: str = "seed") -> DataFrame:
+def load_seed_fixture(wh: Warehouse) -> DataFrame:
     """Inserts the seed rows whose keys are not stored; reports each seed row.
 
     ``appended`` is true when the key was absent before this run. The flags
@@ -266,7 +277,7 @@ def load_seed_fixture(wh: Warehouse, load_id: str = "seed") -> DataFrame:
     seeds = seed_tables(wh.spark)
     keys = {"app_users": "user_id", "app_events": "event_id", "app_orders": "order_id"}
     times = {"app_users": "created_at", "app_events": "ts", "app_orders": "ts"}
-    flags = []
+    flags, load = [], new_load_id()
     for table, df in seeds.items():
         key = keys[table]
         stored = wh.table(table).select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
@@ -274,7 +285,8 @@ def load_seed_fixture(wh: Warehouse, load_id: str = "seed") -> DataFrame:
         flagged = _checkpoint(flagged)
         flags.append(flagged.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.col("_appended").alias("appended")))
         new = flagged.where(F.col("_appended")).drop("_appended")
-        wh.append(table, new, load_id, time_col=times[table])
+        wh.append(table, new, load, time_col=times[table])
+    wh.confirm(load)
     return reduce(DataFrame.unionByName, flags)
 
 

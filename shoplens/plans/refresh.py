@@ -209,9 +209,8 @@ def nightly_refresh(
 ) -> DataFrame:
     """Loads the day's batches, rebuilds the model tables and stores the checks.
 
-    Every step is replayable: loads rewrite their own partitions and model
-    tables are replaced whole, so a rerun after a stop finishes the job as if
-    it had run once.
+    A rerun after a stop finishes the job as if it had run once: finished loads
+    add nothing again, and model tables are replaced whole.
     """
     ingest_signups(wh, signups)
     ingest_event_batch(wh, events_batch)
@@ -241,7 +240,9 @@ def nightly_refresh(
     return reduce(DataFrame.unionByName, counts)
 
 
-def nightly_refresh_job(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+def nightly_refresh_job(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, as_of=AS_OF_DEFAULT
+) -> DataFrame:
     wh = Warehouse(spark, warehouse_root or new_run_folder(spark, "nightly"), base=folder)
     return nightly_refresh(
         spark,
@@ -249,6 +250,7 @@ def nightly_refresh_job(spark: SparkSession, folder: str, warehouse_root: str |
         read_table(spark, folder, "signup_batch"),
         read_table(spark, folder, "event_batch"),
         read_table(spark, folder, "order_feed"),
+        as_of,
     )
 
 
@@ -270,20 +272,3 @@ def _refresh_sql():
 
 INCREMENTAL_DAILY_KPIS_SQL, UPSERT_SESSIONS_SQL = _refresh_sql()
 
-
-def _views_sql() -> str:
-    from shoplens.operators import funnel, kpis, retention, sessions
-
-    parts = {
-        "v_daily_kpis": kpis.DAILY_KPIS_SQL,
-        "v_daily_funnel": funnel.DAILY_FUNNEL_SQL,
-        "v_retention_d1": retention.RETENTION_D1_SQL,
-        "v_retention_d7": retention.RETENTION_D7_SQL,
-        "v_retention_summary": retention.RETENTION_SUMMARY_SQL,
-        "v_sessions": sessions.SESSIONS_SQL,
-        "v_session_conversion": sessions.SESSION_CONVERSION_SQL,
-    }
-    return "\nUNION ALL ".join(f"SELECT '{n}' AS view_name, COUNT(*) AS row_count FROM ({q}) x" for n, q in parts.items())
-
-
-REGISTER_MODEL_VIEWS_SQL = _views_sql()

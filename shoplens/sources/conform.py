@@ -46,8 +46,7 @@ def read_timestamp(c: str) -> Column:
 def read_amount(c: str) -> Column:
     """A plain decimal rounded half away from zero to cents that fits DECIMAL(10,2), else NULL."""
     t = _trimmed(c)
-    wide = t.try_cast("decimal(38,10)")
-    return F.when(t.rlike(AMOUNT_TEXT), F.round(wide, 2).try_cast("decimal(10,2)"))
+    return F.when(t.rlike(AMOUNT_TEXT), t.try_cast("decimal(10,2)"))
 
 
 def conform_order_feed(feed: DataFrame) -> DataFrame:

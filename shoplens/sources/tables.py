@@ -25,18 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id.
+    """One row per event_id: redelivered copies are equal in every column.
 
-    Redelivered copies are equal in every column, so any copy may be kept.
-    ``dropDuplicates`` on the key plans a partial aggregate before the
-    shuffle, so copies that share a file are removed map-side.
+    ``distinct`` is a hash aggregate that combines before the shuffle.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id; copies are equal in every column."""
-    return orders.dropDuplicates(["order_id"])
+    return orders.distinct()
 
 
 @dataclass(frozen=True)

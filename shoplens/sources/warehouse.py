@@ -5,12 +5,11 @@ optionally on top of a read-only snapshot folder (``base``) holding
 ``<table>.parquet`` datasets. Reading a table gives the snapshot rows plus
 every appended load.
 
-Appends are idempotent. Each load writes under its own ``load_id``
-partition, with dynamic partition overwrite: rerunning a load, after success
-or after a stop part-way, rewrites exactly that load's partitions and leaves
-other loads alone. Callers find the rows to add against the stored table
-*without* the current load (``table(name, excluding_load=...)``), so the
-rerun recomputes the same rows instead of seeing a half-written copy.
+Every run of a load writes under a ``load_id`` of its own and is confirmed by
+one marker once all its tables are complete. Readers ignore rows of loads
+without a marker, so a load that stopped half-way leaves no trace in results
+and is simply run again. Callers find the rows to add against the whole stored
+table, all earlier loads included, so a batch applied twice adds nothing.
 """
 
 from __future__ import annotations
@@ -41,6 +40,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/shoplens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_load_id() -> str:
+    """A name for one run of a load."""
+    return uuid.uuid4().hex
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,19 +65,30 @@ class Warehouse:
         fields = list(schemas.TABLES[name].fields) + EXTRA_COLUMNS.get(name, [])
         return T.StructType(fields)
 
-    def appended(self, name: str, excluding_load: str | None = None) -> DataFrame | None:
-        """Rows appended by loads, or None when nothing was appended yet."""
+    def confirm(self, load_id: str) -> None:
+        """Makes the rows of a finished load part of the stored tables."""
+        self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(self.path("loads"))
+
+    def confirmed(self) -> list[str]:
+        """The finished loads: one short name per run."""
+        if not _exists(self.spark, self.path("loads")):
+            return []
+        return [r.load_id for r in self.spark.read.schema("load_id string").parquet(self.path("loads")).distinct().collect()]
+
+    def _written(self, name: str, load_ids: list[str]) -> DataFrame | None:
         path = self.path(name)
-        if not _exists(self.spark, path):
+        if not load_ids or not _exists(self.spark, path):
             return None
         schema = self._schema(name)
         full = T.StructType(schema.fields + [T.StructField("load_id", T.StringType()), T.StructField("day", T.DateType())])
-        df = self.spark.read.schema(full).parquet(path)
-        if excluding_load is not None:
-            df = df.where(F.col("load_id") != F.lit(excluding_load))
+        df = self.spark.read.schema(full).parquet(path).where(F.col("load_id").isin(load_ids))
         return df.select(*[f.name for f in schema.fields])
 
-    def table(self, name: str, excluding_load: str | None = None) -> DataFrame:
+    def appended(self, name: str) -> DataFrame | None:
+        """Rows appended by finished loads, or None when nothing was appended yet."""
+        return self._written(name, self.confirmed())
+
+    def table(self, name: str) -> DataFrame:
         """The stored table: snapshot rows plus appended rows (copies kept)."""
         schema = self._schema(name)
         parts = []
@@ -83,7 +98,7 @@ class Warehouse:
                 if f.name not in snap.columns:
                     snap = snap.withColumn(f.name, F.lit(None).cast(f.dataType))
             parts.append(snap.select(*[f.name for f in schema.fields]))
-        app = self.appended(name, excluding_load)
+        app = self.appended(name)
         if app is not None:
             parts.append(app)
         if not parts:
@@ -94,8 +109,8 @@ class Warehouse:
         return out
 
     def append(self, name: str, rows: DataFrame, load_id: str, time_col: str | None = "ts") -> None:
-        """Writes ``rows`` as load ``load_id`` of table ``name``, replacing any
-        earlier attempt of the same load. Partitioned by load and by the date of
+        """Writes ``rows`` as load ``load_id`` of table ``name``; ``confirm`` makes
+        them visible. Partitioned by load and by the date of
         ``time_col``; within a date, rows are laid out by user and time."""
         schema = self._schema(name)
         cols = [f.name for f in schema.fields]
@@ -119,18 +134,8 @@ class Warehouse:
 
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows that load ``load_id`` wrote to table ``name``."""
-        schema = self._schema(name)
-        app = self.appended(name)
-        if app is None:
-            return self.spark.createDataFrame([], schema)
-        path = self.path(name)
-        full = T.StructType(schema.fields + [T.StructField("load_id", T.StringType()), T.StructField("day", T.DateType())])
-        return (
-            self.spark.read.schema(full)
-            .parquet(path)
-            .where(F.col("load_id") == F.lit(load_id))
-            .select(*[f.name for f in schema.fields])
-        )
+        rows = self._written(name, [load_id])
+        return self.spark.createDataFrame([], self._schema(name)) if rows is None else rows
 
     def write_result(self, name: str, df: DataFrame) -> DataFrame:
         """Replaces a derived table with ``df`` and returns it read back."""

@@ -82,7 +82,8 @@ def _append_new_ids(path: str, key: str, partition_time: str = "ts"):
         batch = df.dropDuplicates([key]).withColumn("day", F.to_date(partition_time))
         if _exists(spark, path):
             days = F.broadcast(batch.select("day").distinct())
-            stored = spark.read.parquet(path).join(days, "day", "left_semi").select(key)
+            # The declared schema also reads a target that holds no rows yet.
+            stored = spark.read.schema(batch.schema).parquet(path).join(days, "day", "left_semi").select(key)
             batch = batch.join(stored, key, "left_anti")
         # Range partitioning on (day, key) writes a few files per date rather
         # than one per date from every task.
@@ -163,7 +164,7 @@ def stream_sessions(events: DataFrame, table: str, seen: str, checkpoint: str) -
         batch = kept_events(df).dropDuplicates(["event_id"]).withColumn("day", F.to_date("ts"))
         if _exists(spark, seen):
             days = F.broadcast(batch.select("day").distinct())
-            old = spark.read.parquet(seen).join(days, "day", "left_semi").select("event_id")
+            old = spark.read.schema("event_id bigint, day date").parquet(seen).join(days, "day", "left_semi").select("event_id")
             batch = batch.join(old, "event_id", "left_anti")
         batch = batch.checkpoint(eager=True)
         if not _exists(spark, table):

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import pages, retention
 from shoplens.operators import sessions as sess
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import distinct_events, read_table
 
 
-@pytest.mark.parametrize("broadcast_nodes", [1_000, 0])
-def test_page_rank_matches_dense_solution(spark, broadcast_nodes):
+def test_page_rank_matches_dense_solution(spark):
     # A small made-up graph with a page without outgoing edges ("d").
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("c", "d", 3.0), ("b", "a", 1.0)]
     df = spark.createDataFrame(edges, "src string, dst string, w double")
-    got = {r.page: r.rank for r in pages.page_rank(df, broadcast_nodes=broadcast_nodes).collect()}
+    got = {r.page: r.rank for r in pages.page_rank(df).collect()}
     names = sorted({s for s, _, _ in edges} | {d for _, d, _ in edges})
     idx = {n: i for i, n in enumerate(names)}
     n = len(names)
@@ -37,14 +36,13 @@ def test_page_rank_matches_dense_solution(spark, broadcast_nodes):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [1_000, 0])
-def test_reach_probability_matches_linear_solve(spark, broadcast_nodes):
+def test_reach_probability_matches_linear_solve(spark):
     # Made-up moves: per page, moves to others; the rest of its visits end the session.
     moves = [("a", "b", 3.0), ("b", "a", 2.0), ("b", "/checkout", 1.0), ("a", "c", 1.0), ("c", "c", 1.0), ("/checkout", "a", 1.0)]
     visits = [("a", 6.0), ("b", 4.0), ("c", 3.0), ("/checkout", 2.0), ("e", 1.0)]
     mdf = spark.createDataFrame(moves, "from_page string, to_page string, moves double")
     vdf = spark.createDataFrame(visits, "page string, out double")
-    got = {r.page: r.h for r in pages.reach_probability(mdf, vdf, "/checkout", broadcast_nodes=broadcast_nodes).collect()}
+    got = {r.page: r.h for r in pages.reach_probability(mdf, vdf, "/checkout").collect()}
     names = ["a", "b", "c", "e"]
     idx = {n: i for i, n in enumerate(names)}
     out = dict(visits)
@@ -74,12 +72,21 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     sc = sess.session_conversion(events)
     plan = _plan(sc)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    # One full scan for the events, and one of two columns that finds heavy buckets.
-    assert plan.count("FileScan parquet") == 2
-    assert "ReadSchema: struct<user_id:bigint,ts:timestamp_ntz>" in plan
+    assert plan.count("FileScan parquet") == 1
     summary = _plan(retention.retention_summary(users, events))
     assert "Expand" not in summary
     future = events.where(F.col("ts") > F.lit("2024-03-31 12:05:00").cast("timestamp_ntz")).select("event_id")
     fp = _plan(future)
     assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts," in fp
     assert "ReadSchema: struct<event_id:bigint,ts:timestamp_ntz>" in fp
+
+
+def test_copies_are_removed_by_hash_aggregation(spark, data_root):
+    plan = _plan(distinct_events(read_table(spark, os.path.join(data_root, "sf0.001"), "app_events")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_unsettled_iteration_is_an_error(spark):
+    df = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError):
+        pages.page_rank(df, max_iter=4)

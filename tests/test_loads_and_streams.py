@@ -36,6 +36,7 @@ def test_order_feed_typing(spark):
         (5, "5", "7", "2024-03-30 08:05:06", "-0.005", "f"),
         (6, "6", "7", "", "123456789.99", "f"),
         (7, "7", "7", "2024-03-30 08:05:06", "NaN", "f"),
+        (8, "8", "7", "2024-03-30 08:05:06", "19.994999999999997", "f"),
     ]
     df = spark.createDataFrame(lines, schemas.ORDER_FEED)
     rows = {r.line_no: r for r in conform_order_feed(df).collect()}
@@ -47,6 +48,7 @@ def test_order_feed_typing(spark):
     assert rows[5].amount == Decimal("-0.01") and rows[5].bad_fields == []
     assert rows[6].bad_fields == ["ts", "amount"]
     assert rows[7].bad_fields == ["amount"]
+    assert rows[8].amount == Decimal("19.99")
 
 
 def test_event_batch_replay_and_restart(spark, small):
@@ -57,10 +59,12 @@ def test_event_batch_replay_and_restart(spark, small):
     again = load.ingest_event_batch(wh, batch).count()
     stored = wh.table("app_events").count()
     base = read_table(spark, small, "app_events").count()
-    assert first == again and stored == base + first
-    # Appending the same batch under another load name adds nothing either.
-    assert load.ingest_event_batch(wh, batch, load_id="event_batch-retry").count() == 0
+    assert first > 0 and again == 0 and stored == base + first
+    # A load that stops before it is confirmed stays invisible.
+    late = batch.withColumn("event_id", F.col("event_id") + 10**15)
+    load.ingest_event_batch(wh, late, load_id="stopped")
     assert wh.table("app_events").count() == stored
+    assert load.ingest_event_batch(wh, late).count() > 0
     quarantined = wh.table("quarantine_event_batch").select("reason").distinct().collect()
     assert {r.reason for r in quarantined} <= set(load.EVENT_REJECTIONS)
 
@@ -76,10 +80,25 @@ def test_signups_get_consecutive_ids_once(spark, small):
     firsts = load.first_per_key(batch, "signup_key", ["received_at"]).where("created_at is not null")
     order = [r.signup_key for r in firsts.orderBy("received_at", "signup_key").collect()]
     assert keys == order
-    assert load.ingest_signups(wh, batch).count() == len(users)
+    assert load.ingest_signups(wh, batch).count() == 0
     assert wh.table("app_users").count() == read_table(spark, small, "app_users").count() + len(users)
 
 
+def test_second_batch_keeps_the_first(spark, small):
+    wh = Warehouse(spark, new_run_folder(spark, "test-two"), base=small)
+    batch = read_table(spark, small, "signup_batch")
+    halves = [batch.where(F.crc32(F.col("signup_key").cast("binary")) % 2 == i) for i in (0, 1)]
+    ids = [{r.signup_key: r.user_id for r in load.ingest_signups(wh, half).collect()} for half in halves]
+    assert ids[0] and ids[1] and min(ids[1].values()) == max(ids[0].values()) + 1
+    assert load.ingest_signups(wh, halves[0]).count() == 0
+    stored = {r.signup_key: r.user_id for r in wh.appended("app_users").collect()}
+    assert stored == ids[0] | ids[1] and len(set(stored.values())) == len(stored)
+
+    events = read_table(spark, small, "event_batch")
+    counts = [load.ingest_event_batch(wh, events.where(F.col("event_id") % 2 == i)).count() for i in (0, 1)]
+    assert all(counts) and wh.appended("app_events").count() == sum(counts)
+
+
 def test_all_or_nothing_writes_nothing_on_violations(spark, small):
     wh = Warehouse(spark, new_run_folder(spark, "test-all"), base=small)
     eb, sb, of = (read_table(spark, small, n) for n in ("event_batch", "signup_batch", "order_feed"))
@@ -178,3 +197,19 @@ def test_write_events_partitioned_layout(spark, small):
     for f in files:
         rows = [(r.user_id, r.ts) for r in spark.read.parquet(f).select("user_id", "ts").collect()]
         assert rows == sorted(rows, key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
+
+
+def test_streams_survive_a_first_file_without_results(spark, small, tmp_path):
+    # Two arrival files; the first holds nothing to alert on, to set aside or to keep in a session.
+    at = dt.datetime(2024, 3, 1, 10)
+    late, early = at + dt.timedelta(hours=1), at - dt.timedelta(hours=1)
+    first = spark.createDataFrame([(1, 1, at, "page_view", "web", "/p", late)], schemas.EVENTS)
+    second = spark.createDataFrame([(2, 1, at, "page_view", "web", "/p", early), (3, None, at, "page_view", "web", "/p", late)], schemas.EVENTS)
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(source)
+        events = spark.readStream.schema(schemas.EVENTS).parquet(source)
+        stream.stream_clock_skew_alerts(events, f"{out}/alerts", f"{out}/c1")
+        stream.stream_ingest_events(events, f"{out}/events", f"{out}/aside", f"{out}/c2")
+    assert [r.event_id for r in spark.read.parquet(f"{out}/alerts").collect()] == [2]
+    assert [r.event_id for r in spark.read.parquet(f"{out}/aside").collect()] == [3]

@@ -48,13 +48,37 @@ def test_churn_model_matches_the_best_single_rule_on_held_out_users(spark, data_
     assert model_auc >= rule_auc - 0.005
 
 
-def test_propensity_model_ranks_held_out_buyers_first(sf01):
+def test_propensity_model_is_no_worse_than_its_best_rule(sf01):
+    """First-day behaviour says little about later orders in these tables, so the model meets a simple rule."""
     f = P.propensity_features(sf01.users, sf01.events, sf01.orders, AS_OF).cache()
     model = P.fit_propensity_model(f.where(~_held_out()))
     scored = model.transform(f.where(_held_out())).select(
-        "label", P.vector_to_array(F.col("probability"))[1].alias("p")
+        "label", "events_d0", P.vector_to_array(F.col("probability"))[1].alias("p")
     )
-    assert P.auc(scored, "label", "p") > 0.75
+    rule = scored.select("label", (F.col("events_d0") > 0).cast("double").alias("r"))
+    assert P.auc(scored, "label", "p") >= P.auc(rule, "label", "r") - 0.005
+
+
+def test_propensity_finds_a_planted_signal_and_ignores_day_0_orders(spark):
+    # Made-up users: half put something in the cart on day 0 and buy on day 3; all of them also buy on day 0.
+    signup = dt.datetime(2024, 1, 1, 9)
+    users = spark.createDataFrame([(i, signup, "organic") for i in range(80)], "user_id long, created_at timestamp_ntz, acquisition_channel string")
+    ev = [(i, i, signup, "add_to_cart" if i % 2 else "view_product") for i in range(80)]
+    events = spark.createDataFrame(ev, "event_id long, user_id long, ts timestamp_ntz, event_name string")
+    bought = [(i, i, signup, 10.0) for i in range(80)] + [(100 + i, i, signup + dt.timedelta(days=3), 10.0) for i in range(1, 80, 2)]
+    orders = spark.createDataFrame(bought, "order_id long, user_id long, ts timestamp_ntz, amount double")
+    got = P.purchase_propensity(users, events, orders, AS_OF)
+    assert got.agg(F.sum("purchased_7d")).first()[0] == 40
+    assert P.auc(got, "purchased_7d", "propensity") > 0.95
+
+
+def test_some_users_are_predicted_active(sf01):
+    c = P.churn_prediction_d7(sf01.users, sf01.events, AS_OF).where(F.col("active_d7").isNotNull())
+    hits, predicted, active, n = c.agg(
+        F.sum(F.col("predicted_active_d7") * F.col("active_d7")), F.sum("predicted_active_d7"), F.sum("active_d7"), F.count("*")
+    ).first()
+    assert 0 < predicted < n
+    assert hits / predicted > active / n
 
 
 def test_labels_only_where_the_outcome_is_over(sf01):

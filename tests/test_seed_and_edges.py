@@ -256,14 +256,10 @@ def test_heavy_copies_and_heavy_user(spark):
     assert sessions.sessionize(e).count() == 1 + 432 + 2
 
 
-def test_split_heavy_buckets_give_the_same_sessions(spark, data_root):
-    import os
-
-    from shoplens.sources.tables import read_table
-
-    events = read_table(spark, os.path.join(data_root, "sf0.001"), "app_events")
-    plain = sessions.SessionBuild(events)
-    split = sessions.SessionBuild(events, heavy_bucket_rows=3)
-    for a, b in ((plain.session_conversion(), split.session_conversion()), (plain.events(), split.events())):
-        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert split.merged.select("bucket").distinct().count() > plain.merged.select("bucket").distinct().count()
+def test_one_heavy_user_in_one_hour(spark):
+    # Made-up load: one user with an event every second for an hour, twice as busy at its start.
+    start = dt.datetime(2024, 3, 1, 10)
+    rows = [(i, 1, start + dt.timedelta(seconds=i % 3600), "page_view") for i in range(5400)]
+    rows += [(9000, 1, start + dt.timedelta(seconds=3599 + 1800), "purchase"), (9001, 1, start + dt.timedelta(seconds=3599 + 3601), "page_view")]
+    got = sessions.session_conversion(events_df(spark, rows)).orderBy("session_id").collect()
+    assert [(r.events_in_session, r.converted_in_session) for r in got] == [(5401, 1), (1, 0)]
