@@ -143,8 +143,12 @@ def group_limits(texts: DataFrame) -> DataFrame:
     The sketches of the groups merge into the sketch over all texts. Texts
     that fail the base rules shape no limit.
     """
-    usable = texts.filter(~base_failed(F.col("measures")))
-    rates = usable.select("lang", "source", *(r.alias(k) for k, r in _rates(F.col("measures")).items()))
+    usable = let(
+        F.col("measures"),
+        lambda m: F.when(~base_failed(m), F.struct(*(r.alias(k) for k, r in _rates(m).items()))),
+    )
+    rates = texts.select("lang", "source", F.explode_outer(F.array(usable)).alias("rates"))
+    rates = rates.filter("rates IS NOT NULL").select("lang", "source", "rates.*")
     sketches = saved(
         rates.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(k, F.lit(SKETCH_SIZE)).alias(k) for k in MARGINS))
     )
@@ -162,21 +166,31 @@ def group_limits(texts: DataFrame) -> DataFrame:
     return sketches.select("lang", "source", *limits)
 
 
+def _outliers(m: Column) -> Column:
+    """Names of the measures beyond the ``limits`` beside them."""
+    rates = _rates(m)
+    found = [F.when(rate > F.col(f"limits.{name}_max"), name) for name, rate in rates.items()]
+    found.append(F.when(rates["word_length"] < F.col("limits.word_length_min"), "word_length"))
+    return F.array_compact(F.array(*found))
+
+
+def _with_limits(texts: DataFrame, limits: DataFrame) -> DataFrame:
+    """The texts with the ``limits`` of their group; none if it has no limits."""
+    own = limits.select(F.struct(*limits.columns).alias("limits"))
+    same_group = texts["lang"].eqNullSafe(F.col("limits.lang")) & texts["source"].eqNullSafe(F.col("limits.source"))
+    return texts.join(own, same_group, "left")
+
+
 def judged(texts: DataFrame, limits: DataFrame) -> DataFrame:
     """Measured texts with ``base_failed``, ``outlier_in`` and ``kept``.
 
     ``outlier_in`` names the measures beyond their limits. A text of a group
     without limits is judged by the base rules alone.
     """
-    rates = _rates(F.col("measures"))
-    found = [F.when(rate > F.col(f"limits.{name}_max"), name) for name, rate in rates.items()]
-    found.append(F.when(rates["word_length"] < F.col("limits.word_length_min"), "word_length"))
-    own = limits.select(F.struct(*limits.columns).alias("limits"))
-    same_group = texts["lang"].eqNullSafe(F.col("limits.lang")) & texts["source"].eqNullSafe(F.col("limits.source"))
     return (
-        texts.join(own, same_group, "left")
+        _with_limits(texts, limits)
         .withColumn("base_failed", base_failed(F.col("measures")))
-        .withColumn("outlier_in", F.array_compact(F.array(*found)))
+        .withColumn("outlier_in", _outliers(F.col("measures")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outlier_in") == 0))
         .drop("limits")
     )
@@ -206,4 +220,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang", "source")
     limits = sized(group_limits(measured(texts.select("text", "lang", "source"))))
-    return judged(measured(texts), limits).filter("kept").select("doc.*")
+    # Measured inside one expression: a filter on a column would repeat the work for each use of it.
+    good = let(measures(F.col("text")), lambda m: ~base_failed(m) & (F.size(_outliers(m)) == 0))
+    return _with_limits(texts, limits).filter(good).select("doc.*")
