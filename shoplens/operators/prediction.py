@@ -27,7 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -37,25 +37,11 @@ from shoplens.functions.expressions import MONEY_TYPE, day_of, resolve_as_of
 from shoplens.operators import sessions as sess
 from shoplens.sources.tables import distinct_orders
 
-# Acquisition channels of app_users; anything else (NULL, unknown) is 'other'.
-CHANNELS = ("paid_social", "search_ads", "affiliate", "referral", "organic", "email")
-
 VIEW, CART, BUY = "view_product", "add_to_cart", "purchase"
 
 SEED = 17
 
 
-def clean_channel(col: str = "acquisition_channel") -> Column:
-    """The channel trimmed and lower-cased; values outside the vocabulary become 'other'."""
-    c = F.lower(F.trim(F.col(col)))
-    return F.when(c.isin(*CHANNELS), c).otherwise(F.lit("other"))
-
-
-def _channel_indicators() -> list[Column]:
-    # One 0/1 column per known channel; 'other' is the all-zero base level.
-    return [(F.col("channel") == F.lit(c)).cast("double").alias(f"ch_{c}") for c in CHANNELS]
-
-
 def user_days(events: DataFrame) -> DataFrame:
     """One row per (user_id, day): events and funnel-step events that day.
 
@@ -79,7 +65,7 @@ def _signups(users: DataFrame) -> DataFrame:
     # the counts joined to it.
     return (
         users.where(F.col("created_at").isNotNull())
-        .select("user_id", day_of("created_at").alias("signup_day"), clean_channel().alias("channel"))
+        .select("user_id", day_of("created_at").alias("signup_day"), F.col("acquisition_channel").alias("channel"))
         .distinct()
     )
 
@@ -100,8 +86,11 @@ def _by_offset(users: DataFrame, events: DataFrame, offsets: tuple[int, ...]) ->
 
 
 def _logistic(features: list[str]) -> Pipeline:
+    # Channels are learnt from the training rows; a missing or unseen one is a category of its own.
     return Pipeline(
         stages=[
+            StringIndexer(inputCol="channel", outputCol="channel_index", handleInvalid="keep"),
+            OneHotEncoder(inputCol="channel_index", outputCol="channel_vector", dropLast=False),
             VectorAssembler(inputCols=features, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
@@ -138,12 +127,11 @@ def churn_features(users: DataFrame, events: DataFrame, as_of: dt.datetime | str
         active_d7.alias("active_d7"),
         active_d7.cast("double").alias("label"),
         *_log_counts(CHURN_COUNTS),
-        *_channel_indicators(),
     )
 
 
 def _model_inputs(counts: list[str], extra: list[str] = ()) -> list[str]:
-    return [f"x_{c}" for c in counts] + list(extra) + [f"ch_{c}" for c in CHANNELS]
+    return [f"x_{c}" for c in counts] + list(extra) + ["channel_vector"]
 
 
 def fit_churn_model(features: DataFrame) -> PipelineModel:
@@ -220,7 +208,6 @@ def propensity_features(
         bought.alias("purchased_7d"),
         bought.cast("double").alias("label"),
         *_log_counts(PROPENSITY_COUNTS),
-        *_channel_indicators(),
     )
 
 
@@ -288,7 +275,7 @@ def segment_features(users: DataFrame, events: DataFrame, orders: DataFrame) ->
             F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
         )
     )
-    u = users.select("user_id", clean_channel().alias("acquisition_channel"))
+    u = users.select("user_id", "acquisition_channel")
     j = u.join(st, "user_id", "left").join(ud, "user_id", "left").join(o, "user_id", "left")
     return j.fillna(0, subset=SEGMENT_COUNTS + SEGMENT_FLAGS)
 

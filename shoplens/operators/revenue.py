@@ -13,11 +13,27 @@ from shoplens.operators.sessions import SessionBuild, bucket_day
 from shoplens.sources.tables import distinct_events, distinct_orders
 
 
+# Tasks over which one buyer's orders are dealt.
+ORDER_PARTS = 8
+
+
+def _orders_since_signup(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders at or after their buyer's signup, with the columns of ``users``.
+
+    A buyer's orders are dealt over ``ORDER_PARTS`` parts by their id and meet a
+    copy of the user row in each, so a heavy buyer does not fill one task. Sums
+    per user combine within the parts before they are shuffled.
+    """
+    u = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ORDER_PARTS - 1))))
+    o = orders.withColumn("_part", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_PARTS)).cast("int"))
+    return o.join(u, ["user_id", "_part"]).where(F.col("ts") >= F.col("created_at")).drop("_part")
+
+
 def cohort_revenue(users: DataFrame, orders: DataFrame, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Revenue of each signup-date cohort within N x 24 hours of each user's signup."""
     u = users.where(F.col("created_at").isNotNull()).select("user_id", "created_at")
-    o = distinct_orders(orders).where(F.col("amount").isNotNull()).select("user_id", "ts", "amount")
-    j = o.join(u, "user_id").where(F.col("ts") >= F.col("created_at"))
+    o = distinct_orders(orders).where(F.col("amount").isNotNull()).select("order_id", "user_id", "ts", "amount")
+    j = _orders_since_signup(u, o)
     per_user = j.groupBy("user_id").agg(
         *[
             F.sum(F.when(F.col("ts") < F.col("created_at") + F.lit(dt.timedelta(days=n)), F.col("amount"))).alias(
@@ -43,7 +59,7 @@ def first_purchase_latency(users: DataFrame, orders: DataFrame) -> DataFrame:
     """For each user who ordered at or after signup: first order time and latency."""
     u = users.where(F.col("created_at").isNotNull()).select("user_id", "acquisition_channel", "created_at")
     o = distinct_orders(orders).select("order_id", "user_id", "ts")
-    j = o.join(u, "user_id").where(F.col("ts") >= F.col("created_at"))
+    j = _orders_since_signup(u, o)
     g = j.groupBy("user_id", "acquisition_channel", "created_at").agg(
         F.min("ts").alias("first_order_ts"), F.count(F.lit(1)).alias("orders_total")
     )

@@ -107,10 +107,29 @@ def test_features_count_each_event_once_and_use_calendar_days(spark):
     events = spark.createDataFrame(ev, "event_id long, user_id long, ts timestamp_ntz, event_name string")
     f = {r.user_id: r for r in P.churn_features(users, events, AS_OF).collect()}
     assert (f[1].events_d0, f[1].views_d0, f[1].events_d1, f[1].carts_d1, f[1].active_d7) == (1, 1, 1, 1, 1)
-    assert f[1].channel == "paid_social" and f[2].channel == "other"
+    assert f[1].channel == "Paid_Social " and f[2].channel is None
     assert (f[2].events_d0, f[2].active_d1, f[2].active_d7) == (0, 0, 0)
 
 
+def test_channels_are_learnt_from_the_table_and_returned_as_stored(spark):
+    # Made-up users: only those of one new channel buy on the day after signup.
+    signup = dt.datetime(2024, 1, 1, 9)
+    users = spark.createDataFrame(
+        [(i, signup, ("spring_fair", "organic", None)[i % 3]) for i in range(90)],
+        "user_id long, created_at timestamp_ntz, acquisition_channel string",
+    )
+    events = spark.createDataFrame([], "event_id long, user_id long, ts timestamp_ntz, event_name string")
+    orders = users.where("acquisition_channel = 'spring_fair'").select(
+        F.col("user_id").alias("order_id"),
+        "user_id",
+        F.lit(dt.datetime(2024, 1, 2, 9)).cast("timestamp_ntz").alias("ts"),
+        F.lit(5).cast("decimal(10,2)").alias("amount"),
+    )
+    rows = P.purchase_propensity(users, events, orders, AS_OF).collect()
+    assert {r.acquisition_channel for r in rows} == {"spring_fair", "organic", None}
+    assert all((r.propensity > 0.5) == (r.acquisition_channel == "spring_fair") for r in rows)
+
+
 def test_segments_separate_planted_groups(spark):
     # Made-up users: 40 heavy buyers and 40 single-visit browsers.
     users = spark.createDataFrame(

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import money_mean, ratio
-from shoplens.operators import activity, conversion, funnel, kpis, quality, retention, sessions
+from shoplens.operators import activity, conversion, funnel, kpis, quality, retention, revenue, sessions
 from shoplens.plans.load import insert_if_absent, seed_tables
 from shoplens.sources import schemas
 
@@ -263,3 +263,19 @@ def test_one_heavy_user_in_one_hour(spark):
     rows += [(9000, 1, start + dt.timedelta(seconds=3599 + 1800), "purchase"), (9001, 1, start + dt.timedelta(seconds=3599 + 3601), "page_view")]
     got = sessions.session_conversion(events_df(spark, rows)).orderBy("session_id").collect()
     assert [(r.events_in_session, r.converted_in_session) for r in got] == [(5401, 1), (1, 0)]
+
+
+def test_revenue_of_a_heavy_buyer_is_whole(spark):
+    signup = dt.datetime(2024, 1, 1, 9)
+    users = spark.createDataFrame(
+        [(1, signup, "organic"), (2, signup, None)], "user_id long, created_at timestamp_ntz, acquisition_channel string"
+    )
+    # One order before signup, then 2,000 of user 1 a minute apart.
+    times = [(0, 1, signup - dt.timedelta(minutes=1))] + [(i, 1, signup + dt.timedelta(minutes=i)) for i in range(1, 2001)]
+    orders = spark.createDataFrame(times, "order_id long, user_id long, ts timestamp_ntz").withColumn(
+        "amount", F.lit(2).cast("decimal(10,2)")
+    )
+    (cohort,) = revenue.cohort_revenue(users, orders).collect()
+    assert (cohort.cohort_size, float(cohort.revenue_d7), float(cohort.revenue_d30)) == (2, 4000.0, 4000.0)
+    (first,) = revenue.first_purchase_latency(users, orders).collect()
+    assert (first.user_id, first.orders_total, float(first.seconds_to_first_order)) == (1, 2000, 60.0)
