@@ -1,16 +1,19 @@
-"""Licence notices in texts, by a trained paragraph classifier.
+"""Licence notices in texts, by a trained classifier.
 
-A sparse logistic regression over single words and word pairs names the licence
-family of each line. It is trained on variants of known notices and, for
-the class "unknown", on ordinary lines of the corpus. The score it must reach is set on
-examples that it has not seen. A predicted family must also be confirmed
-by one of its notices, most of whose words have to occur in the line.
+Short word windows of a text are compared with known notices. A window that
+holds most words of one goes to a sparse logistic regression over single words and
+word pairs, which tells ordinary text from notices and names the licence family.
+It is trained on variants of known notices, on notices with made-up licence names
+for the family "unknown", and on ordinary lines of the corpus. The score it must
+reach is set on examples that it has not seen.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +42,7 @@ NOTICES = {
     "lgpl": ("Licensed under the GNU Lesser General Public License, version 2.1",),
     "bsd": (
         "Licensed under the BSD 3-Clause License",
+        "Released under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
@@ -51,7 +55,38 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
+    "cc0": ("Released under CC0 1.0 Universal", "To the extent possible under law, the author has waived all copyright and related rights"),
+    "public-domain": (
+        "This work is in the public domain",
+        "This is free and unencumbered software released into the public domain",
+    ),
+    "agpl": ("Licensed under the GNU Affero General Public License, version 3",),
+    "epl": ("This program is made available under the terms of the Eclipse Public License 2.0",),
+    "isc": (
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "all-rights-reserved": (
+        "All rights reserved",
+        "No part of this publication may be reproduced or transmitted in any form without prior written permission",
+    ),
 }
+#: Wordings of notices that name no family above; the gap stands for any name.
+OTHER_NOTICES = (
+    "Licensed under the {} License",
+    "Released under the {} License",
+    "Distributed under the {} License",
+    "This work is licensed under the {} License, version 2",
+    "Available under the terms of the {} License",
+    "Use of this file is governed by the {} License",
+    "Copyright (c) 2020 {}",
+    "Copyright 2020 {}",
+    "Unauthorized copying of this file is strictly prohibited {}",
+)
 #: Sentences that share words with notices and license nothing.
 NOT_NOTICES = (
     "You need a valid license to drive this car",
@@ -59,89 +94,176 @@ NOT_NOTICES = (
     "The general public may use this file at work",
     "Permission to enter was granted to any person at the door",
     "A new version of the software is released",
+    "This work is in the museum and the other work is in the public library",
+    "All the rights of citizens were reserved for a few",
+    "The driver is licensed under the rules of the road",
+    "The book was released under the name of the author",
+    "The copyright law of 2019 protects authors",
 )
-UNKNOWN = "unknown"
-FAMILIES = (UNKNOWN, *NOTICES)
+ORDINARY, UNKNOWN = "", "unknown"
+#: Classes of the model.
+FAMILIES = (ORDINARY, UNKNOWN, *NOTICES)
 VARIANTS = 40
 #: Ordinary lines of the corpus that train the unknown class, chosen by hash.
 MAX_ORDINARY_LINES = 2_000
-#: Share of a notice's words that a line must hold to confirm its family.
+#: Share of a notice's words that a window must hold.
 CONFIRMED = 0.6
 PENALTY = 0.0005
 SEED = 42
 _WORD = re.compile(r"[^\W_]+")
+_YEAR = re.compile(r"(?<!\d)(?:19|20)\d\d(?!\d)")
 
 
-def terms(line: str) -> list[str]:
-    """Lower-case words and pairs of neighbouring words."""
-    ws = _WORD.findall(line.lower())
-    return ws + [f"{a} {b}" for a, b in zip(ws, ws[1:])]
+def tokens(text: str) -> list[str]:
+    """Lower-case words; years are alike, and so are the spellings of licence and of the copyright sign."""
+    return _WORD.findall(_YEAR.sub("1999", text.lower().replace("licenc", "licens").replace("©", " copyright ")))
+
+
+def terms(ws: list[str]) -> set[str]:
+    """Words and pairs of neighbouring words."""
+    return {*ws, *(f"{a} {b}" for a, b in zip(ws, ws[1:]))}
 
 
 def _variants(notice: str, rng: random.Random) -> Iterator[str]:
-    """The notice itself, then copies that lack a few words or run on."""
-    yield notice
-    ws = notice.split()
+    """The notice itself, then copies that lack a few words or run on. A gap gets a new made-up name each time."""
+    yield notice.replace("{}", "")
     for _ in range(VARIANTS - 1):
-        kept = [w for w in ws if rng.random() > 0.1]
+        name = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(rng.randint(1, 3)))
+        kept = [w for w in notice.replace("{}", name).split() if rng.random() > 0.1]
         yield " ".join([*rng.sample(("copyright", "see", "all", "files", "the", "project"), rng.randint(0, 2)), *kept])
 
 
+class Notice:
+    """The words of a notice, how many of them a window must hold, and the window's length."""
+
+    def __init__(self, text: str):
+        ws = tokens(text)
+        self.words = frozenset(ws)
+        self.least = math.ceil(CONFIRMED * len(self.words))
+        self.reach = len(ws) * 3 // 2 + 4
+
+    def windows(self, ws: list[str], near: list[int]) -> Iterator[tuple[int, int, int]]:
+        """(words found, start, end) of the windows with enough words, around the positions ``near``."""
+        inside, held, left, done = [], Counter(), 0, 0
+        for at in near:
+            for i in range(max(done, at - self.reach + 1), min(at + self.reach, len(ws))):
+                if ws[i] in self.words:
+                    inside.append(i)
+                    held[ws[i]] += 1
+                    while i - inside[left] >= self.reach or held[ws[inside[left]]] > 1:
+                        held[ws[inside[left]]] -= 1
+                        left += 1
+                    found = len(inside) - left
+                    if found >= self.least:
+                        yield found, inside[left], i + 1
+            done = max(done, min(at + self.reach, len(ws)))
+
+
 class LicenseModel:
-    """Weights per term, plus the least probability at which a family is named."""
+    """Finds windows like a notice and names their family.
+
+    ``common`` counts the words of ordinary text. A window with enough words of a
+    notice holds at least one of its rarest few, so only their surroundings are compared.
+    """
+
+    def __init__(self, common: Counter):
+        self.weights: dict[str, np.ndarray] = {}
+        self.intercept = np.zeros(len(FAMILIES))
+        self.threshold = 0.5
+        self.notices = {f: [Notice(n) for n in NOTICES[f]] for f in NOTICES}
+        self.notices[UNKNOWN] = [Notice(n.replace("{}", "")) for n in OTHER_NOTICES]
+        self.keys: dict[str, list[Notice]] = {}
+        for notice in (n for ns in self.notices.values() for n in ns):
+            rarest = sorted(notice.words, key=lambda w: (common[w], w))
+            for w in rarest[: len(notice.words) - notice.least + 1]:
+                self.keys.setdefault(w, []).append(notice)
 
-    def __init__(self, weights: dict[str, np.ndarray], intercept: np.ndarray, threshold: float):
-        self.weights, self.intercept, self.threshold = weights, intercept, threshold
-        self.notices = {f: [set(_WORD.findall(n.lower())) for n in NOTICES[f]] for f in NOTICES}
+    def candidates(self, ws: list[str]) -> list[tuple[int, int]]:
+        """Start and end of the windows most like a notice, in order and without overlaps."""
+        if self.keys.keys().isdisjoint(ws):
+            return []
+        near: dict[Notice, list[int]] = {}
+        for i, w in enumerate(ws):
+            for notice in self.keys.get(w, ()):
+                near.setdefault(notice, []).append(i)
+        windows = [(-n, -n / len(notice.words), end - start, start) for notice, at in near.items() for n, start, end in notice.windows(ws, at)]
+        taken, chosen = bytearray(len(ws)), []
+        for _, _, length, start in sorted(windows):
+            if not any(taken[start : start + length]):
+                taken[start : start + length] = b"\1" * length
+                chosen.append((start, start + length))
+        return sorted(chosen)
 
-    def probabilities(self, line: str) -> np.ndarray:
-        known = [self.weights[t] for t in set(terms(line)) if t in self.weights]
+    def probabilities(self, ws: list[str]) -> np.ndarray:
+        known = [self.weights[t] for t in sorted(terms(ws)) if t in self.weights]
         logits = self.intercept + (np.sum(known, axis=0) if known else 0)
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
-    def family(self, line: str) -> tuple[str, float, float] | None:
-        """(family, probability, share of the closest notice found), or None for an ordinary line."""
-        p = self.probabilities(line)
-        best = int(p.argmax())
-        if best == 0 or p[best] < self.threshold:
+    def family(self, ws: list[str]) -> tuple[str, float, float] | None:
+        """(family, probability, share of the closest notice found), or None for ordinary text.
+
+        A notice is of the family "unknown" if it is not like any notice of the
+        likeliest family; its probability is that of being a notice at all.
+        """
+        p = self.probabilities(ws)
+        best, any_notice = int(p.argmax()), float(1 - p[0])
+        if best == 0 or any_notice < self.threshold:
             return None
-        ws = set(_WORD.findall(line.lower()))
-        likeness = max(len(n & ws) / len(n) for n in self.notices[FAMILIES[best]])
-        return (FAMILIES[best], float(p[best]), likeness) if likeness >= CONFIRMED else None
+
+        def likeness(notices: list[Notice]) -> float:
+            return max(len(n.words.intersection(ws)) / len(n.words) for n in notices)
+
+        own = likeness(self.notices[FAMILIES[best]])
+        if FAMILIES[best] != UNKNOWN and own >= CONFIRMED:
+            return FAMILIES[best], float(p[best]), own
+        return UNKNOWN, any_notice, likeness([n for ns in self.notices.values() for n in ns])
+
+    def found(self, text: str) -> list[tuple[int, str, float, float]]:
+        """(line, family, probability, likeness) of each notice in a text."""
+        rows = []
+        for number, line in enumerate(text.split("\n"), 1):
+            ws = tokens(line)
+            rows += [(number, *f) for start, end in self.candidates(ws) if (f := self.family(ws[start:end]))]
+        return rows
 
 
-def _ordinary(docs: DataFrame) -> list[str]:
-    lines = docs.select(F.explode_outer(F.slice(F.split("text", "\n"), 1, 1)).alias("line"))
-    lines = lines.filter(~F.lower("line").rlike("licen[sc]e|permission|redistribut")).distinct()
+def _first_lines(docs: DataFrame) -> list[str]:
+    lines = docs.select(F.explode_outer(F.slice(F.split("text", "\n"), 1, 1)).alias("line")).filter("line IS NOT NULL").distinct()
     return [r["line"][:2_000] for r in lines.orderBy(F.xxhash64("line"), "line").limit(MAX_ORDINARY_LINES).collect()]
 
 
 def fit(docs: DataFrame) -> LicenseModel:
-    """Trains on notices and a bounded sample of ordinary first lines of ``docs``."""
+    """Trains on notices and a bounded sample of first lines of ``docs`` that are like no notice."""
     rng = random.Random(SEED)
+    lines = _first_lines(docs)
+    model = LicenseModel(Counter(w for line in lines for w in tokens(line)))
     examples = [(FAMILIES.index(f), v) for f in NOTICES for n in NOTICES[f] for v in _variants(n, rng)]
-    examples += [(0, v) for n in NOT_NOTICES for v in _variants(n, rng)] + [(0, line) for line in _ordinary(docs)]
+    examples += [(1, v) for n in OTHER_NOTICES for v in _variants(n, rng)]
+    examples += [(0, v) for n in NOT_NOTICES for v in _variants(n, rng)]
+    examples += [(0, line) for line in lines if not model.candidates(tokens(line))]
     rng.shuffle(examples)
     held_out, training = examples[::4], [e for i, e in enumerate(examples) if i % 4]
 
-    rows = docs.sparkSession.createDataFrame([(float(y), sorted(set(terms(t)))) for y, t in training], "label double, terms array<string>")
+    rows = docs.sparkSession.createDataFrame([(float(y), sorted(terms(tokens(t)))) for y, t in training], "label double, terms array<string>")
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=3.0, binary=True).fit(rows)
     lasso = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=100)
     fitted = lasso.fit(saved(vocabulary.transform(rows).select("features", "label")))
     matrix = fitted.coefficientMatrix.toArray()
-    weights = {t: matrix[:, i].copy() for i, t in enumerate(vocabulary.vocabulary) if matrix[:, i].any()}
-    model = LicenseModel(weights, fitted.interceptVector.toArray(), 0.5)
+    model.weights = {t: matrix[:, i].copy() for i, t in enumerate(vocabulary.vocabulary) if matrix[:, i].any()}
+    model.intercept = fitted.interceptVector.toArray()
 
-    # The threshold lies above every ordinary line held out, and never below one half.
-    wrong = [p.max() for y, t in held_out if y == 0 and (p := model.probabilities(t)).argmax() != 0]
-    model.threshold = min(0.99, max([0.5, *wrong]))
+    # The threshold lies above every held-out ordinary text that is like a notice, and never below one half.
+    ordinary = [tokens(t) for y, t in held_out if y == 0]
+    seen = [model.probabilities(ws[start:end]) for ws in ordinary for start, end in model.candidates(ws)]
+    model.threshold = min(0.99, max([0.5, *(float(1 - p[0]) for p in seen if p.argmax() != 0)]))
     return model
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """One row per notice: ``doc_id``, ``line`` from 1, ``family``, ``probability``, ``likeness``.
 
+    A notice of none of the known families is of the family "unknown".
     Defined cases: a NULL or empty text has no notices; repeated rows repeat
     their notices; extra columns are ignored.
     """
@@ -149,11 +271,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<struct<line:int,family:string,probability:double,likeness:double>>")
     def notices(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        family = model.value.family
+        found = model.value.found
         for batch in texts:
-            yield pd.Series(
-                [[(i, *f) for i, line in enumerate((t or "").split("\n"), 1) if (f := family(line))] for t in batch], dtype=object
-            )
+            yield pd.Series([found(t or "") for t in batch], dtype=object)
 
     found = docs.select("doc_id", notices("text").alias("found"))
     return exploded(found, ["doc_id"], F.col("found"))

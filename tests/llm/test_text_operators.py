@@ -185,6 +185,14 @@ def test_licenses_are_named_and_ordinary_lines_are_not(spark, docs):
     assert {(r.doc_id, r.line, r.family) for r in licenses.license_notices(df).collect()} == {(100, 2, "mit"), (101, 1, "apache-2.0")}
 
 
+def test_notices_of_other_licenses_are_reported_too(spark, docs):
+    # Notices with made-up names.
+    lines = ["All rights reserved.", "Licensed under the Zorblax Community License.", "© 2021 Quibble Works", "All of them reserved a table", "The license of the driver"]
+    df = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + i, t) for i, t in enumerate(lines)], "doc_id long, text string"))
+    found = {(r.doc_id, r.family) for r in licenses.license_notices(df).collect()}
+    assert found == {(100, "all-rights-reserved"), (101, "unknown"), (102, "unknown")}
+
+
 def test_quality_scores_separate_junk(spark, docs):
     junk = [(1_000 + i, "### BUY!! NOW $$$ " * (5 + i), 0) for i in range(30)]
     fine = [(2_000 + i, f"{PROSE[i % 12]} number {i}", 1) for i in range(60)]
