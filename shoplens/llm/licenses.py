@@ -1,6 +1,7 @@
 """Licence notices in texts, by a trained classifier.
 
-Short word windows of a text are compared with known notices. A window that
+Short word windows of each paragraph, across its line breaks, are compared with
+known notices. A window that
 holds most words of one goes to a sparse logistic regression over single words and
 word pairs, which tells ordinary text from notices and names the licence family.
 It is trained on variants of known notices, on notices with made-up licence names
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -220,11 +222,21 @@ class LicenseModel:
         return UNKNOWN, any_notice, likeness([n for ns in self.notices.values() for n in ns])
 
     def found(self, text: str) -> list[tuple[int, str, float, float]]:
-        """(line, family, probability, likeness) of each notice in a text."""
-        rows = []
-        for number, line in enumerate(text.split("\n"), 1):
-            ws = tokens(line)
-            rows += [(number, *f) for start, end in self.candidates(ws) if (f := self.family(ws[start:end]))]
+        """(line, family, probability, likeness) of each notice in a text, by the line it begins in.
+
+        Neighbouring lines that are not blank make one paragraph.
+        """
+        rows, ws, firsts, numbers = [], [], [], []
+        for number, line in enumerate([*text.split("\n"), ""], 1):
+            if line and not line.isspace():
+                firsts.append(len(ws))
+                numbers.append(number)
+                ws += tokens(line)
+                continue
+            for start, end in self.candidates(ws):
+                if f := self.family(ws[start:end]):
+                    rows.append((numbers[bisect_right(firsts, start) - 1], *f))
+            ws, firsts, numbers = [], [], []
         return rows
 
 
@@ -261,7 +273,7 @@ def fit(docs: DataFrame) -> LicenseModel:
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """One row per notice: ``doc_id``, ``line`` from 1, ``family``, ``probability``, ``likeness``.
+    """One row per notice: ``doc_id``, ``line`` from 1 in which it begins, ``family``, ``probability``, ``likeness``.
 
     A notice of none of the known families is of the family "unknown".
     Defined cases: a NULL or empty text has no notices; repeated rows repeat

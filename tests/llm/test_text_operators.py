@@ -193,6 +193,14 @@ def test_notices_of_other_licenses_are_reported_too(spark, docs):
     assert found == {(100, "all-rights-reserved"), (101, "unknown"), (102, "unknown")}
 
 
+def test_notices_are_found_across_lines_and_in_long_paragraphs(spark, docs):
+    gpl = "This work is licensed under the\nGNU General Public License, version 3"
+    texts = [gpl, f"{PROSE[0]}\n{PROSE[1]} {gpl} {PROSE[2]}\nAll rights\nreserved.", "Released under\n\nthe MIT License"]
+    df = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    found = {(r.doc_id, r.line, r.family) for r in licenses.license_notices(df).collect() if r.doc_id != 102}
+    assert found == {(100, 1, "gpl"), (101, 2, "gpl"), (101, 4, "all-rights-reserved")}
+
+
 def test_quality_scores_separate_junk(spark, docs):
     junk = [(1_000 + i, "### BUY!! NOW $$$ " * (5 + i), 0) for i in range(30)]
     fine = [(2_000 + i, f"{PROSE[i % 12]} number {i}", 1) for i in range(60)]
