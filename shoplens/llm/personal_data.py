@@ -1,10 +1,10 @@
 """Personal data in texts: fixed patterns, and contexts learnt from what they find.
 
 E-mail addresses, IP addresses, card and phone numbers that fit a strict
-pattern are certain. They serve as seeds: the two words before them are
-lexical patterns, linked to the identifiers they introduce. Over a few rounds a
+pattern are certain. They serve as seeds: the word before them and the two words
+before them are lexical patterns, linked to the identifiers they introduce. Over a few rounds a
 pattern is believed as far as its identifiers are, and an uncertain identifier
-as far as its patterns are. Patterns that end up trusted, and were seen with
+as far as the better of its patterns is. Patterns that end up trusted, and were seen with
 enough different seeds, turn the loosely written identifiers after them, such
 as a phone number without its country code, into findings.
 
@@ -31,7 +31,7 @@ MIN_SEEDS = 5
 MIN_TRUST = 0.8
 #: Digits of a loosely written phone number; a longer number is taken for a card.
 LOOSE_PHONE = (7, 15)
-#: Characters before an identifier in which its two context words are sought.
+#: Characters before an identifier in which its context words are sought.
 CONTEXT = 80
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -119,27 +119,30 @@ def loose_spans(text: str, taken: list[Span]) -> list[Span]:
 
 
 def _mentions(text: str) -> list[tuple]:
-    """All spans with whether they are certain, the two words before them and a hash of the identifier."""
+    """All spans with whether they are certain, the patterns before them and a hash of the identifier."""
     certain = certain_spans(text)
     rows = []
     for sure, spans in ((True, certain), (False, loose_spans(text, certain))):
         for kind, start, end in spans:
-            before = _WORD.findall(text, max(0, start - CONTEXT), start)[-2:]
+            before = [w.lower() for w in _WORD.findall(text, max(0, start - CONTEXT), start)[-2:]]
+            patterns = [" ".join(before[i:]) for i in range(len(before))]
             name = re.sub(r"[\W_]+", "", text[start:end]).lower()
             value = xxhash.xxh64_intdigest(name.encode("utf-8", "replace")) - (1 << 63)
-            rows.append((kind, start, end, sure, " ".join(before).lower() if len(before) == 2 else None, value))
+            rows.append((kind, start, end, sure, patterns, value))
     return rows
 
 
-_MENTIONS = "array<struct<kind:int,start:int,end:int,sure:boolean,pattern:string,value:bigint>>"
+_MENTIONS = "array<struct<kind:int,start:int,end:int,sure:boolean,patterns:array<string>,value:bigint>>"
 
 
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
     """``pattern`` and ``kind`` of the contexts that reliably introduce that kind.
 
-    ``mentions`` has ``kind``, ``pattern``, ``value`` and ``sure``. Copies of a text count once.
+    ``mentions`` has ``kind``, ``patterns``, ``value`` and ``sure``. Copies of a text count once.
     """
-    edges = saved(mentions.filter("pattern IS NOT NULL").select("pattern", "kind", "value", "sure").distinct())
+    contexts = saved(mentions.filter(F.size("patterns") > 0).select("patterns", "kind", "value", "sure").distinct())
+    edges = saved(contexts.select(F.explode("patterns").alias("pattern"), "kind", "value", "sure").distinct())
+    unsure = contexts.filter("NOT sure").select("patterns", "kind", "value", F.explode("patterns").alias("pattern"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("all"))
     belief = edges.withColumn("belief", F.col("sure").cast("double"))
     for _ in range(ROUNDS):
@@ -147,7 +150,8 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
             F.sum("belief").alias("believed"), F.sum(F.col("sure").cast("int")).alias("seeds")
         )
         trust = trust.join(sizes, "pattern").select("pattern", "kind", "seeds", (F.col("believed") / F.col("all")).alias("trust"))
-        values = edges.filter("NOT sure").join(trust, ["pattern", "kind"]).groupBy("kind", "value").agg(F.avg("trust").alias("trust"))
+        best = unsure.join(trust, ["pattern", "kind"]).groupBy("patterns", "kind", "value").agg(F.max("trust").alias("trust"))
+        values = best.groupBy("kind", "value").agg(F.avg("trust").alias("trust"))
         belief = edges.join(values, ["kind", "value"], "left").withColumn(
             "belief", F.when(F.col("sure"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
         )
@@ -176,7 +180,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     mentions = texts.select(key, F.explode("mentions").alias("m")).select("key", "m.*")
     chosen = sized(trusted_patterns(mentions))
     span = F.struct("kind", "start", "end")
-    added = mentions.filter("NOT sure").join(chosen, ["pattern", "kind"], "left_semi")
+    unsure = mentions.filter("NOT sure").select("key", "kind", "start", "end", F.explode("patterns").alias("pattern"))
+    added = unsure.join(chosen, ["pattern", "kind"], "left_semi")
     added = added.groupBy("key").agg(F.collect_set(span).alias("added"))
 
     certain = F.transform(F.filter("mentions", lambda m: m["sure"]), lambda m: F.struct(m["kind"], m["start"], m["end"]))

@@ -125,6 +125,16 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert masked[0] == "Please call me at <PHONE> today" and masked[8] is None and masked[7] == texts[7]
 
 
+def test_one_word_labels_introduce_personal_data(spark):
+    # Made-up names and numbers.
+    names = ["Smith", "Jones", "Brown", "Moore", "Clark", "Lewis"]
+    texts = [f"{name}. Tel: +1 (555) 010-{1000 + i}" for i, name in enumerate(names)]
+    texts += ["Young. Tel: (555) 010-4242", "Tel: 555 010 4243", "Young. Lot: 5550104244"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.masked(df).collect()}
+    assert (masked[6], masked[7], masked[8]) == ("Young. Tel: <PHONE>", "Tel: <PHONE>", texts[8])
+
+
 def test_long_runs_take_linear_time():
     assert personal_data.certain_spans("a" * 300_000 + "1" * 300_000 + " @") == []
 
