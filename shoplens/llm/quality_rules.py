@@ -2,12 +2,12 @@
 
 Fixed cutoffs suit one kind of text and misjudge others. Here each measure
 of a text is compared with limits taken from mergeable quantile sketches of
-its own (language, source) group: the upper quartile plus a multiple of the
-spread between the quartiles. Only outliers of a group are rejected, so a
-group of clean texts keeps all of them.
+its own (language, source) group. They start from quantiles on the far side
+from the junk, which shifts them only where most texts are junk. Only outliers of a
+group are rejected, so a group of clean texts keeps all of them.
 
-A group can consist mostly of junk, and a small one says little. So a group's
-limit may not exceed the limit over all texts by more than ``SLACK`` times.
+A group can consist almost wholly of junk, and a small one says little. So a group's
+limit may not exceed the limit over all texts by more than its ``SLACK``.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ from shoplens.llm.common import SPACE, let, saved, sized, window_hashes, words
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Spreads between the quartiles that a measure may lie beyond the upper (lower) quartile.
-FENCE = 6.0
-#: Least distance from the quartile to a limit, per measure, so that uniform groups keep small deviations.
-MARGINS = {"symbol_rate": 0.25, "repeated_line_rate": 0.5, "capital_rate": 0.3, "word_length": 3.0}
+#: Two quantiles that give an upper limit; a lower one mirrors them.
+QUANTILES = (0.1, 0.3)
+#: Spreads between the two quantiles that a measure may lie beyond the inner one.
+FENCE = 12.0
+#: Least distance from that quantile to a limit, per measure, so that uniform groups keep small deviations.
+MARGINS = {"symbol_rate": 0.25, "repeated_line_rate": 0.5, "capital_rate": 0.3, "word_length": 3.0, "repeated_word_rate": 0.2}
+#: Times the limit over all texts that a group's own may reach. The length of words differs by language, the rest hardly.
+SLACK = dict.fromkeys(MARGINS, 1.2) | {"word_length": 2.0}
 #: Upper limits for every measure, and a lower one for the length of words.
 FENCE_NAMES = [*(f"{name}_max" for name in MARGINS), "word_length_min"]
-SLACK = 2.0
 SKETCH_SIZE = 400
 
 
@@ -73,14 +76,17 @@ def measures(text: Column) -> Column:
     """Counts over a whole text as one struct; a NULL text counts as empty.
 
     ``n_dup_lines`` counts lines that hold a word and equal an earlier line,
-    ``n_capitals`` the letters A-Z.
+    ``n_capitals`` the letters A-Z, ``n_repeats`` words equal to the one before them.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     of_words = let(
         words(text),
         lambda w: F.struct(
-            F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), repeated_words(w).alias("repeated")
+            F.size(w).alias("n"),
+            F.length(F.array_join(w, "")).alias("chars"),
+            repeated_words(w).alias("repeated"),
+            F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).alias("repeats"),
         ),
     )
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
@@ -100,6 +106,7 @@ def measures(text: Column) -> Column:
             c["w"]["repeated"].alias("n_repeat_words"),
             c["l"]["n"].cast("long").alias("n_lines"),
             c["capitals"].cast("long").alias("n_capitals"),
+            c["w"]["repeats"].cast("long").alias("n_repeats"),
         ),
     )
 
@@ -112,6 +119,7 @@ def _rates(m: Column) -> dict[str, Column]:
         "repeated_line_rate": m["n_dup_lines"] / F.nullif(m["n_lines"], F.lit(0)),
         "capital_rate": m["n_capitals"] / F.nullif(m["word_chars"], F.lit(0)),
         "word_length": m["word_chars"] / n,
+        "repeated_word_rate": m["n_repeats"] / n,
     }
 
 
@@ -131,9 +139,9 @@ def _fences() -> list[Column]:
     for name in FENCE_NAMES:
         measure, side = name[:-4], name[-3:]
         filled = F.when(F.kll_sketch_get_n_double(measure) > 0, F.col(measure))
-        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(FENCE * (high - low), F.lit(MARGINS[measure]))
-        fences.append((high + reach if side == "max" else low - reach).alias(name))
+        outer, inner = (F.kll_sketch_get_quantile_double(filled, F.lit(q if side == "max" else 1 - q)) for q in QUANTILES)
+        reach = F.greatest(FENCE * F.abs(inner - outer), F.lit(MARGINS[measure]))
+        fences.append((inner + reach if side == "max" else inner - reach).alias(name))
     return fences
 
 
@@ -158,9 +166,9 @@ def group_limits(texts: DataFrame) -> DataFrame:
     limits = []
     for name, fence in zip(FENCE_NAMES, _fences()):
         if name.endswith("_max"):
-            bounded = F.least(fence, F.lit(SLACK * overall[name] if overall[name] is not None else None))
+            bounded = F.least(fence, F.lit(SLACK[name[:-4]] * overall[name] if overall[name] is not None else None))
         else:
-            bounded = F.greatest(fence, F.lit(overall[name] / SLACK if overall[name] is not None else None))
+            bounded = F.greatest(fence, F.lit(overall[name] / SLACK[name[:-4]] if overall[name] is not None else None))
         # Rounding keeps the limits the same when sketches merge in another order.
         limits.append(F.round(bounded, 2).alias(name))
     return sketches.select("lang", "source", *limits)

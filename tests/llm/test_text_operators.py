@@ -58,6 +58,18 @@ def test_quality_counts_match_plain_loops(spark, docs):
     assert set(range(12)) <= kept and not kept & {20, 21, 23, None}
 
 
+def test_junk_does_not_raise_the_limits_of_its_source(spark):
+    # Symbols and stammering are made up for the test.
+    def text(i, every=0):
+        return " ".join(f"w{i}x{j}" + "#" * (every and j % every == 0) for j in range(40))
+
+    rows = [(i, text(i), "en", "clean") for i in range(80)] + [(100 + i, text(100 + i), "en", "mixed") for i in range(10)]
+    rows += [(200 + i, text(200 + i, 2), "en", "mixed") for i in range(15)]
+    rows += [(300, " ".join(f"v{j // 5}" for j in range(60)), "en", "clean")]
+    got = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == {*range(80), *range(100, 110)}
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
