@@ -5,7 +5,8 @@ Sources share a word budget by weight. The budget is cut into blocks of
 highest quotients: target / 1, / 3, / 5 and so on. The same rule shares a
 source's blocks among its shards by their size. A shard takes its blocks from
 the front of its documents in a seeded order, and starts again at the front when it
-has given them all, so at most one document of a shard is cut.
+has given them all, so a quota ends inside at most one document of a shard. The
+mix itself gives that document whole.
 
 Blocks are small because their size is also the rounding error of a source.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import SPACE, saved, words
+from shoplens.llm.common import SPACE, saved
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -134,9 +135,8 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
 def mixture(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mix itself: one row per document and copy, with the document's columns and ``copy`` from 1.
 
-    Documents that the mix leaves out have no row. The last copy of a document
-    that a block ends in holds only the words taken, joined by spaces. Rows equal
-    in id and text share their words evenly.
+    Documents that the mix leaves out have no row. A document of which only a
+    part is needed is given whole. Rows equal in id and text share their words evenly.
     """
     key = F.struct("doc_id", "text_key").alias("key")
     shares = mixed(docs, seed).groupBy(key).agg(
@@ -146,9 +146,4 @@ def mixture(docs: DataFrame, seed: int = SEED) -> DataFrame:
         F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
     )
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
-    rows = keyed.join(shares.filter("taken > 0"), "key").select("doc", "size", "taken", F.explode(copies).alias("copy"))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(
-        F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), left.cast("int")), " ")
-    )
-    return rows.select(*(text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns), "copy")
+    return keyed.join(shares.filter("taken > 0"), "key").select("doc.*", F.explode(copies).alias("copy"))

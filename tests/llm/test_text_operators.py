@@ -160,6 +160,15 @@ def test_mix_meets_targets(spark, docs):
     assert sorted((r.text_key, r.taken) for r in rows) == sorted((r.text_key, r.taken) for r in again)
 
 
+def test_mixture_holds_whole_texts(spark):
+    rows = [(i, f"a{i}  b\nc " * (50 + i), "en", s, 0) for i in range(6) for s in ("a", "b", "c")]
+    texts = {r[1] for r in rows}
+    df = spark.createDataFrame(rows, DOC)
+    got = mixing.mixture(df).collect()
+    partly = mixing.mixed(df).where("taken % size > 0").count()
+    assert partly and got and {r.text for r in got} <= texts and max(r.copy for r in got) <= 2
+
+
 def test_apportionment_gives_seats_to_highest_quotients(spark):
     weights = {0: 50.0, 1: 30.0, 2: 0.0, 3: 7.5, 4: 1.0}
     df = spark.createDataFrame([(1, i, w) for i, w in weights.items()], "g int, i int, w double")
