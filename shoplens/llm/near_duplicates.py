@@ -108,7 +108,8 @@ def links(prints: DataFrame, distance: int = DISTANCE, split_above: int = SPLIT_
     keys = []
     for i, segment in enumerate(segments):
         inside = sum(1 << b for b in segment)
-        nibbles = [15 << b for b in range(0, BITS, NIBBLE) if not (15 << b) & inside]
+        others = [b for b in range(BITS) if b not in segment]
+        nibbles = [sum(1 << b for b in others[k : k + NIBBLE]) for k in range(0, len(others), NIBBLE)]
         outside = everything ^ inside
         rest = _longs([outside & ~sum(c) for c in combinations(nibbles, distance)])
         masks = _longs([inside & ~(1 << b) for b in segment])

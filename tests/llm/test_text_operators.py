@@ -94,6 +94,15 @@ def test_split_index_keys_find_the_same_links(spark):
         assert {tuple(r) for r in near_duplicates.links(prints, split_above=limit).collect()} == want
 
 
+@pytest.mark.parametrize("distance", [4, 5])
+def test_split_index_keys_at_larger_distances(spark, distance):
+    changed = [(), (21, 22, 42, 43), (0, 1, 42, 43), (0, 1, 21, 22), (19, 20, 21, 22, 63)]
+    values = sorted(v - (1 << 64) if v >> 63 else v for v in (sum(1 << b for b in bits) for bits in changed))
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    want = {(a, b) for a, b in combinations(values, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= distance}
+    assert {tuple(r) for r in near_duplicates.links(prints, distance, split_above=0).collect()} == want
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
     assert {r.root for r in near_duplicates.components(chain).collect()} == {0}
