@@ -13,4 +13,7 @@ DataFrame (``queries`` applies them to a folder of tables):
 * ``url_filter``         – judges urls by rules and a boosted-tree model.
 * ``licenses``           – finds and names licence notices.
 * ``chat``               – keeps maximal logged conversations and renders them.
+* ``embedding_duplicates`` – links embeddings of near-equal direction.
+* ``vector_codes``       – compresses embeddings to codebook indexes.
+* ``collocations``       – finds phrases whose words belong together.
 """

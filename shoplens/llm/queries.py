@@ -1,7 +1,7 @@
 """The text operators applied to whole tables of a folder.
 
 Each function takes (spark, folder); ``<folder>/documents.parquet`` and its
-siblings ``benchmark``, ``labels``, ``pages`` and ``conversations`` hold the rows.
+siblings ``benchmark``, ``labels``, ``pages``, ``conversations`` and ``embeddings`` hold the rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     chat,
+    collocations,
     decontamination,
+    embedding_duplicates,
     length_histogram,
     licenses,
     mixing,
@@ -20,6 +22,7 @@ from shoplens.llm import (
     quality_classifier,
     quality_rules,
     url_filter,
+    vector_codes,
 )
 
 
@@ -98,3 +101,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the documents, with the family they belong to."""
     return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of near-duplicate embeddings, with the number of links of each vector."""
+    return embedding_duplicates.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, and what it loses."""
+    return vector_codes.vector_codes(_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(_table(spark, folder, "documents"))
