@@ -33,8 +33,8 @@ TOP = 2_000
 #: The bit table has 2 to the power of this many bits (8 MB).
 TABLE_BITS = 26
 #: Text bytes per hash partition.
-PARTITION_BYTES = 1 << 26
-CHUNK_WORDS = 1 << 22
+PARTITION_BYTES = 1 << 25
+CHUNK_WORDS = 1 << 21
 PIECE_BYTES = 1 << 22
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -60,18 +60,18 @@ def _numbered(texts: pd.Series) -> Iterator[tuple[list[bytes], np.ndarray]]:
     def start() -> list[np.ndarray]:
         numbers.clear()
         numbers.default_factory = numbers.__len__
-        return [np.array([numbers[_BREAK]])]
+        return [np.array([numbers[_BREAK]], dtype=np.int32)]
 
     chunk, size = start(), 0
     for text in texts:
         for part in _slices(text or b""):
             found = part.translate(_PLAIN).replace(b"\n", b" . ").split()
-            chunk.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+            chunk.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
             size += len(found)
             if size > CHUNK_WORDS:
-                yield list(numbers), np.append(np.concatenate(chunk), 0)
+                yield list(numbers), np.concatenate([*chunk, chunk[0]])
                 chunk, size = start(), 0
-        chunk.append(np.zeros(1, dtype=np.int64))
+        chunk.append(np.zeros(1, dtype=np.int32))
     yield list(numbers), np.concatenate(chunk)
 
 
@@ -79,9 +79,12 @@ def _pair_hashes(lang: str, words: list[bytes], numbers: np.ndarray) -> np.ndarr
     """A 64-bit hash of each word with the next."""
     seed = xxhash.xxh32_intdigest(lang.encode())
     own = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], dtype=np.uint64)
-    mixed = (own[numbers[:-1]] * np.uint64(0x9E3779B97F4A7C15)) ^ own[numbers[1:]]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ (mixed >> np.uint64(32))
+    mixed = (own * np.uint64(0x9E3779B97F4A7C15))[numbers[:-1]]
+    mixed ^= own[numbers[1:]]
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
 def _summaries(partitions: int):
@@ -157,7 +160,7 @@ def _phrases(table, longest: int):
                     marked = (bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
                     marked &= (numbers[:-1] > 0) & (numbers[1:] > 0)
                     # ``code`` numbers the distinct phrases that begin at ``at``, so that equal phrases, and only those, meet.
-                    at, code = np.flatnonzero(marked), numbers[:-1][marked]
+                    at, code = np.flatnonzero(marked), numbers[:-1][marked].astype(np.int64)
                     for length in range(2, longest + 1):
                         inside = np.append(marked, False)[at + length - 2]
                         at, code = at[inside], code[inside]
