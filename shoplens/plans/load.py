@@ -3,7 +3,8 @@
 Every load can be repeated. New rows are found against the stored tables with
 all earlier loads; keys already stored are skipped and never updated. The rows
 become visible when the load is confirmed, after its last table is written. Rows that break a rule are written to a
-quarantine table with the reason, instead of being dropped silently.
+quarantine table with the reason, instead of being dropped silently; a row that
+the quarantine holds from an earlier run is not written again.
 """
 
 from __future__ import annotations
@@ -22,10 +23,24 @@ from shoplens.sources.warehouse import Warehouse, new_load_id, new_run_folder
 
 
 def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """The first row of each key under ``order_cols`` (ties broken by all columns)."""
+    """The first row of each key under ``order_cols`` (ties broken by all columns, NULLs last).
+
+    The least row is an aggregate, which combines before the shuffle, so a key
+    that is delivered very often does not fill a task.
+    """
     others = [c for c in df.columns if c not in order_cols and c != key]
-    w = Window.partitionBy(key).orderBy(*[F.asc_nulls_last(c) for c in order_cols + others])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    ranked = [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in order_cols + others]
+    first = df.groupBy(key).agg(F.min(F.struct(*ranked)).alias("_first"))
+    return first.select(*[F.col(key) if c == key else F.col(f"_first.{c}.value").alias(c) for c in df.columns])
+
+
+def set_aside(wh: Warehouse, name: str, rejected: DataFrame, keys: list[str], load_id: str, time_col: str | None) -> None:
+    """Appends rejected rows to quarantine ``name``, but for those that it already holds.
+
+    ``keys`` name a delivered row: its id with its arrival time or file.
+    """
+    held = wh.table(name).select(*keys).distinct()
+    wh.append(name, rejected.join(held, keys, "left_anti"), load_id, time_col=time_col)
 
 
 def insert_if_absent(existing: DataFrame, batch: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
@@ -81,13 +96,14 @@ def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str | None = None)
     load, stored = load_id or new_load_id(), wh.table("app_users")
     first = first_per_key(batch, "signup_key", ["received_at"])
     new = first.join(stored.select("signup_key").where(F.col("signup_key").isNotNull()), "signup_key", "left_anti")
+    new = _checkpoint(new)
     rejected = new.where(F.col("created_at").isNull()).withColumn("reason", F.lit("null_created_at"))
     ok = new.where(F.col("created_at").isNotNull())
     users = assign_ids(
         ok, "user_id", _max_id(stored, "user_id") + 1, ["received_at", "signup_key"], time_bucket("received_at", "minute")
     )
     wh.append("app_users", users, load, time_col="created_at")
-    wh.append("quarantine_signup_batch", rejected, load, time_col="received_at")
+    set_aside(wh, "quarantine_signup_batch", rejected, ["signup_key", "received_at"], load, "received_at")
     if load_id is None:
         wh.confirm(load)
     return wh.load_rows("app_users", load).select(
@@ -110,7 +126,8 @@ def screen_event_batch(stored_events: DataFrame, users: DataFrame, batch: DataFr
         .when(F.col("event_name").isNull(), F.lit("null_event_name"))
         .when(F.col("_known").isNull(), F.lit("unknown_user"))
     )
-    c = c.withColumn("reason", reason).drop("_known")
+    # Accepted and rejected rows are written apart; the batch is screened once for both.
+    c = _checkpoint(c.withColumn("reason", reason).drop("_known"))
     cols = [f.name for f in schemas.EVENTS.fields]
     return c.where(F.col("reason").isNull()).select(*cols), c.where(F.col("reason").isNotNull()).select(*cols, "reason")
 
@@ -122,7 +139,7 @@ def ingest_event_batch(wh: Warehouse, batch: DataFrame, load_id: str | None = No
         wh.table("app_events"), wh.table("app_users"), batch
     )
     wh.append("app_events", accepted, load)
-    wh.append("quarantine_event_batch", rejected, load)
+    set_aside(wh, "quarantine_event_batch", rejected, ["event_id", "received_at"], load, "ts")
     if load_id is None:
         wh.confirm(load)
     return wh.load_rows("app_events", load)
@@ -145,7 +162,7 @@ def screen_order_feed(stored_orders: DataFrame, users: DataFrame, feed: DataFram
         ("unknown_user", F.col("user_id").isNotNull() & F.col("_known").isNull()),
     ]
     reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
-    t = t.withColumn("reasons", reasons)
+    t = _checkpoint(t.withColumn("reasons", reasons))
     rejected = t.where(F.size("reasons") > 0).select("line_no", "source_file", "reasons")
     accepted = t.where(F.size("reasons") == 0)
     new = insert_if_absent(stored_orders, accepted.select("order_id", "user_id", "ts", "amount", "line_no"), "order_id", ["line_no"])
@@ -157,7 +174,7 @@ def ingest_order_feed(wh: Warehouse, feed: DataFrame, load_id: str | None = None
     load = load_id or new_load_id()
     new, rejected = screen_order_feed(wh.table("app_orders"), wh.table("app_users"), feed)
     wh.append("app_orders", new, load)
-    wh.append("quarantine_order_feed", rejected, load, time_col=None)
+    set_aside(wh, "quarantine_order_feed", rejected, ["source_file", "line_no"], load, None)
     if load_id is None:
         wh.confirm(load)
     return wh.load_rows("app_orders", load)

@@ -69,6 +69,24 @@ def test_event_batch_replay_and_restart(spark, small):
     assert {r.reason for r in quarantined} <= set(load.EVENT_REJECTIONS)
 
 
+def test_quarantines_survive_reruns(spark, small):
+    wh = Warehouse(spark, new_run_folder(spark, "test-quarantine"), base=small)
+    batches = {n: read_table(spark, small, n) for n in ("signup_batch", "event_batch", "order_feed")}
+    at = dt.datetime(2024, 3, 30)
+    unsigned = spark.createDataFrame([("su_x", None, "DE", None, at), ("su_x", at, "DE", None, at + dt.timedelta(1))], schemas.SIGNUP_BATCH)
+    batches["signup_batch"] = batches["signup_batch"].unionByName(unsigned)
+
+    def held():
+        tables = (wh.table(f"quarantine_{n}") for n in batches)
+        return [sorted(map(repr, t.collect())) for t in (*tables, load.quarantine_report(wh, batches))]
+
+    seen = []
+    for _ in range(2):
+        refresh.nightly_refresh(spark, wh, *batches.values())
+        seen.append(held())
+    assert all(seen[0]) and seen[0] == seen[1]
+
+
 def test_signups_get_consecutive_ids_once(spark, small):
     wh = Warehouse(spark, new_run_folder(spark, "test-signups"), base=small)
     batch = read_table(spark, small, "signup_batch")
