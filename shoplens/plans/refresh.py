@@ -19,6 +19,7 @@ from shoplens.functions.expressions import AS_OF_DEFAULT
 from shoplens.operators import conversion, funnel, kpis, quality, retention
 from shoplens.operators import sessions as sess
 from shoplens.plans.load import first_per_key, ingest_event_batch, ingest_order_feed, ingest_signups
+from shoplens.plans.model_views import register_views
 from shoplens.sources.tables import Tables, read_table
 from shoplens.sources.warehouse import Warehouse, new_run_folder
 
@@ -39,37 +40,6 @@ SESSIONS_TABLE = T.StructType(
     ]
 )
 
-MODEL_VIEWS = (
-    "v_daily_kpis",
-    "v_daily_funnel",
-    "v_retention_d1",
-    "v_retention_d7",
-    "v_retention_summary",
-    "v_sessions",
-    "v_session_conversion",
-)
-
-
-def model_frames(users: DataFrame, events: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
-    """The seven model views as lazy DataFrames over the given tables."""
-    build = sess.SessionBuild(events)
-    return {
-        "v_daily_kpis": kpis.daily_kpis(events, orders),
-        "v_daily_funnel": funnel.daily_funnel(events),
-        "v_retention_d1": retention.retention_d1(users, events),
-        "v_retention_d7": retention.retention_d7(users, events),
-        "v_retention_summary": retention.retention_summary(users, events),
-        "v_sessions": build.sessions(),
-        "v_session_conversion": build.session_conversion(),
-    }
-
-
-def register_views(spark: SparkSession, users: DataFrame, events: DataFrame, orders: DataFrame) -> list[str]:
-    """Registers the model views as temporary SQL views; nothing is computed yet."""
-    for name, df in model_frames(users, events, orders).items():
-        df.createOrReplaceTempView(name)
-    return list(MODEL_VIEWS)
-
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """Rows returned by selecting each whole view, as one result."""
@@ -168,8 +138,7 @@ def upsert_sessions(
 
 
 def register_model_views_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables.load(spark, folder)
-    return view_row_counts(spark, register_views(spark, t.users, t.events, t.orders))
+    return view_row_counts(spark, register_views(spark, folder))
 
 
 def incremental_daily_kpis_job(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
@@ -263,12 +232,4 @@ _NEW_EVENTS = """(SELECT event_id, user_id, ts, event_name, device, page, receiv
 _WITH_NEW_EVENTS = f"(SELECT * FROM app_events UNION ALL SELECT * FROM {_NEW_EVENTS})"
 
 
-def _refresh_sql():
-    from shoplens.operators.kpis import daily_kpis_sql
-    from shoplens.operators.sessions import sessions_sql
-
-    return daily_kpis_sql(_WITH_NEW_EVENTS), sessions_sql(_WITH_NEW_EVENTS)
-
-
-INCREMENTAL_DAILY_KPIS_SQL, UPSERT_SESSIONS_SQL = _refresh_sql()
-
+UPSERT_SESSIONS_SQL = sess.sessions_sql(_WITH_NEW_EVENTS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import kpis
 from shoplens.operators import sessions as sess
-from shoplens.plans import load, refresh
+from shoplens.plans import analytics, load, refresh
 from shoplens.sources import schemas
 from shoplens.sources.conform import conform_order_feed
 from shoplens.sources.tables import distinct_events, read_table
@@ -202,6 +202,29 @@ def test_streams_survive_restart_and_match_batch(spark, small, tmp_path):
     assert sorted(map(tuple, s.collect())) == sorted(map(tuple, ref.collect()))
 
 
+def test_model_views_follow_the_tables(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "odd")
+    for name in ("app_users", "app_events", "app_orders"):
+        read_table(spark, source, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    names = refresh.register_views(spark, folder)
+
+    def check():
+        for name in names:
+            got, want = spark.table(name), getattr(analytics, name.removeprefix("v_"))(spark, folder)
+            assert got.dtypes == want.dtypes
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
+
+    check()
+    before = spark.table("v_daily_kpis").agg(F.sum("orders")).first()[0]
+    at = dt.datetime(2024, 5, 1, 10)
+    spark.createDataFrame([(1, 7000000001, at, Decimal("9.50"))], schemas.ORDERS).write.mode("append").parquet(f"{folder}/app_orders.parquet")
+    arrived = [(i, 7000000001, at + dt.timedelta(minutes=i * 20), "purchase", "web", "/p", at) for i in (1, 2, 4)]
+    spark.createDataFrame(arrived, schemas.EVENTS).write.mode("append").parquet(f"{folder}/app_events.parquet")
+    check()
+    assert spark.table("v_daily_kpis").agg(F.sum("orders")).first()[0] == before + 1
+
+
 def test_write_events_partitioned_layout(spark, small):
     path = f"{new_run_folder(spark, 'test-layout')}/events"
     counts = load.write_events_partitioned(read_table(spark, small, "app_events"), path)
