@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import MONEY_TYPE, day_of, money_mean, ratio, seconds_between
+from shoplens.functions.expressions import MONEY_TYPE, day_of, money_mean, ratio, resolve_as_of, seconds_between
 from shoplens.functions.sqltext import money_mean_sql, rate_sql
 from shoplens.operators.sessions import SessionBuild, bucket_day
 from shoplens.sources.tables import distinct_events, distinct_orders
@@ -73,6 +73,38 @@ def first_purchase_latency(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def purchase_curve_by_channel(users: DataFrame, orders: DataFrame, as_of: dt.datetime | str | Column | None = None) -> DataFrame:
+    """Per channel, the estimated share of users who have ordered by each day after signup.
+
+    A user is followed for whole 24-hour days from signup to the first order or to
+    ``as_of``. Each day's share of first orders is taken among the users still
+    followed without one, so recent signups count for the days they have lived
+    (the product-limit estimate). Users are counted per channel and day before anything is put in order.
+    """
+    now = resolve_as_of(as_of)
+    u = users.where(F.col("created_at") <= now).select("user_id", "acquisition_channel", "created_at")
+    placed = orders.where(F.col("ts") <= now).select("order_id", "user_id", "ts")
+    first = _orders_since_signup(u.select("user_id", "created_at"), placed).groupBy("user_id").agg(F.min("ts").alias("ordered_at"))
+    followed = u.join(first, "user_id", "left").select(
+        "acquisition_channel",
+        F.floor(seconds_between(F.coalesce("ordered_at", now), "created_at") / 86400).cast("int").alias("day"),
+        F.col("ordered_at").isNotNull().alias("bought"),
+    )
+    days = followed.groupBy("acquisition_channel", "day").agg(F.count(F.lit(1)).alias("ended"), F.count_if("bought").alias("bought"))
+    span = days.groupBy("acquisition_channel").agg(F.max("day").alias("last"))
+    grid = span.select(F.col("acquisition_channel").alias("channel"), F.explode(F.sequence(F.lit(0), "last")).alias("d"))
+    same = (F.col("channel").eqNullSafe(F.col("acquisition_channel"))) & (F.col("d") == F.col("day"))
+    days = grid.join(days, same, "left").select(
+        F.col("channel").alias("acquisition_channel"), F.col("d").alias("day"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("ended", "bought")]
+    )
+    w = Window.partitionBy("acquisition_channel").orderBy("day")
+    at_risk = F.sum("ended").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    days = days.withColumn("at_risk", at_risk).withColumn("left", 1 - F.col("bought") / F.col("at_risk"))
+    # A day on which all the rest bought ends the product at zero, which has no logarithm.
+    bought_by = F.when(F.min("left").over(w) <= 0, F.lit(1.0)).otherwise(1 - F.exp(F.sum(F.ln("left")).over(w)))
+    return days.select("acquisition_channel", "day", "at_risk", "bought", bought_by.alias("bought_by"))
+
+
 def repeat_purchase_rate(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Share of buyers with two or more orders, and orders per buyer, per channel."""
     per_user = (
@@ -201,6 +233,19 @@ WHERE u.created_at IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+PURCHASE_CURVE_BY_CHANNEL_SQL = """
+WITH u AS (SELECT user_id, acquisition_channel AS c, created_at,
+                  (SELECT MIN(ts) FROM app_orders o WHERE o.user_id = u.user_id AND ts BETWEEN created_at AND TIMESTAMP '2024-03-31 12:00:00') AS f
+           FROM app_users u WHERE created_at <= TIMESTAMP '2024-03-31 12:00:00'),
+t AS (SELECT c, f, date_diff('microsecond', created_at, COALESCE(f, TIMESTAMP '2024-03-31 12:00:00')) // 86400000000 AS t FROM u),
+d AS (SELECT c, unnest(range(MAX(t) + 1)) AS d FROM t GROUP BY 1),
+r AS (SELECT d.c, d, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE f IS NOT NULL AND t = d) AS bought
+      FROM d JOIN t ON t.c IS NOT DISTINCT FROM d.c AND t >= d GROUP BY 1, 2)
+SELECT c AS acquisition_channel, CAST(d AS INTEGER) AS day, at_risk, bought,
+       1 - product(1 - bought / at_risk) OVER (PARTITION BY c ORDER BY d) AS bought_by
+FROM r
+"""
+
 REPEAT_PURCHASE_RATE_SQL = f"""
 WITH b AS (SELECT o.user_id, u.acquisition_channel, COUNT(DISTINCT o.order_id) AS n
            FROM {_ORDERS_ONCE} o JOIN app_users u ON o.user_id = u.user_id GROUP BY 1, 2),

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import seconds_between, time_bucket
@@ -43,14 +43,19 @@ def bucket_day(bucket):
     return F.date_from_unix_date(F.floor(bucket / 86400).cast("int"))
 
 
-def _bucketed_events(events: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Events of known users, one row per event_id, with their time bucket, numbered by its first second."""
+def time_slot(ts: Column, gap: dt.timedelta = GAP) -> Column:
+    """The bucket of length ``gap`` that a time lies in, numbered by its first second."""
     length = int(gap.total_seconds())
     if length < 1:
         raise ValueError("the gap must be at least one second")
-    second = time_bucket(F.col("ts"), "second")
+    second = time_bucket(ts, "second")
+    return second - F.pmod(second, F.lit(length))
+
+
+def _bucketed_events(events: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Events of known users, one row per event_id, with their time bucket."""
     once = events.where(F.col("user_id").isNotNull()).select(*EVENT_COLUMNS).distinct()
-    return once.withColumn("bucket", second - F.pmod(second, F.lit(length)))
+    return once.withColumn("bucket", time_slot(F.col("ts"), gap))
 
 
 def _fragments(tagged: DataFrame) -> DataFrame:

@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import AS_OF_DEFAULT
-from shoplens.operators import activity, conversion, funnel, kpis, pages, prediction, profiles, quality, retention, revenue
+from shoplens.operators import (
+    activity,
+    conversion,
+    funnel,
+    journeys,
+    kpis,
+    pages,
+    prediction,
+    products,
+    profiles,
+    quality,
+    retention,
+    revenue,
+)
 from shoplens.operators import sessions as sess
 from shoplens.sources.tables import Tables, read_table
 
@@ -326,3 +339,25 @@ def churn_prediction_d7(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -
 
 def daily_revenue_forecast(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     return prediction.daily_revenue_forecast(_orders(spark, folder), as_of).orderBy("day")
+
+
+def also_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    return products.also_viewed_products(_events(spark, folder))
+
+
+def search_term_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return products.search_term_performance(_events(spark, folder))
+
+
+def order_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.order_journeys(_orders(spark, folder), _events(spark, folder))
+
+
+def open_carts(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return journeys.open_carts(t.users, t.events, t.orders, as_of)
+
+
+def purchase_curve_by_channel(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return revenue.purchase_curve_by_channel(t.users, t.orders, as_of)
