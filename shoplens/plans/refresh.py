@@ -9,6 +9,7 @@ overwrite, so a rerun writes the same partitions again and changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,15 +163,24 @@ def upsert_sessions_job(spark: SparkSession, folder: str, warehouse_root: str |
     return spark.read.schema(SESSIONS_TABLE).parquet(path).select(*sess.SESSION_COLUMNS)
 
 
-NIGHTLY_MODELS = (
-    "daily_kpis",
-    "daily_funnel",
-    "retention_summary",
-    "sessions",
-    "session_conversion",
-    "channel_conversion",
-    "rolling_conversion",
-)
+def write_models(wh: Warehouse, at: str, users: DataFrame, events: DataFrame, orders: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Writes the seven model outputs and the quality checks as tables under ``at`` and returns them.
+
+    Sessions are built once: the session table is written first and the
+    other session models are derived from the written table.
+    """
+    users = users.select("user_id", "created_at", "country", "acquisition_channel")
+    sc = wh.write_result(f"{at}/session_conversion", sess.session_conversion(events))
+    models = {
+        "daily_kpis": kpis.daily_kpis(events, orders),
+        "daily_funnel": funnel.daily_funnel(events),
+        "retention_summary": retention.retention_summary(users, events),
+        "sessions": sc.select(*sess.SESSION_COLUMNS),
+        "channel_conversion": conversion.channel_conversion(sc, users),
+        "rolling_conversion": conversion.rolling_conversion(conversion.daily_conversion(sc)),
+        "quality_check_report": quality.quality_check_report(users, events, orders, as_of),
+    }
+    return {"session_conversion": sc} | {name: wh.write_result(f"{at}/{name}", df) for name, df in models.items()}
 
 
 def nightly_refresh(
@@ -184,31 +194,43 @@ def nightly_refresh(
     ingest_signups(wh, signups)
     ingest_event_batch(wh, events_batch)
     ingest_order_feed(wh, feed)
-    users, events, orders = wh.table("app_users"), wh.table("app_events"), wh.table("app_orders")
-    users = users.select("user_id", "created_at", "country", "acquisition_channel")
-    # Sessions are built once: the session table is written first and the
-    # other session models are derived from the written table.
-    sc = wh.write_result("models/session_conversion", sess.session_conversion(events))
-    models = {
-        "daily_kpis": kpis.daily_kpis(events, orders),
-        "daily_funnel": funnel.daily_funnel(events),
-        "retention_summary": retention.retention_summary(users, events),
-        "sessions": sc.select(*sess.SESSION_COLUMNS),
-        "channel_conversion": conversion.channel_conversion(sc, users),
-        "rolling_conversion": conversion.rolling_conversion(conversion.daily_conversion(sc)),
-        "quality_check_report": quality.quality_check_report(users, events, orders, as_of),
-    }
-    counts = [sc.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("session_conversion").alias("table_name"), "row_count")]
-    for name, df in models.items():
-        written = wh.write_result(f"models/{name}", df)
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    for name in ("app_users", "app_events", "app_orders"):
-        counts.append(
-            wh.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        )
+    stored = {name: wh.table(name) for name in ("app_users", "app_events", "app_orders")}
+    written = write_models(wh, "models", *stored.values(), as_of) | stored
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
+def month_ends(as_of: dt.datetime, months: int = 4) -> list[dt.datetime]:
+    """The last ``months`` month ends up to the one that ``as_of`` leads to, as the first instant of the next month."""
+    last = as_of.year * 12 + as_of.month
+    return [dt.datetime(m // 12, m % 12 + 1, 1) for m in range(last - months + 1, last + 1)]
+
+
+def snapshot_as_known(wh: Warehouse, users: DataFrame, events: DataFrame, orders: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Rebuilds the reports from the rows known at ``as_of`` and returns the daily KPIs.
+
+    Events are known from their arrival, whatever their own time says; orders
+    and users, which have no arrival time, from their own. Each snapshot has a folder
+    of its own, so a rerun replaces it and leaves the others alone.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    known = (
+        users.where(F.col("created_at").isNull() | (F.col("created_at") < now)),
+        events.where(F.col("received_at") < now),
+        orders.where(F.col("ts") < now),
+    )
+    written = write_models(wh, f"snapshots/{as_of:%Y-%m-%d}", *known, as_of)
+    return written["daily_kpis"].select(now.alias("as_of"), "day", "dau", "orders", "revenue", "aov")
+
+
+def month_end_snapshots_job(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, as_of: dt.datetime = AS_OF_DEFAULT
+) -> DataFrame:
+    wh = Warehouse(spark, warehouse_root or new_run_folder(spark, "snapshots"))
+    t = Tables.load(spark, folder)
+    return reduce(DataFrame.unionByName, [snapshot_as_known(wh, t.users, t.events, t.orders, end) for end in month_ends(as_of)])
+
+
 def nightly_refresh_job(
     spark: SparkSession, folder: str, warehouse_root: str | None = None, as_of=AS_OF_DEFAULT
 ) -> DataFrame:
@@ -233,3 +255,13 @@ _WITH_NEW_EVENTS = f"(SELECT * FROM app_events UNION ALL SELECT * FROM {_NEW_EVE
 
 
 UPSERT_SESSIONS_SQL = sess.sessions_sql(_WITH_NEW_EVENTS)
+
+MONTH_END_SNAPSHOTS_SQL = """
+WITH s AS (SELECT unnest([TIMESTAMP '2024-01-01', TIMESTAMP '2024-02-01', TIMESTAMP '2024-03-01', TIMESTAMP '2024-04-01']) AS as_of),
+x AS (SELECT as_of, CAST(ts AS DATE) AS day, user_id, NULL AS order_id, NULL AS amount FROM s JOIN app_events ON received_at < as_of
+      UNION ALL
+      SELECT as_of, CAST(ts AS DATE), NULL, order_id, amount FROM s JOIN (SELECT DISTINCT * FROM app_orders) ON ts < as_of)
+SELECT as_of, day, COUNT(DISTINCT user_id) AS dau, COUNT(order_id) AS orders, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(round(CAST(SUM(amount) AS DECIMAL(30,10)) / COUNT(amount) + sign(SUM(amount)) * 1e-9, 2) AS DECIMAL(20,2)) AS aov
+FROM x GROUP BY 1, 2
+"""

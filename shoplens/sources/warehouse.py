@@ -142,3 +142,7 @@ class Warehouse:
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+    def result(self, name: str) -> DataFrame | None:
+        """A derived table as last written, or None."""
+        return self.spark.read.parquet(self.path(name)) if _exists(self.spark, self.path(name)) else None
