@@ -22,19 +22,20 @@ from shoplens.sources.tables import distinct_events, read_table
 from shoplens.sources.warehouse import Warehouse, new_load_id, new_run_folder
 
 
-def first_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """The first row of each key under ``order_cols`` (ties broken by all columns, NULLs last).
+def first_per_key(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
+    """The first row of each key (one column or several) under ``order_cols`` (ties broken by all columns, NULLs last).
 
     The least row is an aggregate, which combines before the shuffle, so a key
     that is delivered very often does not fill a task.
     """
-    others = [c for c in df.columns if c not in order_cols and c != key]
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in order_cols + keys]
     ranked = [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in order_cols + others]
-    first = df.groupBy(key).agg(F.min(F.struct(*ranked)).alias("_first"))
-    return first.select(*[F.col(key) if c == key else F.col(f"_first.{c}.value").alias(c) for c in df.columns])
+    first = df.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_first"))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}.value").alias(c) for c in df.columns])
 
 
-def set_aside(wh: Warehouse, name: str, rejected: DataFrame, keys: list[str], load_id: str, time_col: str | None) -> None:
+def set_aside(wh: Warehouse, name: str, rejected: DataFrame, keys: list[str], load_id: str | Column, time_col: str | None) -> None:
     """Appends rejected rows to quarantine ``name``, but for those that it already holds.
 
     ``keys`` name a delivered row: its id with its arrival time or file.
@@ -116,16 +117,21 @@ def ingest_signups(wh: Warehouse, batch: DataFrame, load_id: str | None = None)
 EVENT_REJECTIONS = ("null_user_id", "null_event_name", "unknown_user")
 
 
+def event_rejection(known: Column) -> Column:
+    """The first reason to reject an event, or NULL; ``known`` tells whether its user is stored."""
+    return (
+        F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
+        .when(F.col("event_name").isNull(), F.lit("null_event_name"))
+        .when(~known, F.lit("unknown_user"))
+    )
+
+
 def screen_event_batch(stored_events: DataFrame, users: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) first arrivals of event ids not yet stored."""
     candidates = insert_if_absent(stored_events, batch, "event_id", ["received_at"])
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     c = candidates.join(known, "user_id", "left")
-    reason = (
-        F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
-        .when(F.col("event_name").isNull(), F.lit("null_event_name"))
-        .when(F.col("_known").isNull(), F.lit("unknown_user"))
-    )
+    reason = event_rejection(F.col("_known").isNotNull())
     # Accepted and rejected rows are written apart; the batch is screened once for both.
     c = _checkpoint(c.withColumn("reason", reason).drop("_known"))
     cols = [f.name for f in schemas.EVENTS.fields]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,9 +65,9 @@ class Warehouse:
         fields = list(schemas.TABLES[name].fields) + EXTRA_COLUMNS.get(name, [])
         return T.StructType(fields)
 
-    def confirm(self, load_id: str) -> None:
-        """Makes the rows of a finished load part of the stored tables."""
-        self.spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").parquet(self.path("loads"))
+    def confirm(self, *load_ids: str) -> None:
+        """Makes the rows of finished loads part of the stored tables, all at once."""
+        self.spark.createDataFrame([(i,) for i in load_ids], "load_id string").coalesce(1).write.mode("append").parquet(self.path("loads"))
 
     def confirmed(self) -> list[str]:
         """The finished loads: one short name per run."""
@@ -81,12 +81,12 @@ class Warehouse:
             return None
         schema = self._schema(name)
         full = T.StructType(schema.fields + [T.StructField("load_id", T.StringType()), T.StructField("day", T.DateType())])
-        df = self.spark.read.schema(full).parquet(path).where(F.col("load_id").isin(load_ids))
-        return df.select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(full).parquet(path).where(F.col("load_id").isin(load_ids)).drop("day")
 
     def appended(self, name: str) -> DataFrame | None:
         """Rows appended by finished loads, or None when nothing was appended yet."""
-        return self._written(name, self.confirmed())
+        rows = self._written(name, self.confirmed())
+        return None if rows is None else rows.drop("load_id")
 
     def table(self, name: str) -> DataFrame:
         """The stored table: snapshot rows plus appended rows (copies kept)."""
@@ -108,9 +108,9 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def append(self, name: str, rows: DataFrame, load_id: str, time_col: str | None = "ts") -> None:
-        """Writes ``rows`` as load ``load_id`` of table ``name``; ``confirm`` makes
-        them visible. Partitioned by load and by the date of
+    def append(self, name: str, rows: DataFrame, load_id: str | Column, time_col: str | None = "ts") -> None:
+        """Writes ``rows`` as load ``load_id`` of table ``name`` (a column where the rows
+        belong to several loads); ``confirm`` makes them visible. Partitioned by load and by the date of
         ``time_col``; within a date, rows are laid out by user and time."""
         schema = self._schema(name)
         cols = [f.name for f in schema.fields]
@@ -119,7 +119,8 @@ class Warehouse:
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
-        out = rows.select(*typed, F.lit(load_id).alias("load_id"), day.alias("day"))
+        load = F.lit(load_id) if isinstance(load_id, str) else load_id
+        out = rows.select(*typed, load.alias("load_id"), day.alias("day"))
         sort_cols = [c for c in ("user_id", time_col) if c and c in cols]
         # Range partitioning on (day, user, time) splits a heavy day over
         # several tasks; each file then holds one sorted slice of the day.
@@ -134,8 +135,13 @@ class Warehouse:
 
     def load_rows(self, name: str, load_id: str) -> DataFrame:
         """The rows that load ``load_id`` wrote to table ``name``."""
-        rows = self._written(name, [load_id])
-        return self.spark.createDataFrame([], self._schema(name)) if rows is None else rows
+        return self.rows_by_load(name, [load_id]).drop("load_id")
+
+    def rows_by_load(self, name: str, load_ids: list[str]) -> DataFrame:
+        """The rows that the given loads wrote to table ``name``, with their ``load_id``."""
+        rows = self._written(name, load_ids)
+        schema = T.StructType([*self._schema(name).fields, T.StructField("load_id", T.StringType())])
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
     def write_result(self, name: str, df: DataFrame) -> DataFrame:
         """Replaces a derived table with ``df`` and returns it read back."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import quality
 from shoplens.operators import sessions as sess
 from shoplens.plans import cleaning, load, refresh
+from shoplens.plans.catch_up import COUNTS, catch_up_loads
 from shoplens.plans.erasure import erase_users
 from shoplens.sources.conform import conform_order_feed
 from shoplens.sources.tables import Tables, read_table
@@ -110,3 +111,46 @@ def test_month_end_snapshots_are_replaced_one_at_a_time(spark, odd):
     again = {end: set(wh.result(f"snapshots/{end:%Y-%m-%d}/sessions").inputFiles()) for end in ends}
     assert [files[end] == again[end] for end in ends] == [True, False, True, True]
     assert wh.result("snapshots/2024-01-01/quality_check_report").count() == 6
+
+
+def _tables(wh: Warehouse) -> list[list[str]]:
+    return [rows(wh.table(name)) for name in COUNTS.values()]
+
+
+def test_catching_up_equals_night_after_night(spark, odd, monkeypatch):
+    signups, events, feed = (read_table(spark, odd, name) for name in ("signup_batch", "event_batch", "order_feed"))
+    top = read_table(spark, odd, "app_users").agg(F.max("user_id")).first()[0]
+    nights = [dt.datetime(2024, 3, d, 12) for d in (29, 30, 31)]
+    late = events.where(F.col("received_at") >= nights[0].replace(hour=0)).where("received_at < DATE '2024-04-01'")
+    # Made-up rows: a signup that comes again with a time, and an event of a user who signs up a night later.
+    signups = signups.unionByName(
+        spark.createDataFrame([("su_again", None, "DE", None, nights[0]), ("su_again", nights[0], "DE", None, nights[1])], signups.schema)
+    )
+    early = [(9_000_000_001, top + 30, n, "search", "web", "/", n) for n in nights] + [(9_000_000_002, None, nights[0], "search", "web", "/", nights[0])]
+    late = late.unionByName(spark.createDataFrame(early, late.schema)).cache()
+
+    one_by_one = Warehouse(spark, new_run_folder(spark, "test-nights"), base=odd)
+    added = []
+    for night in nights:
+        on = F.to_date("received_at") == F.lit(night.date())
+        added.append([load.ingest_signups(one_by_one, signups.where(on)).count(), load.ingest_event_batch(one_by_one, late.where(on)).count()])
+    load.ingest_order_feed(one_by_one, feed)
+
+    wh = Warehouse(spark, new_run_folder(spark, "test-backlog"), base=odd)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "confirm", lambda self, *names: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            catch_up_loads(wh, signups, late, feed)
+    report = sorted(map(tuple, catch_up_loads(wh, signups, late, feed).collect()))
+    assert _tables(wh) == _tables(one_by_one)
+    assert [list(r[1:3]) for r in report] == added
+    assert [r[7] for r in report] == [top + sum(a[0] for a in added[: i + 1]) for i in range(3)]
+
+    # A second run changes nothing, and a night that arrives later builds on the others.
+    assert sorted(map(tuple, catch_up_loads(wh, signups, late, feed).collect())) == report
+    assert _tables(wh) == _tables(one_by_one)
+    parts = Warehouse(spark, new_run_folder(spark, "test-parts"), base=odd)
+    for last in (29, 31):
+        until = F.col("received_at") < F.lit(dt.datetime(2024, 3, last) + dt.timedelta(1))
+        catch_up_loads(parts, signups.where(until), late.where(until), feed.where(F.lit(last == 31)))
+    assert _tables(parts) == _tables(one_by_one)
