@@ -6,8 +6,8 @@ number, role and text. Summed in turn order, the digests of all prefixes of a
 conversation come out of one pass, and a snapshot's digest equals the one of a
 longer conversation at the same turn. An anti join drops such snapshots.
 
-Turns are handled in parts of ``PART`` turn numbers, so that neither the sums nor the
-rendering ever gathers an endless conversation in one task.
+For the sums, the turns of all conversations are sorted across tasks and cut into
+parts of ``PART`` turns, so no task adds up an endless conversation.
 """
 
 from __future__ import annotations
@@ -25,11 +25,8 @@ _DIGEST = ["turns", "low", "high"]
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """The turns of named conversations with their place and part."""
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    return turns.filter("conv_id IS NOT NULL").select(
-        "conv_id", place.alias("turn"), F.floor(place / PART).alias("part"), "role", "text"
-    )
+    """The turns of named conversations, each with a number."""
+    return turns.filter("conv_id IS NOT NULL").select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"), "role", "text")
 
 
 def _sums() -> list[Column]:
@@ -38,17 +35,18 @@ def _sums() -> list[Column]:
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of the conversations that no other one continues; of equal ones the least id."""
-    hashed = _numbered(turns).select("conv_id", "part", "turn", F.xxhash64("turn", "role", "text").alias("h")).distinct()
+    hashed = _numbered(turns).select("conv_id", "turn", F.xxhash64("turn", "role", "text").alias("h")).distinct()
     # Halves of the hash add up without overflow.
     steps = hashed.select(
         "conv_id",
-        "part",
         "turn",
         F.lit(1).cast("long").alias("turns"),
         F.col("h").bitwiseAND(0xFFFFFFFF).alias("low"),
         F.shiftright("h", 32).alias("high"),
     )
-    steps = saved(steps.groupBy("conv_id", "part", "turn").agg(*_sums()))
+    steps = steps.groupBy("conv_id", "turn").agg(*_sums()).repartitionByRange("conv_id", "turn").sortWithinPartitions("conv_id", "turn")
+    # The place in this order grows with the turn, however turns are numbered.
+    steps = saved(steps.withColumn("part", F.floor(F.monotonically_increasing_id() / PART)))
     parts = steps.groupBy("conv_id", "part").agg(*_sums(), F.max("turn").alias("last"))
     wholes = parts.groupBy("conv_id").agg(*_sums(), F.max("last").alias("last"))
 
@@ -73,16 +71,17 @@ def _rendered(turn: Column) -> Column:
 
 
 def chat_texts(turns: DataFrame) -> DataFrame:
-    """Maximal conversations as text: ``conv_id``, ``part``, ``n_turns``, ``text``.
+    """Maximal conversations as text, one row each: ``conv_id``, ``n_turns``, ``text``.
 
-    A conversation has one row for each ``PART`` turn numbers, in the order of ``part``.
     Defined cases: repeated rows count once; turns with equal numbers are
     ordered by role and text; unnumbered turns come last; a missing role is
     "unknown" and a missing text empty; rows without a conversation are left
-    out; extra columns are ignored.
+    out; extra columns are ignored; an empty table gives no rows.
     """
-    kept = _numbered(turns).join(maximal_conversations(turns), "conv_id", "left_semi")
-    parts = kept.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    return parts.select(
-        "conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", _rendered), "").alias("text")
+    kept = _numbered(turns).join(maximal_conversations(turns), "conv_id", "left_semi").distinct()
+    wholes = kept.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    )
+    return wholes.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", _rendered), "").alias("text")
     )

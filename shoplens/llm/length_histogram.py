@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space too long for the tokenizer's pattern.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -31,6 +34,20 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text, whatever it holds.
+
+    A long run of white space is one piece to the pattern, but for its last
+    character, which goes with the word behind it. It is encoded as that piece.
+    """
+    total, start = 0, 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every whole text; a NULL text has none.
 
@@ -45,13 +62,13 @@ def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks.value)
         for batch in texts:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in batch], dtype="int64")
+            yield pd.Series([count_tokens(encoding, t) if t else 0 for t in batch], dtype="int64")
 
     return docs.select("doc_id", count("text").alias("n_tokens"))
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
-    """One row per length in ``n_tokens``, with sums over all documents at least that long.
+    """One row per length in ``n_tokens``, with sums over all documents at least that long; none for an empty table.
 
     ``docs_from`` and ``tokens_from`` count documents of this length or more.
     ``tokens_truncated`` is the size of the whole corpus when every document is

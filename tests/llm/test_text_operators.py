@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import re
 from itertools import combinations
 
@@ -200,13 +202,58 @@ def test_lengths_answer_every_limit(spark, docs):
     assert length_histogram.length_quantile(histogram, 0.5) == sorted(values)[(len(values) - 1) // 2]
 
 
+TURN = "conv_id long, turn long, role string, text string"
+
+
+def test_long_runs_of_white_space_are_counted(spark, docs):
+    spaces = [" " * 5_000_000, "a" + "\n \t" * 400_000 + "b", "a b", None]
+    texts = spark.createDataFrame(list(enumerate(spaces)), "doc_id long, text string")
+    counts = {r.doc_id: r.n_tokens for r in length_histogram.token_lengths(texts).collect()}
+    assert counts[0] > 10_000 and counts[1] > 10_000 and (counts[2], counts[3]) == (2, 0)
+
+
+def test_pieces_of_white_space_match_the_whole_text(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], length_histogram.VOCABULARY), "rb") as f:
+        encoding = length_histogram._encoding(f.read())
+    monkeypatch.setattr(length_histogram, "_LONG_SPACE", re.compile(length_histogram._LONG_SPACE.pattern.replace("10000", "3")))
+    rng = random.Random(4)
+    for _ in range(3_000):
+        text = "".join(rng.choice(["a", "Bc", "7", "!", "'s", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "é"]) for _ in range(30))
+        assert length_histogram.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+
+
 def test_only_maximal_conversations_are_rendered(spark):
+    # The turns are made up for the test.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "yo"), (2, 0, "user", "hi"), (2, 1, "assistant", "yo"), (2, 2, "user", "<|im_end|>")]
     turns += [(3, 0, "user", "hi"), (4, 0, "user", "bye"), (5, 0, "user", "bye"), (5, 0, "user", "bye"), (None, 0, "user", "x"), (6, None, None, None)]
-    turns += [(7, i, "user", str(i)) for i in range(2_500)]
-    got = {(r.conv_id, r.part): r for r in chat.chat_texts(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert {c for c, _ in got} == {2, 4, 6, 7}
-    assert got[(2, 0)].text.count("<|im_end|>") == 3 and [got[(7, p)].n_turns for p in range(3)] == [1000, 1000, 500]
+    got = {r.conv_id: r for r in chat.chat_texts(spark.createDataFrame(turns, TURN)).collect()}
+    assert set(got) == {2, 4, 6} and got[2].text.count("<|im_end|>") == 3
+    assert got[6].text == "<|im_start|>unknown\n<|im_end|>\n"
+
+
+@pytest.mark.parametrize("part", [1_000, 3])
+def test_conversations_match_all_prefixes(spark, monkeypatch, part):
+    # Made-up logs: one of 2,500 turns, one numbered by time, and random ones with their snapshots.
+    monkeypatch.setattr(chat, "PART", part)
+    rng = random.Random(part)
+    logs = {1: [(i, "user", str(i)) for i in range(2_500)], 2: [(1_700_000_000_000 + i * 60_000, "user", str(i)) for i in range(5)]}
+    logs |= {i: [(t * i, rng.choice("ab"), rng.choice("xy")) for t in range(rng.randint(1, 9))] for i in range(3, 40)}
+    logs |= {100 * i + n: logs[i][:n] for i in range(1, 30) for n in range(1, min(9, len(logs[i]) + 1))}
+    rows = [(c, *t) for c, turns in logs.items() for t in turns]
+    rng.shuffle(rows)
+    prefixes = {tuple(t[:n]) for t in logs.values() for n in range(1, len(t))}
+    first = {}
+    for c in sorted(logs):
+        first.setdefault(tuple(logs[c]), c)
+    want = {c: "".join(f"<|im_start|>{r}\n{x}<|im_end|>\n" for _, r, x in t) for t, c in first.items() if t not in prefixes}
+    got = chat.chat_texts(spark.createDataFrame(rows, TURN).repartition(4)).collect()
+    assert {r.conv_id: r.text for r in got} == want and len(got) == len(want)
+    assert {r.conv_id: r.n_turns for r in got} == {c: len(logs[c]) for c in want}
+
+
+def test_empty_tables_of_texts_and_turns(spark, docs):
+    assert chat.chat_texts(spark.createDataFrame([], TURN)).count() == 0
+    assert length_histogram.length_histogram(length_histogram.token_lengths(docs.filter("false"))).count() == 0
 
 
 def test_urls_follow_the_longest_rule_then_the_model(spark):
