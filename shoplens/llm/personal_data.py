@@ -14,6 +14,7 @@ A text is searched once. What is found is small, and Spark scores it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,8 +32,6 @@ MIN_SEEDS = 5
 MIN_TRUST = 0.8
 #: Digits of a loosely written phone number; a longer number is taken for a card.
 LOOSE_PHONE = (7, 15)
-#: Characters before an identifier in which its context words are sought.
-CONTEXT = 80
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -121,10 +120,13 @@ def loose_spans(text: str, taken: list[Span]) -> list[Span]:
 def _mentions(text: str) -> list[tuple]:
     """All spans with whether they are certain, the patterns before them and a hash of the identifier."""
     certain = certain_spans(text)
-    rows = []
-    for sure, spans in ((True, certain), (False, loose_spans(text, certain))):
+    loose = loose_spans(text, certain)
+    words = list(_WORD.finditer(text)) if certain or loose else []
+    ends, rows = [w.end() for w in words], []
+    for sure, spans in ((True, certain), (False, loose)):
         for kind, start, end in spans:
-            before = [w.lower() for w in _WORD.findall(text, max(0, start - CONTEXT), start)[-2:]]
+            place = bisect_right(ends, start)
+            before = [w.group().lower() for w in words[max(0, place - 2) : place]]
             patterns = [" ".join(before[i:]) for i in range(len(before))]
             name = re.sub(r"[\W_]+", "", text[start:end]).lower()
             value = xxhash.xxh64_intdigest(name.encode("utf-8", "replace")) - (1 << 63)

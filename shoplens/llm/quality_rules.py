@@ -6,8 +6,10 @@ its own (language, source) group. They start from quantiles on the far side
 from the junk, which shifts them only where most texts are junk. Only outliers of a
 group are rejected, so a group of clean texts keeps all of them.
 
-A group can consist almost wholly of junk, and a small one says little. So a group's
-limit may not exceed the limit over all texts by more than its ``SLACK``.
+A source may differ from the others by nature: code is full of symbols. Then even
+its plainest texts have the trait, and its limits stand on their own. In a
+group that mixes texts with and without the trait, or a small one, those with it may be
+junk, so its limit may not exceed the limit over all texts by more than ``SLACK``.
 """
 
 from __future__ import annotations
@@ -23,10 +25,13 @@ MAX_REPEATED_PERCENT = 30
 #: Two quantiles that give an upper limit; a lower one mirrors them.
 QUANTILES = (0.1, 0.3)
 #: Spreads between the two quantiles that a measure may lie beyond the inner one.
-FENCE = 12.0
+FENCE = 20.0
 #: Least distance from that quantile to a limit, per measure, so that uniform groups keep small deviations.
-MARGINS = {"symbol_rate": 0.25, "repeated_line_rate": 0.5, "capital_rate": 0.3, "word_length": 3.0, "repeated_word_rate": 0.2}
-#: Times the limit over all texts that a group's own may reach. The length of words differs by language, the rest hardly.
+MARGINS = {"symbol_rate": 0.25, "repeated_line_rate": 0.5, "capital_rate": 0.12, "word_length": 2.0, "repeated_word_rate": 0.1}
+#: Texts from which on a group can differ by nature; its outer quantile is then within ``LIKE`` times the inner one.
+STEADY_TEXTS = 30
+LIKE = 2.0
+#: Times the limit over all texts that the limit of any other group may reach. The length of words differs by language, the rest hardly.
 SLACK = dict.fromkeys(MARGINS, 1.2) | {"word_length": 2.0}
 #: Upper limits for every measure, and a lower one for the length of words.
 FENCE_NAMES = [*(f"{name}_max" for name in MARGINS), "word_length_min"]
@@ -133,18 +138,29 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("measures", measures(F.col("text")))
 
 
+def _quantiles(name: str) -> list[Column]:
+    """The outer and the inner quantile, on the far side from a limit, of the sketch that it is taken from."""
+    filled = F.when(F.kll_sketch_get_n_double(name[:-4]) > 0, F.col(name[:-4]))
+    return [F.kll_sketch_get_quantile_double(filled, F.lit(q if name.endswith("_max") else 1 - q)) for q in QUANTILES]
+
+
 def _fences() -> list[Column]:
     """The limits that the sketches of one row imply."""
     fences = []
     for name in FENCE_NAMES:
-        measure, side = name[:-4], name[-3:]
-        filled = F.when(F.kll_sketch_get_n_double(measure) > 0, F.col(measure))
-        outer, inner = (F.kll_sketch_get_quantile_double(filled, F.lit(q if side == "max" else 1 - q)) for q in QUANTILES)
-        reach = F.greatest(FENCE * F.abs(inner - outer), F.lit(MARGINS[measure]))
-        fences.append((inner + reach if side == "max" else inner - reach).alias(name))
+        outer, inner = _quantiles(name)
+        reach = F.greatest(FENCE * F.abs(inner - outer), F.lit(MARGINS[name[:-4]]))
+        fences.append((inner + reach if name.endswith("_max") else inner - reach).alias(name))
     return fences
 
 
+def _by_nature(name: str) -> Column:
+    """Whether nearly all texts of a large group have the measured trait alike."""
+    outer, inner = _quantiles(name)
+    alike = (outer > 0) & (F.greatest(outer, inner) <= LIKE * F.least(outer, inner))
+    return (F.kll_sketch_get_n_double(name[:-4]) >= STEADY_TEXTS) & F.coalesce(alike, F.lit(False))
+
+
 def group_limits(texts: DataFrame) -> DataFrame:
     """Limits per (lang, source) of measured texts; NULL is a language or source of its own.
 
@@ -170,7 +186,7 @@ def group_limits(texts: DataFrame) -> DataFrame:
         else:
             bounded = F.greatest(fence, F.lit(overall[name] / SLACK[name[:-4]] if overall[name] is not None else None))
         # Rounding keeps the limits the same when sketches merge in another order.
-        limits.append(F.round(bounded, 2).alias(name))
+        limits.append(F.round(F.when(_by_nature(name), fence).otherwise(bounded), 2).alias(name))
     return sketches.select("lang", "source", *limits)
 
 

@@ -72,6 +72,26 @@ def test_junk_does_not_raise_the_limits_of_its_source(spark):
     assert {r.doc_id for r in got if r.kept} == {*range(80), *range(100, 110)}
 
 
+def test_limits_follow_a_source_that_differs_by_nature(spark):
+    # Made-up texts: code with a symbol for every second word, prose, and a source that is mostly symbol junk.
+    def text(i, every=0, long=""):
+        return " ".join(f"w{i:03}x{j}{long}" + "#" * (every > 0 and (i + j) % every == 0) for j in range(60))
+
+    rows = [(i, text(i), "en", "prose") for i in range(200)] + [(1_000 + i, text(i, 2), "en", "code") for i in range(100)]
+    rows += [(2_000 + i, text(i, 2 * (i >= 30), "abcde"[: i % 3]), "en", "mixed") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(docs).filter("kept").collect()}
+    assert kept == {*range(200), *range(1_000, 1_100), *range(2_000, 2_030)}
+    limits = {r.source: r for r in quality_rules.group_limits(quality_rules.measured(docs)).collect()}
+    assert limits["code"].symbol_rate_max > limits["prose"].symbol_rate_max
+    assert limits["mixed"].word_length_max > limits["prose"].word_length_max
+
+
+def test_context_words_may_lie_far_before_an_identifier():
+    text = "Call the desk" + " .-" * 200 + "+1 555 010 9999 or 555 010 8888"
+    assert [m[4] for m in personal_data._mentions(text)] == [["the desk", "desk"], ["desk or", "or"]]
+
+
 def test_near_duplicates_match_all_pairs(spark, docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
