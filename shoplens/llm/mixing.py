@@ -116,7 +116,8 @@ def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
     shards = apportioned(shards, ["source"], ["shard"], F.col("length"), F.col("blocks"))
     shards = shards.select(F.struct("source", "shard").alias("at"), "length", "quota")
 
-    ahead = W.partitionBy("source", "shard").orderBy("order", "doc_id", "text_key").rowsBetween(W.unboundedPreceding, -1)
+    # Texts without words take nothing. They are dealt out one by one, since a small source may have very many.
+    ahead = W.partitionBy("source", "shard", F.when(F.col("size") == 0, F.col("order"))).orderBy("order", "doc_id", "text_key").rowsBetween(W.unboundedPreceding, -1)
     begins = placed.withColumn("begin", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
     given = F.least(F.col("quota") * BLOCK, F.col("length") * MOST_REPEATS)
     rounds = F.floor(given / F.nullif(F.col("length"), F.lit(0)))
@@ -137,13 +138,15 @@ def mixture(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
     Documents that the mix leaves out have no row. A document of which only a
     part is needed is given whole. Rows equal in id and text share their words evenly.
+    A column ``copy`` that the documents already have is replaced.
     """
+    columns = [c for c in docs.columns if c.lower() != "copy"]
     key = F.struct("doc_id", "text_key").alias("key")
     shares = mixed(docs, seed).groupBy(key).agg(
         F.max("size").alias("size"), F.floor(F.avg("taken")).cast("long").alias("taken")
     )
     keyed = docs.select(
-        F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
+        F.struct(*columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
     )
     copies = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))
     return keyed.join(shares.filter("taken > 0"), "key").select("doc.*", F.explode(copies).alias("copy"))

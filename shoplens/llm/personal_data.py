@@ -219,14 +219,18 @@ def mask(text: str, spans: list) -> str:
 
 
 def masked(docs: DataFrame) -> DataFrame:
-    """The documents with personal data in ``text`` masked; all other columns stay."""
+    """The documents with personal data in ``text`` masked; all other columns stay.
+
+    Defined cases: a NULL text stays NULL; rows equal in id and text are masked
+    alike; an empty table gives an empty result.
+    """
 
     @F.pandas_udf("string")
     def replaced(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([mask(t.decode("utf-8", "replace"), s) for t, s in zip(texts, spans)], dtype=object)
 
     found = personal_spans(docs).filter(F.size("spans") > 0)
-    found = sized(found.select(F.struct("doc_id", "text_key").alias("key"), "spans").dropDuplicates(["key"]))
+    found = sized(found.select(F.struct("doc_id", "text_key").alias("key"), "spans").dropDuplicates(["key"]), F.size("spans"))
     keyed = docs.select(
         F.struct(*docs.columns).alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
     )

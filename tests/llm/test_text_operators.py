@@ -324,3 +324,30 @@ def test_empty_tables_give_empty_results(spark, docs, items):
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
     assert personal_data.personal_spans(none).count() == licenses.license_notices(none).count() == 0
     assert quality_classifier.scored(none, none.select("doc_id", F.lit(1).alias("label"))).count() == 0
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, docs, items, tmp_path):
+    """All stages in a row, with an extra column named like one that the last stage adds."""
+    import corpus_pipeline
+
+    # Made-up personal data and a passage of an item.
+    leak = " ".join(PROSE[2].split()[3:25]) + " " + " ".join(f"y{i}" for i in range(30))
+    phone = " ".join(f"z{i}" for i in range(40)) + " mail jo@example.org"
+    rows = spark.createDataFrame([(50, leak, "en", "a", 1), (51, phone, "fr", None, 2)], DOC).withColumn("key", F.lit(1)).withColumn("size", F.lit(2))
+    folder = str(tmp_path)
+    items.write.parquet(f"{folder}/benchmark.parquet")
+    for name, table in (("some", docs.unionByName(rows)), ("none", docs.filter("false"))):
+        table.withColumn("copy", F.lit("own")).write.parquet(f"{folder}/{name}/documents.parquet")
+        items.write.parquet(f"{folder}/{name}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, f"{folder}/some")
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert set(got.columns) == {*docs.columns, "copy"} and 51 in texts
+    assert not {2, 20, 21, 22, 23, 50} & set(texts) and texts[51].endswith("mail <EMAIL>")
+    assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
+
+
+def test_very_many_texts_without_words_take_nothing(spark):
+    rows = [(i, "one two three", "a") for i in range(50)] + [(100 + i, " ", "a") for i in range(3_000)]
+    got = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows) and {r.taken for r in got if r.doc_id >= 100} == {0}
+    assert abs(sum(r.taken for r in got) - 225) <= mixing.BLOCK
