@@ -148,7 +148,7 @@ def incremental_daily_kpis_job(spark: SparkSession, folder: str, warehouse_root:
     kpi_path = f"{root}/daily_kpis"
     stored = kpis.daily_kpis(t.events, t.orders)
     stored.repartition("day").write.mode("overwrite").partitionBy("day").parquet(kpi_path)
-    new = new_batch_events(t.events, read_table(spark, folder, "event_batch"))
+    new = new_batch_events(t.events, read_table(spark, folder, "event_batch")).checkpoint()
     update_daily_kpis(kpi_path, t.events, t.orders, new)
     return spark.read.parquet(kpi_path).select("day", "dau", "orders", "revenue", "aov")
 
@@ -158,7 +158,7 @@ def upsert_sessions_job(spark: SparkSession, folder: str, warehouse_root: str |
     events = read_table(spark, folder, "app_events")
     path = f"{root}/sessions"
     write_sessions_table(path, sess.sessions(events))
-    new = new_batch_events(events, read_table(spark, folder, "event_batch"))
+    new = new_batch_events(events, read_table(spark, folder, "event_batch")).checkpoint()
     upsert_sessions(spark, path, new, load_id="event_batch")
     return spark.read.schema(SESSIONS_TABLE).parquet(path).select(*sess.SESSION_COLUMNS)
 
