@@ -62,7 +62,7 @@ def test_hash_tables_meet_over_99_percent_of_pairs_at_the_limit():
     b = 0.9 * a + np.sqrt(0.19) * b / np.linalg.norm(b, axis=1, keepdims=True)
     for rotations in (1, 2, 3, 4):
         x, y = (embedding_duplicates.bucket_keys(v, rotations) for v in (a, b))
-        assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.985
+        assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.99
 
 
 def _codes(rows, rounds=6):
