@@ -308,6 +308,29 @@ def test_notices_are_found_across_lines_and_in_long_paragraphs(spark, docs):
     assert found == {(100, 1, "gpl"), (101, 2, "gpl"), (101, 4, "all-rights-reserved")}
 
 
+def test_paragraphs_unlike_any_known_notice_are_classified(spark, docs):
+    # Passages of licence texts that are not among the known notices, then ordinary ones that share words with them.
+    grant = "Each Contributor hereby grants to You a perpetual, worldwide copyright license under the terms of this License"
+    copies = "Everyone is permitted to copy and distribute verbatim copies of this license document"
+    plain = ["The committee reserved the right to change the terms of the agreement", "This software keeps copies of public records in the library"]
+    texts = [f"{PROSE[0]}\n\n{grant}", f"{PROSE[1]} {copies} {PROSE[2]}", *plain, "", "license " * 3_000]
+    df = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    found = {(r.doc_id, r.line) for r in licenses.license_notices(df).collect() if r.doc_id != 105}
+    assert found == {(100, 3), (101, 1)}
+
+
+def test_standard_license_passages_name_their_family(spark, docs):
+    passages = {
+        "mit": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING",
+        "gpl": "You should have received a copy of the GNU General Public License\nalong with this program.",
+        "apache-2.0": "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,",
+        "bsd": "Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the following disclaimer in the documentation",
+    }
+    rows = spark.createDataFrame([(100 + i, t) for i, t in enumerate(passages.values())], "doc_id long, text string")
+    found = licenses.license_notices(docs.select("doc_id", "text").unionByName(rows)).collect()
+    assert {(r.doc_id, r.line, r.family) for r in found} == {(100 + i, 1, f) for i, f in enumerate(passages)}
+
+
 def test_quality_scores_separate_junk(spark, docs):
     junk = [(1_000 + i, "### BUY!! NOW $$$ " * (5 + i), 0) for i in range(30)]
     fine = [(2_000 + i, f"{PROSE[i % 12]} number {i}", 1) for i in range(60)]
