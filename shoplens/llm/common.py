@@ -66,11 +66,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def sized(df: DataFrame, items: Column | None = None) -> DataFrame:
-    """A saved table of keys, marked for broadcast only when it is counted to be small.
+def sized(df: DataFrame, items: Column | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A saved table of keys, marked for broadcast only when it is counted to have at most ``most`` rows.
 
     ``items`` gives the size of a row that holds an array.
     """
     kept = saved(df)
     total = kept.count() if items is None else kept.agg(F.sum(items + 1)).first()[0] or 0
-    return F.broadcast(kept) if total <= BROADCAST_ROWS else kept
+    return F.broadcast(kept) if total <= most else kept

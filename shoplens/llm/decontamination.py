@@ -24,6 +24,8 @@ from shoplens.llm.common import BROADCAST_ROWS, exploded, let, saved, sized, win
 
 WINDOW = 10
 GRAM = 5
+#: Distinct fingerprints up to which they are broadcast, some 50 MB. They stand for about three times as many windows.
+BROADCAST_FINGERPRINTS = 1_000_000
 #: What separates words: every ASCII character but letters and digits.
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -142,9 +144,9 @@ def screened(docs: DataFrame, windows: DataFrame) -> DataFrame:
         let(F.col("ws"), lambda w: F.struct(F.size(w).alias("n_words"), _prints(w, lengths).alias("prints"))).alias("t"),
     )
     prints = texts.select(*_KEYS, "t.n_words", F.explode_outer("t.prints").alias("fingerprint"))
-    known = windows.select("fingerprint", F.lit(True).alias("known")).distinct()
+    known = sized(windows.select("fingerprint", F.lit(True).alias("known")).distinct(), most=BROADCAST_FINGERPRINTS)
     return (
-        prints.join(_small(windows)(known), "fingerprint", "left")
+        prints.join(known, "fingerprint", "left")
         .groupBy(*_KEYS, "n_words")
         .agg((F.count("known") > 0).alias("suspect"))
     )
