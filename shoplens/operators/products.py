@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import ratio
+from shoplens.functions.expressions import MONEY_TYPE, ratio
 from shoplens.functions.sqltext import rate_sql
 from shoplens.operators.sessions import SessionBuild
+from shoplens.sources.tables import distinct_orders
 
 PRODUCT_PAGE = "/product/"
 SEARCH_PAGE = "/search?q="
@@ -46,6 +47,32 @@ def also_viewed_products(events: DataFrame, top: int = 10, block: int = BLOCK) -
     )
 
 
+def revenue_by_product(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product page: viewers, and the buyers, orders and revenue of orders whose buyer viewed it last.
+
+    Orders without an earlier product view are credited to the page NULL. Views
+    and orders of one user and instant are one row each before they are put in
+    order, so an account has at most as many rows as there are instants.
+    """
+    views = events.where((F.col("event_name") == "view_product") & F.col("page").startswith(PRODUCT_PAGE) & F.col("user_id").isNotNull())
+    looks = views.groupBy("user_id", "ts").agg(F.max(F.struct("event_id", "page")).alias("view"))
+    amount = F.coalesce("amount", F.lit(0)).cast(MONEY_TYPE)
+    buys = distinct_orders(orders).groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("orders"), F.sum(amount).alias("revenue"))
+    # The default frame of an ordered window includes views at the order's own time.
+    latest = F.last("view.page", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("ts"))
+    credited = looks.unionByName(buys, allowMissingColumns=True).withColumn("page", latest).where("orders IS NOT NULL")
+
+    viewed = views.select("user_id", "page", F.lit(1).alias("viewed")).distinct()
+    per_user = viewed.unionByName(credited.select("user_id", "page", "orders", "revenue"), allowMissingColumns=True)
+    per_user = per_user.groupBy("page", "user_id").agg(F.max("viewed").alias("viewed"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return per_user.groupBy("page").agg(
+        F.count("viewed").alias("viewers"),
+        F.count("orders").alias("buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
+    ).withColumn("buyer_rate", ratio("buyers", F.when(F.col("page").isNotNull(), F.col("viewers"))))
+
+
 def search_term(page) -> F.Column:
     """The searched text of a search page: '+' is a space, case and extra spaces don't matter."""
     text = F.substring_index(F.substr(page, F.lit(len(SEARCH_PAGE) + 1)), "&", 1)
@@ -113,3 +140,17 @@ SELECT *, {rate_sql('searches_viewed', 'searches')} AS view_rate, {rate_sql('sea
 
 
 SEARCH_TERM_PERFORMANCE_SQL = _search_sql()
+
+REVENUE_BY_PRODUCT_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, ts, event_id, page FROM app_events
+           WHERE event_name = 'view_product' AND page LIKE '/product/%' AND user_id IS NOT NULL),
+o AS (SELECT DISTINCT order_id, user_id, ts, amount FROM app_orders),
+c AS (SELECT o.order_id, o.user_id, any_value(amount) AS amount, arg_max(page, (v.ts, event_id)) AS page
+      FROM o LEFT JOIN v ON v.user_id = o.user_id AND v.ts <= o.ts GROUP BY 1, 2),
+p AS (SELECT page FROM v UNION SELECT page FROM c),
+n AS (SELECT page, COUNT(DISTINCT user_id) AS viewers FROM v GROUP BY 1),
+b AS (SELECT page, COUNT(DISTINCT user_id) AS buyers, COUNT(*) AS orders, SUM(amount) AS revenue FROM c GROUP BY 1)
+SELECT p.page, COALESCE(viewers, 0) AS viewers, COALESCE(buyers, 0) AS buyers, COALESCE(orders, 0) AS orders,
+       CAST(COALESCE(revenue, 0) AS DECIMAL(20,2)) AS revenue, {rate_sql("COALESCE(buyers, 0)", "viewers")} AS buyer_rate
+FROM p LEFT JOIN n ON n.page = p.page LEFT JOIN b ON b.page IS NOT DISTINCT FROM p.page
+"""

@@ -15,6 +15,7 @@ from shoplens.operators import (
     activity,
     conversion,
     funnel,
+    growth,
     journeys,
     kpis,
     pages,
@@ -361,3 +362,15 @@ def open_carts(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFra
 def purchase_curve_by_channel(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     t = Tables.load(spark, folder)
     return revenue.purchase_curve_by_channel(t.users, t.orders, as_of)
+
+
+def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return products.revenue_by_product(_events(spark, folder), _orders(spark, folder))
+
+
+def growth_accounting(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return growth.growth_accounting(_events(spark, folder), as_of)
+
+
+def activation_actions(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    return growth.activation_actions(_users(spark, folder), _events(spark, folder), as_of)
