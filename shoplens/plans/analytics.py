@@ -14,6 +14,7 @@ from shoplens.functions.expressions import AS_OF_DEFAULT
 from shoplens.operators import (
     activity,
     conversion,
+    drivers,
     funnel,
     growth,
     journeys,
@@ -374,3 +375,8 @@ def growth_accounting(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) ->
 
 def activation_actions(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     return growth.activation_actions(_users(spark, folder), _events(spark, folder), as_of)
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    t = Tables.load(spark, folder)
+    return drivers.revenue_change_drivers(t.users, t.events, t.orders, as_of)
