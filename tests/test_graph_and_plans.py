@@ -90,3 +90,12 @@ def test_unsettled_iteration_is_an_error(spark):
     df = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, w double")
     with pytest.raises(RuntimeError):
         pages.page_rank(df, max_iter=4)
+
+
+def test_page_rank_settles_in_few_steps(spark):
+    # A made-up ring with one shortcut; plain iteration takes over sixty steps.
+    df = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, w double")
+    got = {r.page: r.rank for r in pages.page_rank(df, max_iter=30).collect()}
+    p = np.array([[0, 1 / 3, 2 / 3], [0, 0, 1], [1, 0, 0]])
+    want = np.linalg.solve(np.eye(3) - 0.85 * p.T, np.full(3, 0.05))
+    assert [got[name] for name in "abc"] == pytest.approx(list(want), rel=1e-4)
