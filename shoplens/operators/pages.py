@@ -242,10 +242,9 @@ def checkout_reach_probability(events: DataFrame, target: str = "/checkout", **k
 
     Events without a page are left out before sessions are built.
     """
-    build = SessionBuild(events.where(F.col("page").isNotNull()))
-    moves = _moves(build).groupBy("from_page", "to_page").agg(F.sum("n").cast("double").alias("moves"))
-    visits = build.tagged.groupBy("page").agg(F.count(F.lit(1)).cast("double").alias("out"))
-    moves, visits = _checkpointed(moves), _checkpointed(visits)
+    counts = _checkpointed(_move_counts(events.where(F.col("page").isNotNull())))
+    moves = counts.where(F.col("moves") > 0).select("from_page", "to_page", "moves")
+    visits = _checkpointed(counts.groupBy(F.col("from_page").alias("page")).agg(F.sum("visits").alias("out")))
     h = reach_probability(moves, visits, target, **kwargs)
     return h.select("page", F.col("h").alias("p_reach_checkout"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import pages, retention
 from shoplens.operators import sessions as sess
+from shoplens.sources import schemas
 from shoplens.sources.tables import distinct_events, read_table
 
 
@@ -99,3 +101,16 @@ def test_page_rank_settles_in_few_steps(spark):
     p = np.array([[0, 1 / 3, 2 / 3], [0, 0, 1], [1, 0, 0]])
     want = np.linalg.solve(np.eye(3) - 0.85 * p.T, np.full(3, 0.05))
     assert [got[name] for name in "abc"] == pytest.approx(list(want), rel=1e-4)
+
+
+def test_reach_settles_in_few_steps_from_events(spark):
+    # Made-up visits: two pages alternate for long before some reach the checkout. Event 3 is
+    # delivered twice, user 2 pauses for too long, and moves cross half hours.
+    at = dt.datetime(2024, 1, 1, 10, 0)
+    path = ["/a", "/b"] * 20
+    seen = [(i, 1, at + dt.timedelta(minutes=7 * i), p) for i, p in enumerate([*path, "/checkout"])]
+    seen += [seen[3], (100, 2, at, "/b"), (101, 2, at + dt.timedelta(minutes=31), "/checkout")]
+    rows = [(e, u, ts, "page_view", "ios", p, ts) for e, u, ts, p in seen]
+    got = {r.page: r.p_reach_checkout for r in pages.checkout_reach_probability(spark.createDataFrame(rows, schemas.EVENTS), max_iter=40).collect()}
+    # From /b (21 visits): 19 moves to /a, one to the checkout, one end. From /a always to /b.
+    assert got == {"/a": pytest.approx(1 / 2, rel=1e-6), "/b": pytest.approx(1 / 2, rel=1e-6), "/checkout": 1.0}
