@@ -45,21 +45,21 @@ def activation_actions(
 
     Only users whose return day has come by ``as_of`` and who did anything in
     their first 24 hours count. These hours cover the end of the signup day and
-    the start of the next, so the first and last time of each action per user
-    and day decide, and a very busy account is small when it meets its signup.
+    the start of the next, so each signup is listed under the three days that
+    matter to it and events meet it by user and day. Other events go no further,
+    and events are never held in memory: only the signups are.
     """
-    old_enough = day_of("created_at") <= F.date_sub(day_of(resolve_as_of(as_of)), return_day)
-    signups = users.where(old_enough).select("user_id", "created_at")
-    days = events.groupBy("user_id", "event_name", day_of().alias("day")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    age = F.date_diff("day", day_of("created_at"))
-    early = ((age == 0) & (F.col("last") >= F.col("created_at"))) | (
-        (age == 1) & (F.col("first") < F.col("created_at") + F.expr("INTERVAL 24 HOURS"))
-    )
-    actions = days.join(signups, "user_id").groupBy("user_id", "event_name").agg(
-        F.bool_or(early).alias("early"), F.bool_or(age == return_day).alias("returned")
+    signup_day = day_of("created_at")
+    old_enough = signup_day <= F.date_sub(day_of(resolve_as_of(as_of)), return_day)
+    days = F.array_distinct(F.array(*[F.date_add(signup_day, n) for n in (0, 1, return_day)]))
+    signups = users.where(old_enough).select("user_id", "created_at", F.explode(days).alias("day")).hint("shuffle_hash")
+    early = (F.col("ts") >= F.col("created_at")) & (F.col("ts") < F.col("created_at") + F.expr("INTERVAL 24 HOURS"))
+    seen = events.select("user_id", "event_name", "ts", day_of().alias("day"))
+    actions = seen.join(signups, ["user_id", "day"]).groupBy("user_id", "event_name").agg(
+        F.bool_or(early).alias("early"), F.bool_or(F.date_diff("day", signup_day) == return_day).alias("returned")
     )
     active = actions.groupBy("user_id").agg(F.bool_or("early").alias("early"), F.bool_or("returned").alias("returned")).where("early")
-    did = actions.where("early AND event_name IS NOT NULL").select("user_id", "event_name").join(active, "user_id")
+    did = actions.where("early AND event_name IS NOT NULL").select("user_id", "event_name").join(active.hint("shuffle_hash"), "user_id")
     everyone = active.agg(F.struct(F.count(F.lit(1)).alias("users"), F.count_if("returned").alias("returned")).alias("all"))
     n, back, others, others_back = (F.col(c) for c in ("users_did", "returned_did", "users_did_not", "returned_did_not"))
     return (

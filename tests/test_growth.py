@@ -45,6 +45,18 @@ def test_first_day_actions_end_after_24_hours(spark):
     assert [tuple(r) for r in got] == [("search", 2, 1, 1, 1, Decimal("0.5"), Decimal(1), Decimal("0.5"))]
 
 
+def test_events_meet_their_signup_ungrouped(spark):
+    # Groups of all events would fill the memory of the tasks that read them.
+    users = spark.createDataFrame([(1, AS_OF, "DE", "email")], schemas.USERS)
+    plan = growth.activation_actions(users, events(spark, [(1, 1, "2024-03-01", "x", None)]), AS_OF)._jdf.queryExecution().optimizedPlan()
+    lines = [line.lstrip(" :+-") for line in plan.toString().splitlines()]
+    depth = [len(line) - len(text) for line, text in zip(plan.toString().splitlines(), lines)]
+    read = next(i for i, text in enumerate(lines) if "RDD [event_id" in text)
+    above = [next(i for i in range(read, -1, -1) if depth[i] < d) for d in range(depth[read], 0, -3)]
+    path = [lines[i].split()[0] for i in above]
+    assert "Aggregate" not in path[: path.index("Join")]
+
+
 def test_orders_are_credited_to_the_product_viewed_last(spark):
     view = "view_product"
     seen = [(1, 1, "2024-03-01 10:00", view, "/product/1"), (3, 1, "2024-03-01 11:00", view, "/product/2"), (2, 1, "2024-03-01 11:00", view, "/product/3")]
