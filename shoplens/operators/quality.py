@@ -19,6 +19,10 @@ from shoplens.sources.tables import distinct_events, distinct_orders
 
 TOLERANCE = dt.timedelta(minutes=5)
 
+# How far ``orphan_events`` spreads user ids by hash, and the events of one user over tasks.
+HASHES = 1 << 20
+PARTS = 32
+
 
 def users_missing_created_at(users: DataFrame) -> DataFrame:
     return users.where(F.col("created_at").isNull())
@@ -28,15 +32,19 @@ def orphan_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events whose user_id is NULL or absent from the user table, once per event_id.
 
     The unknown user ids are found first, from the distinct user ids of the
-    events. That set is small, so the event log is filtered against it
-    without being shuffled by user (a heavy user would otherwise fill one
-    task), and only the orphan rows are deduplicated.
+    events. Their hashes, at most ``HASHES`` numbers however many ids there are, go
+    to every task and drop nearly all other events where they are read. The
+    rest meets the ids themselves, dealt over ``PARTS`` parts per user, so that a
+    very busy account, known or not, does not fill one task.
     """
-    known = users.select("user_id").where(F.col("user_id").isNotNull())
-    seen = events.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    unknown = seen.join(known, "user_id", "left_anti")
-    orphans = events.join(unknown, "user_id", "left_semi").unionByName(events.where(F.col("user_id").isNull()))
-    return distinct_events(orphans).select(*events.columns)
+    seen = events.select("user_id").distinct()
+    unknown = seen.join(users.select("user_id"), "user_id", "left_anti")
+    hashed = F.pmod(F.xxhash64("user_id"), F.lit(HASHES)).alias("hash")
+    part = F.pmod(F.xxhash64("event_id", "ts"), F.lit(PARTS)).alias("part")
+    likely = events.select("*", hashed, part).join(F.broadcast(unknown.select(hashed).distinct()), "hash", "left_semi")
+    ids = unknown.select(F.col("user_id").alias("id"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("id_part"))
+    same = F.col("user_id").eqNullSafe(F.col("id")) & (F.col("part") == F.col("id_part"))
+    return distinct_events(likely.join(ids, same, "left_semi").select(*events.columns))
 
 
 def negative_orders(orders: DataFrame) -> DataFrame:

@@ -159,14 +159,23 @@ def sessionize(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     return SessionBuild(events, gap).events()
 
 
+def _timeline(events: DataFrame) -> DataFrame:
+    """The events without the columns that no session total reads.
+
+    Copies of an event are equal in every column, so they are still found, and
+    long page names are not shuffled to compare them.
+    """
+    return events.withColumns({c: F.lit(None).cast(events.schema[c].dataType) for c in ("device", "page", "received_at")})
+
+
 def sessions(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """One row per (user_id, session_id): start, end, events and duration in seconds."""
-    return SessionBuild(events, gap).sessions()
+    return SessionBuild(_timeline(events), gap).sessions()
 
 
 def session_conversion(events: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """``sessions`` plus 0/1 view, purchase and conversion flags per session."""
-    return SessionBuild(events, gap).session_conversion()
+    return SessionBuild(_timeline(events), gap).session_conversion()
 
 
 def user_session_stats(sessions_df: DataFrame) -> DataFrame:

@@ -48,3 +48,16 @@ def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool,
             elif u != w:
                 return False, f"{x} != {y}"
     return True, ""
+
+
+def path_up(plan: str, leaf: str) -> list[str]:
+    """The operators from the first line of a plan that holds ``leaf`` up to the root."""
+    texts = [line.lstrip(" :+-") for line in plan.splitlines()]
+    depth = [len(line) - len(text) for line, text in zip(plan.splitlines(), texts)]
+    at = next(i for i, text in enumerate(texts) if leaf in text)
+    path = [texts[at]]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < depth[at]:
+            at = i
+            path.append(texts[i])
+    return path

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import pages, retention
+from shoplens.operators import pages, quality, retention
 from shoplens.operators import sessions as sess
 from shoplens.sources import schemas
 from shoplens.sources.tables import distinct_events, read_table
+from tests.helpers import path_up
 
 
 def test_page_rank_matches_dense_solution(spark):
@@ -88,6 +89,23 @@ def test_copies_are_removed_by_hash_aggregation(spark, data_root):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_orphans_are_found_without_dealing_the_log_by_user(spark):
+    # A busy account, known or not, would fill one task.
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, u, at, "x", "ios", "/", at) for i, u in enumerate([1] * 20 + [2] * 5 + [None, None, 3])]
+    events = spark.createDataFrame(rows + rows[-4:], schemas.EVENTS)
+    found = quality.orphan_events(events, spark.createDataFrame([(1, at, "DE", None), (None, at, "DE", None)], schemas.USERS))
+    assert sorted(r.event_id for r in found.collect()) == list(range(20, 28))
+    moved = [text for text in path_up(_plan(found), "RDD[event_id") if "Exchange hash" in text or "BroadcastHashJoin" in text]
+    assert "BroadcastHashJoin" in moved[0]
+
+
+def test_sessions_are_built_without_page_names(spark):
+    at = dt.datetime(2024, 1, 1)
+    plan = sess.session_conversion(spark.createDataFrame([(1, 1, at, "x", "ios", "/", at)], schemas.EVENTS))._jdf.queryExecution().optimizedPlan()
+    assert not [text for text in path_up(plan.toString(), "RDD [event_id")[1:] if "page#" in text]
+
+
 def test_unsettled_iteration_is_an_error(spark):
     df = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, w double")
     with pytest.raises(RuntimeError):

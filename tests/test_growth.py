@@ -10,6 +10,7 @@ from fractions import Fraction
 
 from shoplens.operators import drivers, growth, products
 from shoplens.sources import schemas
+from tests.helpers import path_up
 
 AS_OF = dt.datetime(2024, 3, 31, 12)
 
@@ -49,11 +50,7 @@ def test_events_meet_their_signup_ungrouped(spark):
     # Groups of all events would fill the memory of the tasks that read them.
     users = spark.createDataFrame([(1, AS_OF, "DE", "email")], schemas.USERS)
     plan = growth.activation_actions(users, events(spark, [(1, 1, "2024-03-01", "x", None)]), AS_OF)._jdf.queryExecution().optimizedPlan()
-    lines = [line.lstrip(" :+-") for line in plan.toString().splitlines()]
-    depth = [len(line) - len(text) for line, text in zip(plan.toString().splitlines(), lines)]
-    read = next(i for i, text in enumerate(lines) if "RDD [event_id" in text)
-    above = [next(i for i in range(read, -1, -1) if depth[i] < d) for d in range(depth[read], 0, -3)]
-    path = [lines[i].split()[0] for i in above]
+    path = [text.split()[0] for text in path_up(plan.toString(), "RDD [event_id")]
     assert "Aggregate" not in path[: path.index("Join")]
 
 
