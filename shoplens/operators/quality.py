@@ -149,13 +149,24 @@ def constraint_violations(users: DataFrame, events: DataFrame, orders: DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def _several_ids(events: DataFrame) -> DataFrame:
+    """The lowest and highest event_id of each (user_id, ts, event_name) that has several.
+
+    Two ids tell that a group is double-fired. Unlike all distinct ids, they combine
+    before a single shuffle, and ``duplicate_events`` over them finds the same groups.
+    """
+    keys = ["user_id", "ts", "event_name"]
+    ends = events.groupBy(*keys).agg(F.min("event_id").alias("low"), F.max("event_id").alias("high"))
+    return ends.where(F.col("low") < F.col("high")).select(*keys, F.explode(F.array("low", "high")).alias("event_id"))
+
+
 def quality_check_report(users: DataFrame, events: DataFrame, orders: DataFrame, as_of=None) -> DataFrame:
     """Row counts of the six checks; zero means the check passes."""
     checks = [
         ("users_missing_created_at", users_missing_created_at(users)),
         ("orphan_events", orphan_events(events, users)),
         ("negative_orders", negative_orders(orders)),
-        ("duplicate_events", duplicate_events(events)),
+        ("duplicate_events", duplicate_events(_several_ids(events))),
         ("future_events", future_events(events, as_of)),
         ("future_orders", future_orders(orders, as_of)),
     ]

@@ -100,6 +100,17 @@ def test_orphans_are_found_without_dealing_the_log_by_user(spark):
     assert "BroadcastHashJoin" in moved[0]
 
 
+def test_report_counts_double_fired_groups_in_one_shuffle(spark):
+    # Three ids in one group, two without a user, and a single event that is delivered twice.
+    at = dt.datetime(2024, 1, 1)
+    rows = [(i, u, at, n, "ios", "/", at) for i, u, n in [(1, 1, "x"), (2, 1, "x"), (3, 1, "x"), (4, None, None), (5, None, None), (6, 2, "x"), (6, 2, "x")]]
+    events, orders = spark.createDataFrame(rows, schemas.EVENTS), spark.createDataFrame([], schemas.ORDERS)
+    report = quality.quality_check_report(spark.createDataFrame([(1, at, "DE", None), (2, at, "DE", None)], schemas.USERS), events, orders, at)
+    found = report.where("check_name = 'duplicate_events'")
+    assert [r.violations for r in found.collect()] == [2]
+    assert sum("Exchange hash" in text for text in path_up(_plan(found), "RDD[event_id")) == 1
+
+
 def test_sessions_are_built_without_page_names(spark):
     at = dt.datetime(2024, 1, 1)
     plan = sess.session_conversion(spark.createDataFrame([(1, 1, at, "x", "ios", "/", at)], schemas.EVENTS))._jdf.queryExecution().optimizedPlan()
